@@ -4,7 +4,10 @@ Training uses MLlib's ALS with implicit preferences (Hu, Koren and Volinsky,
 ICDM 2008): preference 1 for every observed pair, confidence
 1 + alpha * watch_count, rank 10, 10 iterations, regularisation 0.1,
 alpha 1.0. The seed and block counts are pinned so the same input gives the
-same factors; block counts should grow with the data on a cluster.
+same factors. Unless given, block counts follow the data: one block per
+``PAIRS_PER_BLOCK`` train pairs, at least 2 and at most the cluster's
+parallelism (and never fewer than 10 allowed on a large cluster), so a small
+matrix is not cut into blocks that cost more to coordinate than to solve.
 
 A model folder is MLlib's layout: ``metadata/`` (one JSON line),
 ``userFactors/`` and ``itemFactors/`` (Parquet ``id int, features
@@ -15,6 +18,7 @@ tables, so a model trained elsewhere can be served here.
 from __future__ import annotations
 
 import json
+import math
 import time
 import uuid
 
@@ -31,6 +35,7 @@ REG_PARAM = 0.1
 ALPHA = 1.0
 SEED = 42
 BLOCKS = 10
+PAIRS_PER_BLOCK = 200_000
 
 FACTORS_SCHEMA = T.StructType([
     T.StructField("side", T.StringType(), False),
@@ -48,10 +53,25 @@ def als_estimator(*, rank: int = RANK, max_iter: int = MAX_ITER, reg_param: floa
                seed=seed, numUserBlocks=user_blocks, numItemBlocks=item_blocks, nonnegative=False)
 
 
-def fit(train: DataFrame, **params) -> ALSModel:
-    """Fit on train pairs; an empty matrix is an error, not an empty model."""
-    if train.isEmpty():
+def blocks_for(pairs: int, parallelism: int) -> int:
+    """Block count for a matrix of ``pairs`` train pairs."""
+    wanted = max(2, math.ceil(pairs / PAIRS_PER_BLOCK))
+    return min(wanted, max(BLOCKS, parallelism))
+
+
+def fit(train: DataFrame, *, pairs: int | None = None, **params) -> ALSModel:
+    """Fit on train pairs; an empty matrix is an error, not an empty model.
+
+    ``pairs`` is the train pair count when the caller already has it.
+    """
+    if pairs is None:
+        pairs = train.count()
+    if pairs == 0:
         raise ValueError("cannot fit a factor model on an empty interaction matrix")
+    if "user_blocks" not in params or "item_blocks" not in params:
+        n = blocks_for(pairs, train.sparkSession.sparkContext.defaultParallelism)
+        params.setdefault("user_blocks", n)
+        params.setdefault("item_blocks", n)
     return als_estimator(**params).fit(train)
 
 
@@ -63,7 +83,11 @@ def factors(model: ALSModel) -> DataFrame:
 
 
 def save(model: ALSModel, path: str) -> None:
-    """Save, replacing any earlier model at the path; failures raise."""
+    """Save, replacing any earlier model at the path; failures raise.
+
+    A model loaded from ``path`` reads its factors from there lazily, so it
+    must be saved somewhere else, never back over its own folder.
+    """
     model.write().overwrite().save(path)
 
 

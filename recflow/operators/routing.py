@@ -6,7 +6,7 @@ keep the topic's messages, decode the value as UTF-8, parse it as a JSON
 object with the topic's fields, flatten the payload, keep the broker time as
 ``kafka_timestamp`` and add ``event_time`` parsed from the time field.
 
-Parsing follows JSON rules with a fixed schema: fields match by exact,
+Parsing follows JSON rules with fixed field names: fields match by exact,
 case-sensitive name; a number becomes its JSON text; a missing field is
 null; extra fields are ignored; a null, empty or unparsable value nulls
 every payload field but keeps the row. Nothing is deduplicated: copies and
@@ -58,11 +58,19 @@ def select_topic(messages: DataFrame, topic: str) -> DataFrame:
 
 
 def parse_payload(messages: DataFrame, spec: TopicSpec) -> DataFrame:
-    """Payload fields, broker time and event time of already-selected messages."""
+    """Payload fields, broker time and event time of already-selected messages.
+
+    ``json_tuple`` reads all of a topic's fields in one pass over each value
+    and yields them as text (numbers as their JSON text, escapes resolved,
+    null for a missing field or a value that is not a JSON object). As a
+    generator it also keeps later filters on the fields from being pushed
+    beneath the parse, which would parse every value once per filter term.
+    """
+    fields = list(spec.fields)
     parsed = messages.select(
-        F.from_json(value_text("value"), spec.schema, {"mode": "PERMISSIVE"}).alias("payload"),
+        F.json_tuple(value_text("value"), *fields).alias(*fields),
         F.col("timestamp").alias("kafka_timestamp"),
-    ).select(*[F.col("payload").getField(f).alias(f) for f in spec.fields], "kafka_timestamp")
+    )
     if spec.time_field:
         parsed = parsed.withColumn("event_time", parse_event_time(spec.time_field))
     return parsed

@@ -18,8 +18,20 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_file(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A large table already arrives in many splits and is left alone; a small
+    one stored as a single row group would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_messages(spark, table_file(data_dir, "messages"))
+    return spread(read_messages(spark, table_file(data_dir, "messages")))
 
 
 def movies(spark: SparkSession, data_dir: str) -> DataFrame:

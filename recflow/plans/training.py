@@ -129,7 +129,7 @@ def train(spark: SparkSession, views_path: str, model_path: str, *, fallback: bo
             raise ValueError("the interaction matrix is empty; nothing to train on")
         train_df = split.where(F.col("split") == "train").drop("split")
         test_df = split.where(F.col("split") == "test").drop("split")
-        model = fm.fit(train_df, **als_params)
+        model = fm.fit(train_df, pairs=int(c["train"]), **als_params)
         pred = model.transform(test_df)
         err = F.pow(F.col("prediction").cast("double") - F.col("watch_count").cast("double"), 2)
         e = (pred.where(F.col("prediction").isNotNull() & ~F.isnan("prediction"))
