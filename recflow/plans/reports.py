@@ -106,3 +106,9 @@ def engagement_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
                                     data.reviews(spark, data_dir))
     titled = cat.attach_titles(counts, cat.title_lookup(data.movies(spark, data_dir)))
     return titled.select("movie_id", "title", "views", "likes", "reviews")
+
+
+def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed explicit ratings: the latest valid rating per clean (user, movie) pair."""
+    from recflow.operators.ratings import rating_matrix as _rating_matrix
+    return _rating_matrix(data.ratings(spark, data_dir))

@@ -59,3 +59,14 @@ def test_attach_titles_fallbacks(spark):
     b = {r.movie_id: r.title for r in cat.attach_titles(res, lookup, fallback="unknown").collect()}
     assert a == {42: "B", 9000003: "Movie 9000003", 7: "Movie 7"}
     assert b == {42: "B", 9000003: "❓ Unknown Title", 7: "❓ Unknown Title"}
+
+
+def test_rating_matrix_keeps_latest_valid(spark):
+    from recflow.operators.ratings import rating_matrix
+    rows = [("1", "10", "4", "1000000000"), ("1", "010", "2.5", "1100000000"), ("1", "10", "five", "1200000000"),
+            ("1", "10", "6", "1300000000"), ("2", "10", "4,5", "1000000000"), ("2", "11", "0.5", None),
+            ("2", "11", "1", "-1"), ("abc", "10", "3", "1000000000"), ("3", "12", "3.5", "2021-05-04"),
+            ("3", "12", "5", "1000000000"), ("4", "13", None, None)]
+    df = spark.createDataFrame(rows, "userId string, movieId string, rating string, timestamp string")
+    got = {(r.user_id, r.movie_id): (r.rating, r.ratings) for r in rating_matrix(df).collect()}
+    assert got == {(1, 10): (2.5, 2), (2, 11): (1.0, 2), (3, 12): (5.0, 2)}
