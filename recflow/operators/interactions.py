@@ -153,3 +153,24 @@ def engagement_by_movie(watches: DataFrame, likes: DataFrame, reviews: DataFrame
             .agg(F.count_if(F.col("kind") == "view").alias("views"),
                  F.count_if(F.col("kind") == "like").alias("likes"),
                  F.count_if(F.col("kind") == "review").alias("reviews")))
+
+
+def engagement_from_messages(messages: DataFrame) -> DataFrame:
+    """The same counts as ``engagement_by_movie``, straight from raw messages.
+
+    Routing is a per-message map, so the three tables' movie ids can be read
+    in one scan of the routed topics with one parse of each value, instead
+    of three scans.
+    """
+    from recflow.operators.routing import LIKES, REVIEWS, WATCHES
+    from recflow.sources.messages import value_text
+
+    topics = [WATCHES.topic, LIKES.topic, REVIEWS.topic]
+    ids = (messages.where(F.col("topic").isin(topics))
+           .select("topic", F.json_tuple(value_text("value"), "movie_id").alias("movie_id")))
+    return (ids.select(clean_id("movie_id").alias("movie_id"), "topic")
+            .where(F.col("movie_id").isNotNull())
+            .groupBy("movie_id")
+            .agg(F.count_if(F.col("topic") == WATCHES.topic).alias("views"),
+                 F.count_if(F.col("topic") == LIKES.topic).alias("likes"),
+                 F.count_if(F.col("topic") == REVIEWS.topic).alias("reviews")))

@@ -102,8 +102,7 @@ def trending_items(spark: SparkSession, data_dir: str, period: str = "1 day", n:
 
 def engagement_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, likes and reviews per movie side by side, with titles."""
-    counts = ix.engagement_by_movie(data.views(spark, data_dir), data.likes(spark, data_dir),
-                                    data.reviews(spark, data_dir))
+    counts = ix.engagement_from_messages(data.messages(spark, data_dir))
     titled = cat.attach_titles(counts, cat.title_lookup(data.movies(spark, data_dir)))
     return titled.select("movie_id", "title", "views", "likes", "reviews")
 

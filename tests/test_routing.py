@@ -91,3 +91,13 @@ def test_event_quality_counts(spark):
     assert (w.messages, w.routed, w.unreadable, w.bad_user_id, w.bad_movie_id, w.bad_time) == (5, True, 3, 4, 3, 4)
     e = out["app-errors"]
     assert (e.messages, e.routed, e.unreadable, e.bad_user_id, e.bad_movie_id, e.bad_time) == (1, False, 0, None, None, None)
+
+
+def test_engagement_from_messages_equals_table_counts(spark):
+    from recflow.operators.interactions import engagement_by_movie, engagement_from_messages
+    vals = [b'{"user_id": "1", "movie_id": "7"}', b'{"movie_id": "007"}', b'bad', b'{"movie_id": "x"}']
+    msgs = (_messages(spark, vals).unionByName(_messages(spark, vals[:2], "movie-likes"))
+            .unionByName(_messages(spark, vals[1:2], "movie-reviews")).unionByName(_messages(spark, vals, "app-errors")))
+    a = sorted(tuple(r) for r in engagement_from_messages(msgs).collect())
+    b = sorted(tuple(r) for r in engagement_by_movie(route(msgs, WATCHES), route(msgs, LIKES), route(msgs, REVIEWS)).collect())
+    assert a == b == [(7, 2, 2, 1)]
