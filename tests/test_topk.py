@@ -117,3 +117,51 @@ def test_no_users_gives_zero_popularity(spark, fixture_factors):
     empty = spark.createDataFrame([], "id bigint, features array<float>")
     pop = rec.popularity(empty, _factors(spark, items[:3])).collect()
     assert sorted(r.popularity_score for r in pop) == [0.0, 0.0, 0.0]
+
+
+def _exact_top(users, k):
+    nz = [(i, np.asarray(v, dtype=np.float64)) for i, v in users if np.any(v)]
+    ids = np.array([i for i, _ in nz])
+    m = np.vstack([v / np.linalg.norm(v) for _, v in nz])
+    s = m @ m.T
+    np.fill_diagonal(s, -np.inf)
+    out = {}
+    for row, uid in enumerate(ids):
+        order = sorted(range(len(ids)), key=lambda j: (-s[row, j], ids[j]))
+        out[int(uid)] = (s[row], {int(ids[j]) for j in order[:k]}, s[row, order[k - 1]], ids)
+    return out
+
+
+def test_approximate_neighbours_recall(spark):
+    from recflow.operators.neighbours import approximate_neighbours
+    rng = np.random.default_rng(11)
+    centres = rng.normal(size=(20, 10))
+    users = [(i, centres[i % 20] + 0.3 * rng.normal(size=10)) for i in range(1, 1501)]
+    # A crowd of made-up copies of one vector, larger than a bucket may hold.
+    users += [(5000 + i, centres[0]) for i in range(300)] + [(9000, np.zeros(10))]
+    uf = _factors(spark, users).repartition(4)
+    k = 5
+    got = approximate_neighbours(uf, k, tables=10, bucket_rows=128).collect()
+    exact = _exact_top(users, k)
+    per = {}
+    for r in got:
+        per.setdefault(r.user_id, []).append(r)
+    assert set(per) == set(exact) and 9000 not in per
+    hits = []
+    for uid, rows in per.items():
+        sims, top, kth, ids = exact[uid]
+        assert len(rows) == k and len({r.similar_user_id for r in rows}) == k
+        pos = {int(i): j for j, i in enumerate(ids)}
+        for r in rows:
+            assert r.similar_user_id != uid
+            assert abs(sims[pos[r.similar_user_id]] - r.similarity) < 1e-6
+        hits.append(np.mean([r.similar_user_id in top or sims[pos[r.similar_user_id]] >= kth - 1e-12 for r in rows]))
+    assert np.mean(hits) >= 0.8
+
+
+def test_similar_users_all_switches_to_buckets(spark, fixture_factors):
+    users, _ = fixture_factors
+    uf = _factors(spark, users)
+    got = rec.similar_users_all(uf, 3, exact_max_users=10, tables=4, bucket_rows=16).collect()
+    assert {r.user_id for r in got} <= {i for i, v in users if np.any(v)}
+    assert all(r.user_id != r.similar_user_id for r in got)
