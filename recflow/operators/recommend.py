@@ -149,8 +149,9 @@ def per_request(requests: DataFrame, lists: DataFrame, key: str) -> DataFrame:
 
 
 def expand_ranks(requests: DataFrame) -> DataFrame:
-    """One row per (request, rank) for rank 1..top_n."""
-    return requests.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("top_n").cast("int"))))
+    """One row per (request, rank) for rank 1..top_n; a top_n below 1 gives no rows."""
+    n = F.col("top_n").cast("int")
+    return requests.withColumn("rank", F.explode(F.when(n >= 1, F.sequence(F.lit(1), n))))
 
 
 __all__ = [

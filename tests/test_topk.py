@@ -165,3 +165,9 @@ def test_similar_users_all_switches_to_buckets(spark, fixture_factors):
     got = rec.similar_users_all(uf, 3, exact_max_users=10, tables=4, bucket_rows=16).collect()
     assert {r.user_id for r in got} <= {i for i, v in users if np.any(v)}
     assert all(r.user_id != r.similar_user_id for r in got)
+
+
+def test_expand_ranks_ignores_empty_requests(spark):
+    req = spark.createDataFrame([(1, 3), (2, 0), (3, -2), (4, 1)], "request_id bigint, top_n int")
+    got = sorted((r.request_id, r.rank) for r in rec.expand_ranks(req).collect())
+    assert got == [(1, 1), (1, 2), (1, 3), (4, 1)]
