@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recflow.sources.workspace import path_exists
+from recflow.sources.workspace import checkpoint_root, path_exists
 
 RANK = 10
 MAX_ITER = 10
@@ -62,12 +62,15 @@ def blocks_for(pairs: int, parallelism: int) -> int:
 def fit(train: DataFrame, *, pairs: int | None = None, **params) -> ALSModel:
     """Fit on train pairs; an empty matrix is an error, not an empty model.
 
-    ``pairs`` is the train pair count when the caller already has it.
+    ``pairs`` is the train pair count when the caller already has it. The
+    session's checkpoint folder is made available so that long fits cut
+    their lineage there every ten iterations.
     """
     if pairs is None:
         pairs = train.count()
     if pairs == 0:
         raise ValueError("cannot fit a factor model on an empty interaction matrix")
+    checkpoint_root(train.sparkSession)
     if "user_blocks" not in params or "item_blocks" not in params:
         n = blocks_for(pairs, train.sparkSession.sparkContext.defaultParallelism)
         params.setdefault("user_blocks", n)

@@ -63,3 +63,29 @@ def test_labels_and_digest(spark):
                   digest_entry("id", "s").alias("c")).collect()
     assert r[0].a == "Movie 9" and r[0].b == UNKNOWN_TITLE and r[0].c == "Movie 9 (0.43)"
     assert r[1].a == "T" and r[1].b == "T" and r[1].c == "Movie 12 (-0.50)"
+
+
+def _clean_id_rule(s):
+    if s is None:
+        return None
+    t = s.strip(" ")
+    if 1 <= len(t) <= 10 and all(c in "0123456789" for c in t) and int(t) <= 2147483647:
+        return int(t)
+    return None
+
+
+def test_clean_id_matches_rule_on_random_text(spark):
+    from hypothesis import given, settings, strategies as st
+    alphabet = st.sampled_from(list("0123456789 .e-+a\t٣"))
+    texts = st.one_of(st.none(), st.text(alphabet, max_size=13))
+    seen = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(texts)
+    def collect(s):
+        seen.append(s)
+
+    collect()
+    df = spark.createDataFrame([(s,) for s in seen], "s string")
+    for r in df.select("s", clean_id("s").alias("v")).collect():
+        assert r.v == _clean_id_rule(r.s), repr(r.s)
