@@ -111,8 +111,14 @@ def user_history(views: DataFrame, n: int = 10, users: DataFrame | None = None)
     return top_per_key(v, "user_id", order, n).select("user_id", "rank", "movie_id", "watch_time", "event_time")
 
 
-def user_preferences(matrix: DataFrame, n: int = 10) -> DataFrame:
-    """Each user's ``n`` most-watched movies, ties by smaller movie id."""
+def user_preferences(matrix: DataFrame, n: int = 10, users: DataFrame | None = None) -> DataFrame:
+    """Each user's ``n`` most-watched movies, ties by smaller movie id.
+
+    ``users`` (a ``user_id`` column) limits the job to those users with a
+    semi-join.
+    """
+    if users is not None:
+        matrix = matrix.join(users.select(F.col("user_id").cast("int").alias("user_id")), "user_id", "left_semi")
     ranked = top_per_key(matrix, "user_id", [F.desc("watch_count"), F.asc("movie_id")], n)
     return ranked.select("user_id", "rank", "movie_id", "watch_count")
 

@@ -82,9 +82,9 @@ def user_history(spark: SparkSession, data_dir: str, n: int = 10, users: DataFra
     return ix.user_history(data.views(spark, data_dir), n, users)
 
 
-def user_preferences(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def user_preferences(spark: SparkSession, data_dir: str, n: int = 10, users: DataFrame | None = None) -> DataFrame:
     """Each user's most-watched movies."""
-    return ix.user_preferences(data.matrix(spark, data_dir), n)
+    return ix.user_preferences(data.matrix(spark, data_dir), n, users)
 
 
 def top_titles(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
