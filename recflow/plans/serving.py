@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recflow.concurrency import run_concurrently
 from recflow.functions.formatting import round2
 from recflow.operators import catalog as cat
 from recflow.operators import factor_model as fm
@@ -193,20 +194,27 @@ SERVE_SCHEMA = T.StructType([
 
 
 def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All four dashboard actions answered in one result shape."""
+    """All four dashboard actions answered in one result shape.
+
+    The four answers are planned (and their small sizing jobs run) at the
+    same time; the union then runs as one job.
+    """
     null_long = F.lit(None).cast("long")
-    movies = recommend_titles(spark, data_dir).select(
+    titles, audience, popular_, similar_ = run_concurrently([
+        lambda: recommend_titles(spark, data_dir), lambda: audience_titles(spark, data_dir),
+        lambda: popular_titles(spark, data_dir), lambda: similar_users(spark, data_dir)])
+    movies = titles.select(
         "request_id", F.lit(RECOMMEND_MOVIES).alias("action"), "rank", F.col("movie_id").cast("long"),
         "user_id", null_long.alias("other_user_id"), "title", F.col("predicted_rating").alias("score"))
-    audiences = audience_titles(spark, data_dir).select(
+    audiences = audience.select(
         "request_id", F.lit(RECOMMEND_USERS).alias("action"), "rank", "movie_id",
         F.col("user_id").cast("long"), null_long.alias("other_user_id"), "title",
         F.col("predicted_rating").alias("score"))
-    popular = popular_titles(spark, data_dir).select(
+    popular = popular_.select(
         "request_id", F.lit(POPULAR_MOVIES).alias("action"), "rank", F.col("movie_id").cast("long"),
         null_long.alias("user_id"), null_long.alias("other_user_id"), "title",
         F.col("popularity_score").alias("score"))
-    similar = similar_users(spark, data_dir).select(
+    similar = similar_.select(
         "request_id", F.lit(SIMILAR_USERS).alias("action"), "rank", null_long.alias("movie_id"),
         "user_id", F.col("similar_user_id").alias("other_user_id"), F.lit(None).cast("string").alias("title"),
         round2("similarity").alias("score"))
