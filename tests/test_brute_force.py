@@ -75,3 +75,34 @@ def test_review_route_brute_force(spark):
            for r in streams.stream_reviews(spark, os.path.join(data_root(), "odd")).collect()]
     key = lambda r: tuple((x is None, x or "") for x in r)
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_decode_envelope_brute_force(spark):
+    want = sorted(((m["topic"], None if m["value"] is None else m["value"].decode("utf-8", errors="replace"))
+                   for m in _messages("odd")), key=lambda r: (r[0], r[1] is None, r[1] or ""))
+    got = sorted(((r.topic, r.value) for r in reports.decode_envelope(spark, os.path.join(data_root(), "odd")).collect()),
+                 key=lambda r: (r[0], r[1] is None, r[1] or ""))
+    assert got == want
+
+
+def test_similar_users_all_brute_force(spark):
+    import numpy as np
+    from recflow.plans import serving
+    rows = pq.read_table(os.path.join(data_root(), "odd", "user_factors.parquet")).to_pylist()
+    nz = [(r["id"], np.asarray(r["features"], dtype=np.float64)) for r in rows if any(r["features"])]
+    ids = np.array([i for i, _ in nz])
+    unit = np.vstack([v / np.linalg.norm(v) for _, v in nz])
+    sims = unit @ unit.T
+    np.fill_diagonal(sims, -np.inf)
+    got = {}
+    for r in serving.similar_users_all(spark, os.path.join(data_root(), "odd"), 5).collect():
+        got.setdefault(r.user_id, []).append(r)
+    assert set(got) == set(int(i) for i in ids)
+    pos = {int(i): j for j, i in enumerate(ids)}
+    for uid, lst in got.items():
+        row = sims[pos[uid]]
+        kth = np.sort(row)[::-1][4]
+        assert len(lst) == 5
+        for r in lst:
+            assert abs(row[pos[r.similar_user_id]] - r.similarity) < 1e-9
+            assert row[pos[r.similar_user_id]] >= kth - 1e-9

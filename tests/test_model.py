@@ -86,3 +86,35 @@ def test_rmse_report_empty_test(spark):
     uf = spark.createDataFrame([(1, [1.0] * 10)], "id bigint, features array<float>")
     r = scoring.rmse_report(split, uf, uf).first()
     assert (r.test_pairs, r.scored_pairs, r.rmse) == (0, 0, None)
+
+
+def test_model_roundtrip_on_tables(spark):
+    import os
+    from recflow.plans import training
+    from tests.conftest import data_root
+    d = os.path.join(data_root(), "odd")
+    got = sorted((r.side, r.id, tuple(r.features)) for r in training.model_roundtrip(spark, d).collect())
+    want = sorted([("user", r.id, tuple(r.features)) for r in spark.read.parquet(f"{d}/user_factors.parquet").collect()]
+                  + [("item", r.id, tuple(r.features)) for r in spark.read.parquet(f"{d}/item_factors.parquet").collect()])
+    assert got == want
+
+
+def test_training_job_counts_and_factor_ids(spark):
+    import os
+    from recflow.plans import reports, training
+    from tests.conftest import data_root
+    d = os.path.join(data_root(), "sf0.001")
+    rep = training.train_model(spark, d).first()
+    split = training.split_interactions(spark, d)
+    counts = {r.split: r["count"] for r in split.groupBy("split").count().collect()}
+    assert rep.pairs == reports.watch_counts(spark, d).count()
+    assert (rep.clean_pairs, rep.train_pairs, rep.test_pairs) == (sum(counts.values()), counts["train"], counts["test"])
+    train = split.where("split = 'train'")
+    users = {r.user_id for r in train.select("user_id").distinct().collect()}
+    movies = {r.movie_id for r in train.select("movie_id").distinct().collect()}
+    test = split.where("split = 'test'").collect()
+    assert rep.scored_pairs == sum(1 for r in test if r.user_id in users and r.movie_id in movies)
+    assert rep.rmse is None or rep.rmse >= 0
+    factors = training.als_factors(spark, d).collect()
+    assert {r.id for r in factors if r.side == "user"} == users
+    assert {r.id for r in factors if r.side == "item"} == movies
