@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from recflow.operators import catalog as cat
 
+# Made-up catalog rows: repeats, junk ids, null and blank titles.
 ROWS = [("42", "B", "x"), ("0042", "A", "y"), ("42", "B", "x"), ("abc", "Junk", None), ("7", None, None),
         ("7.9", "Dec", None), (" 3 ", " Spaced ", "z"), ("5", "", "w"), ("1", None, "g"), ("1", "Z", None)]
 

@@ -15,6 +15,7 @@ def _write(text, encoding="utf-8", name="f"):
 
 
 def test_colon_catalog_keeps_text(spark):
+    # Made-up catalog lines with the dirt the reader must keep.
     p = _write("1::Toy Story: Redux, The (1995)::Animation|Comedy\n"
                " 0042 :: Harbor, The (1997) ::Drama\n"
                "7::O'Brien & \"Co\" (2000)::(no genres listed)\n"
@@ -29,18 +30,21 @@ def test_colon_catalog_keeps_text(spark):
 
 
 def test_catalog_encoding_parameter(spark):
+    # A made-up Latin-1 catalog line.
     p = _write("5::Amélie (2001)::Romance\n", encoding="latin-1")
     assert files.read_movies(spark, p, encoding="ISO-8859-1").first().title == "Amélie (2001)"
     assert "�" in files.read_movies(spark, p).first().title
 
 
 def test_ratings_keep_junk(spark):
+    # Made-up rating lines, junk values included.
     p = _write("1::007::five::2021-05-04\n2::3::4,5::\n3::4\n")
     rows = [tuple(r) for r in files.read_ratings(spark, p).collect()]
     assert rows == [("1", "007", "five", "2021-05-04"), ("2", "3", "4,5", None), ("3", "4", None, None)]
 
 
 def test_tsv_null_marker_and_unclosed_quote(spark):
+    # Made-up title rows, one opening with an unclosed quote.
     header = "\t".join(files.TITLE_BASICS_COLUMNS)
     p = _write(header + "\n"
                "tt0000001\tmovie\t\"Unclosed start\t\"Unclosed start\t0\t1999\t\\N\t90\tDrama\n"
