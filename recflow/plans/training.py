@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recflow.concurrency import run_concurrently
 from recflow.operators import factor_model as fm
 from recflow.operators import interactions as ix
 from recflow.operators import scoring
@@ -116,15 +117,17 @@ def train(spark: SparkSession, views_path: str, model_path: str, *, fallback: bo
     for r in status:
         log.info("event table %s: %s (%s rows)", r["table"], r["status"], r["rows"])
     views = tables.load_watches(spark, views_path, fallback=fallback)
-    pairs = ix.watch_counts(views).count()
-    if pairs < SMALL_DATA_PAIRS:
-        log.warning("only %d interaction pairs; the model will be unreliable", pairs)
     split = _split(ix.clean_interactions(views), seed=seed, test_share=test_share)
     split = split.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        c = split.agg(F.count(F.lit(1)).alias("clean"),
-                      F.count_if(F.col("split") == "train").alias("train"),
-                      F.count_if(F.col("split") == "test").alias("test")).first()
+        pairs, c = run_concurrently([
+            lambda: ix.watch_counts(views).count(),
+            lambda: split.agg(F.count(F.lit(1)).alias("clean"),
+                              F.count_if(F.col("split") == "train").alias("train"),
+                              F.count_if(F.col("split") == "test").alias("test")).first(),
+        ])
+        if pairs < SMALL_DATA_PAIRS:
+            log.warning("only %d interaction pairs; the model will be unreliable", pairs)
         if c["clean"] == 0:
             raise ValueError("the interaction matrix is empty; nothing to train on")
         train_df = split.where(F.col("split") == "train").drop("split")
