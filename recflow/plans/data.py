@@ -40,7 +40,8 @@ def movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_read(table(spark, data_dir, "ratings"))
+    """The rating file as the '::' reader returns it; the largest table, so spread."""
+    return as_read(spread(table(spark, data_dir, "ratings")))
 
 
 def title_basics(spark: SparkSession, data_dir: str) -> DataFrame:
