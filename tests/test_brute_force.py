@@ -64,17 +64,25 @@ def test_event_quality_brute_force(spark, folder):
     assert got == want
 
 
-def test_review_route_brute_force(spark):
+ROUTES = {"movie-stream": ("stream_watches", ("user_id", "movie_id", "watch_time")),
+          "movie-likes": ("stream_likes", ("user_id", "movie_id", "liked_at")),
+          "movie-reviews": ("stream_reviews", ("user_id", "movie_id", "text", "reviewed_at"))}
+
+
+@pytest.mark.parametrize("topic", sorted(ROUTES))
+def test_route_brute_force(spark, topic):
+    job, fields = ROUTES[topic]
     want = []
     for m in _messages("odd"):
-        if m["topic"] != "movie-reviews":
+        if m["topic"] != topic:
             continue
         p = _payload(m["value"]) or {}
-        want.append(tuple(_text(p.get(f)) for f in ("user_id", "movie_id", "text", "reviewed_at")))
-    got = [(r.user_id, r.movie_id, r.text, r.reviewed_at)
-           for r in streams.stream_reviews(spark, os.path.join(data_root(), "odd")).collect()]
-    key = lambda r: tuple((x is None, x or "") for x in r)
-    assert sorted(got, key=key) == sorted(want, key=key)
+        want.append(tuple(_text(p.get(f)) for f in fields) + (m["timestamp"],))
+    got = [tuple(r[f] for f in fields) + (r.kafka_timestamp,)
+           for r in getattr(streams, job)(spark, os.path.join(data_root(), "odd")).collect()]
+    key = lambda r: tuple((x is None, str(x)) for x in r)
+    norm = lambda rows: sorted(((*r[:-1], r[-1].timestamp()) for r in rows), key=key)
+    assert norm(got) == norm(want)
 
 
 def test_decode_envelope_brute_force(spark):
