@@ -76,6 +76,8 @@ def run_routes(spark: SparkSession, source_for: Callable[[TopicSpec], DataFrame]
             for q in queries:
                 q.processAllAvailable()
         else:
+            # Earlier queries of this session must not count as "one ended".
+            spark.streams.resetTerminated()
             spark.streams.awaitAnyTermination()
         for q in queries:
             if q.exception() is not None:
