@@ -62,6 +62,9 @@ def run_routes(spark: SparkSession, source_for: Callable[[TopicSpec], DataFrame]
     rest are stopped. Returns the table paths by table name.
     """
     queries, paths = [], {}
+    if not (available_now or until_caught_up):
+        # Queries that ended earlier in this session must not count as "one ended".
+        spark.streams.resetTerminated()
     try:
         for spec in specs:
             path = f"{tables_root.rstrip('/')}/{spec.table}"
@@ -76,8 +79,6 @@ def run_routes(spark: SparkSession, source_for: Callable[[TopicSpec], DataFrame]
             for q in queries:
                 q.processAllAvailable()
         else:
-            # Earlier queries of this session must not count as "one ended".
-            spark.streams.resetTerminated()
             spark.streams.awaitAnyTermination()
         for q in queries:
             if q.exception() is not None:
