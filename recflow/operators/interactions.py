@@ -127,14 +127,19 @@ def movie_views(matrix: DataFrame) -> DataFrame:
     return matrix.groupBy("movie_id").agg(F.sum("watch_count").cast("long").alias("views"))
 
 
-def trending_items(views: DataFrame, *, period: str = "1 day", n: int = 10) -> DataFrame:
+def trending_items(views: DataFrame, *, period: str = "1 day", n: int = 10,
+                   since=None, until=None) -> DataFrame:
     """Most viewed movies per tumbling period of event time.
 
     Periods align to the epoch in UTC (for '1 day', midnight UTC). Views
     without a clean movie id or an event time are left out. Views are first
     counted per (period, movie) with a partial aggregate, so each period's
-    ranking sees one row per movie.
+    ranking sees one row per movie. ``since`` and ``until`` (timestamps,
+    until exclusive) bound the event time; on a table partitioned by
+    ``event_date`` the bound also prunes whole days from the scan.
     """
+    if since is not None or until is not None:
+        views = _between(views, since, until)
     counted = (views
                .select(F.window("event_time", period).start.alias("period_start"),
                        clean_id("movie_id").alias("movie_id"))
@@ -145,6 +150,24 @@ def trending_items(views: DataFrame, *, period: str = "1 day", n: int = 10) -> D
     return ranked.select("period_start", "rank", "movie_id", "views")
 
 
+def _utc_day(ts) -> Column:
+    return F.to_date(F.to_utc_timestamp(F.lit(ts), F.current_timezone()))
+
+
+def _between(views: DataFrame, since, until) -> DataFrame:
+    """Views with since <= event_time < until; on a date-partitioned table, only those days are read."""
+    cond = F.lit(True)
+    if since is not None:
+        cond = cond & (F.col("event_time") >= F.lit(since))
+        if "event_date" in views.columns:
+            cond = cond & (F.col("event_date") >= _utc_day(since))
+    if until is not None:
+        cond = cond & (F.col("event_time") < F.lit(until))
+        if "event_date" in views.columns:
+            cond = cond & (F.col("event_date") <= _utc_day(until))
+    return views.where(cond)
+
+
 def engagement_by_movie(watches: DataFrame, likes: DataFrame, reviews: DataFrame) -> DataFrame:
     """movie_id, views, likes, reviews per clean movie id, 0 when absent.
 

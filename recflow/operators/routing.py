@@ -81,6 +81,17 @@ def route(messages: DataFrame, spec: TopicSpec) -> DataFrame:
     return parse_payload(select_topic(messages, spec.topic), spec)
 
 
+def with_event_date(events: DataFrame) -> DataFrame:
+    """Add ``event_date``, the UTC calendar day of ``event_time``, as a partition key.
+
+    A table partitioned by it lets time-bounded reports (trending periods, a
+    window of history) read only the days they ask for. Rows without an
+    event time fall in the null partition.
+    """
+    day = F.to_date(F.to_utc_timestamp("event_time", F.current_timezone()))
+    return events.withColumn("event_date", day)
+
+
 def encode_events(events: DataFrame, spec: TopicSpec = WATCHES) -> DataFrame:
     """Publishable messages from an event table: topic, null key, JSON value bytes.
 

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from recflow.operators.routing import TOPICS, TopicSpec, route
+from recflow.operators.routing import TOPICS, TopicSpec, route, with_event_date
 
 # Micro-batch interval of the always-on routes.
 DEFAULT_TRIGGER = "10 seconds"
@@ -28,14 +28,20 @@ DEFAULT_TRIGGER = "10 seconds"
 
 def start_route(source: DataFrame, spec: TopicSpec, table_path: str, checkpoint: str, *,
                 trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
-                fmt: str = "parquet", query_name: str | None = None) -> StreamingQuery:
+                fmt: str = "parquet", query_name: str | None = None,
+                partition_by_date: bool = False) -> StreamingQuery:
     """Start one route; returns the running query.
 
     ``available_now`` processes everything present and then stops, in as
     many micro-batches as the source's limits ask for; otherwise the query
-    runs on a processing-time ``trigger``.
+    runs on a processing-time ``trigger``. ``partition_by_date`` lays the
+    table out by ``event_date`` (see ``routing.with_event_date``).
     """
-    writer = (route(source, spec).writeStream
+    rows = route(source, spec)
+    writer = rows.writeStream
+    if partition_by_date:
+        writer = with_event_date(rows).writeStream.partitionBy("event_date")
+    writer = (writer
               .format(fmt)
               .outputMode("append")
               .option("checkpointLocation", checkpoint)
