@@ -89,3 +89,12 @@ def test_clean_id_matches_rule_on_random_text(spark):
     df = spark.createDataFrame([(s,) for s in seen], "s string")
     for r in df.select("s", clean_id("s").alias("v")).collect():
         assert r.v == _clean_id_rule(r.s), repr(r.s)
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys):
+    import os
+    from recflow.__main__ import jobs, main
+    from tests.conftest import data_root
+    assert {"top_titles", "recommend_titles", "train_model", "stream_ingest"} <= set(jobs())
+    assert main(["top_titles", os.path.join(data_root(), "sf0.001"), "--show", "3"]) == 0
+    assert "rank" in capsys.readouterr().out
