@@ -71,3 +71,10 @@ def test_rating_matrix_keeps_latest_valid(spark):
     df = spark.createDataFrame(rows, "userId string, movieId string, rating string, timestamp string")
     got = {(r.user_id, r.movie_id): (r.rating, r.ratings) for r in rating_matrix(df).collect()}
     assert got == {(1, 10): (2.5, 2), (2, 11): (1.0, 2), (3, 12): (5.0, 2)}
+
+
+def test_sample_ignores_partitioning(spark):
+    movies = _movies(spark)
+    a = sorted(tuple(r) for r in cat.catalog_sample(movies, 4, seed=9).collect())
+    b = sorted(tuple(r) for r in cat.catalog_sample(movies.repartition(5), 4, seed=9).collect())
+    assert a == b
