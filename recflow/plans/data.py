@@ -24,10 +24,12 @@ def spread(df: DataFrame) -> DataFrame:
     A large table already arrives in many splits and is left alone; a small
     one stored as a single row group would otherwise be parsed by one task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a session without RDD access reads the scan as it comes
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
