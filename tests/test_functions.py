@@ -98,3 +98,43 @@ def test_command_line_lists_and_runs_jobs(spark, capsys):
     assert {"top_titles", "recommend_titles", "train_model", "stream_ingest"} <= set(jobs())
     assert main(["top_titles", os.path.join(data_root(), "sf0.001"), "--show", "3"]) == 0
     assert "rank" in capsys.readouterr().out
+
+
+def _event_time_rule(s):
+    import datetime as dt
+    import re
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?", s)
+    if not m:
+        return None
+    y, mo, d, h, mi, se, frac, zone = m.groups()
+    try:
+        t = dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(se),
+                        int((frac or ".0")[1:7].ljust(6, "0")), tzinfo=dt.timezone.utc)
+    except ValueError:
+        return None
+    if zone and zone != "Z":
+        sign = 1 if zone[0] == "+" else -1
+        t -= sign * dt.timedelta(hours=int(zone[1:3]), minutes=int(zone[4:6]))
+    return int((t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
+
+
+def test_event_time_matches_rule_on_generated_text(spark):
+    from hypothesis import given, settings, strategies as st
+    two = st.integers(0, 99).map(lambda v: f"{v:02d}")
+    text = st.builds(
+        lambda y, mo, d, sep, h, mi, se, frac, zone: f"{y:04d}-{mo}-{d}{sep}{h}:{mi}:{se}{frac}{zone}",
+        st.integers(1990, 2030), st.sampled_from(["01", "02", "06", "12", "13"]), st.sampled_from(["01", "15", "29", "30", "31"]),
+        st.sampled_from(["T", " "]), st.sampled_from(["00", "09", "23", "24"]), two.filter(lambda v: v < "60"),
+        two.filter(lambda v: v < "60"), st.sampled_from(["", ".5", ".123456", ".1234567"]),
+        st.sampled_from(["", "Z", "+02:00", "-05:30", "+14:00"]))
+    seen = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(text)
+    def collect(s):
+        seen.append(s)
+
+    collect()
+    df = spark.createDataFrame([(s,) for s in seen], "s string")
+    for r in df.select("s", F.unix_micros(parse_event_time("s")).alias("us")).collect():
+        assert r.us == _event_time_rule(r.s), r.s
