@@ -171,3 +171,21 @@ def test_expand_ranks_ignores_empty_requests(spark):
     req = spark.createDataFrame([(1, 3), (2, 0), (3, -2), (4, 1)], "request_id bigint, top_n int")
     got = sorted((r.request_id, r.rank) for r in rec.expand_ranks(req).collect())
     assert got == [(1, 1), (1, 2), (1, 3), (4, 1)]
+
+
+def test_blocked_top_k_property(spark):
+    from hypothesis import given, settings, strategies as st
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.integers(1, 30), st.integers(1, 25), st.integers(1, 8), st.integers(1, 40),
+           st.sampled_from(["stream", "side"]), st.integers(0, 10_000))
+    def check(n_users, n_items, k, max_side, by, seed):
+        rng = np.random.default_rng(seed)
+        users = [(i, np.round(rng.normal(size=3) * 2) / 2) for i in range(1, n_users + 1)]
+        items = [(j, np.round(rng.normal(size=3) * 2) / 2) for j in range(1, n_items + 1)]
+        res = topk.blocked_top_k(_factors(spark, users).repartition(2), "id", "features",
+                                 _factors(spark, items), "id", "features", k, by=by, max_side_rows=max_side)
+        got = _as_lists(res.collect(), "key_id", "match_id", "score")
+        assert got == _brute(users, items, k, key="user" if by == "stream" else "item")
+
+    check()
