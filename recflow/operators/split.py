@@ -21,8 +21,19 @@ def split_bucket(user: Column | str = "user_id", item: Column | str = "movie_id"
     return (F.conv(head, 16, 10).cast("long") % F.lit(100)).cast("int")
 
 
-def split_interactions(matrix: DataFrame, *, seed: int = 42, test_share: float = 0.2) -> DataFrame:
-    """The matrix with ``split``: 'train' or 'test'."""
+def split_interactions(matrix: DataFrame, *, seed: int = 42, test_share: float = 0.2,
+                       method: str = "hash") -> DataFrame:
+    """The matrix with ``split``: 'train' or 'test'.
+
+    ``method="random"`` uses Spark's seeded ``randomSplit`` instead, whose
+    result depends on the input's partitioning.
+    """
+    if method == "random":
+        train, test = matrix.randomSplit([1.0 - test_share, test_share], seed=seed)
+        return (train.withColumn("split", F.lit("train"))
+                .unionByName(test.withColumn("split", F.lit("test"))))
+    if method != "hash":
+        raise ValueError("method must be 'hash' or 'random'")
     cut = int(round(100 * (1.0 - test_share)))
     side = F.when(split_bucket("user_id", "movie_id", seed) >= F.lit(cut), F.lit("test")).otherwise(F.lit("train"))
     return matrix.withColumn("split", side)

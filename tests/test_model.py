@@ -118,3 +118,13 @@ def test_training_job_counts_and_factor_ids(spark):
     factors = training.als_factors(spark, d).collect()
     assert {r.id for r in factors if r.side == "user"} == users
     assert {r.id for r in factors if r.side == "item"} == movies
+
+
+def test_random_split_option_partitions_the_pairs(spark):
+    pairs = spark.createDataFrame([(u, m, 1.0) for u in range(1, 30) for m in range(1, 30)],
+                                  "user_id int, movie_id int, watch_count float")
+    out = split_interactions(pairs, method="random", seed=5).collect()
+    assert len(out) == 29 * 29 and len({(r.user_id, r.movie_id) for r in out}) == 29 * 29
+    assert 0.1 < sum(r.split == "test" for r in out) / len(out) < 0.3
+    with pytest.raises(ValueError):
+        split_interactions(pairs, method="other")
