@@ -235,14 +235,17 @@ def smoke_report(spark: SparkSession, data_dir: str) -> DataFrame:
     (the most active user's earliest views) and 'item_scores' (movies with
     the highest mean score over their best users).
     """
-    recs = _active_recs(spark, data_dir)
+    recs, affinity = run_concurrently([
+        lambda: _active_recs(spark, data_dir),
+        lambda: rec.item_mean_affinity(data.user_factors(spark, data_dir), data.item_factors(spark, data_dir), 10, 10),
+    ])
     digest = rec.digest(recs).select(F.lit("recommendations").alias("section"), "user_id",
                                      F.lit(None).cast("int").alias("rank"), F.col("digest").alias("line"))
     top_user = ix.active_users(data.matrix(spark, data_dir), 1).select("user_id")
     hist = ix.user_history(data.views(spark, data_dir), 10, top_user).select(
         F.lit("history").alias("section"), "user_id", "rank",
         F.format_string("Movie %s at %s", F.col("movie_id"), F.coalesce(F.col("watch_time"), F.lit("?"))).alias("line"))
-    items = rec.item_mean_affinity(data.user_factors(spark, data_dir), data.item_factors(spark, data_dir), 10, 10).select(
+    items = affinity.select(
         F.lit("item_scores").alias("section"), F.lit(None).cast("int").alias("user_id"), "rank",
         F.format_string("Movie %d (%.4f)", F.col("movie_id"), F.col("mean_score")).alias("line"))
     return digest.unionByName(hist).unionByName(items)
