@@ -103,21 +103,21 @@ def load_with_fallback(spark: SparkSession, data_dir: str, fallback: bool = Fals
 
 
 def train(spark: SparkSession, views_path: str, model_path: str, *, fallback: bool = False,
-          seed: int = 42, test_share: float = 0.2, **als_params):
+          split_seed: int = 42, test_share: float = 0.2, **als_params):
     """The training job over an event table: returns (model, one-row report).
 
     Checks the event tables beside the view table, counts raw and clean
     pairs (warning under ten pairs), refuses an empty matrix, splits, fits on
     the train pairs, scores the test pairs (pairs with ids unseen in training
     drop out), and saves the model, replacing an earlier one; a failed save
-    raises.
+    raises. ``als_params`` (rank, seed, block counts, ...) go to the fit.
     """
     root = views_path.rstrip("/").rsplit("/", 1)[0]
     status = tables.table_status(spark, root, [s.table for s in TOPICS]).collect()
     for r in status:
         log.info("event table %s: %s (%s rows)", r["table"], r["status"], r["rows"])
     views = tables.load_watches(spark, views_path, fallback=fallback)
-    split = _split(ix.clean_interactions(views), seed=seed, test_share=test_share)
+    split = _split(ix.clean_interactions(views), seed=split_seed, test_share=test_share)
     split = split.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pairs, c = run_concurrently([
