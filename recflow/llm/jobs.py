@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recflow.llm import hash_ring, line_dedup, packing, quality_rules, token_files
+from recflow.llm import decontaminate, hash_ring, jaccard_join, line_dedup, packing, quality_rules, token_files
 from recflow.llm.common import documents, stored
 from recflow.llm.tokens import default_vocabulary
 
@@ -40,3 +40,16 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token ids of every document written to packed files and read back."""
     return token_files.read_token_files(token_files.write_token_files(documents(spark, data_dir), default_vocabulary()))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: three-word shingles, similarity of 90 percent or more."""
+    return jaccard_join.near_copies(documents(spark, data_dir), width=3, percent=90)
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of the benchmark, and of which items."""
+    found = decontaminate.find_passages(documents(spark, data_dir).select("doc_id", "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    hits = F.size("hits").cast("long")
+    return found.select("doc.doc_id", "n_words", hits.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hits > 0).alias("contaminated"))
