@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recflow.llm import line_dedup, packing, quality_rules
+from recflow.llm import decontaminate, jaccard_join, line_dedup, packing, quality_rules
 from recflow.llm.common import documents, stored
 from recflow.llm.tokens import default_vocabulary
 
@@ -25,6 +25,16 @@ def remove_templates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return rows.select(*(changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
 
 
+def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group that shares 80 percent of its five-word shingles."""
+    return jaccard_join.keep_one(docs, width=5, percent=80)
+
+
+def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without passages of the benchmark."""
+    return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sequences of at most 1,024 token ids with the documents in each."""
     return packing.sequences(packing.pack(stored(packing.tokenised_pieces(docs, default_vocabulary()), "pieces")))
@@ -33,6 +43,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("quality rules", reject_poor),
     ("line dedup", remove_templates),
+    ("n-gram Jaccard join", remove_near_copies),
+    ("benchmark decontamination", remove_contaminated),
     ("best-fit packing", pack),
 ]
 

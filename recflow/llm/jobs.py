@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recflow.llm import decontaminate, hash_ring, jaccard_join, line_dedup, packing, quality_rules, token_files
+from recflow.llm import decontaminate, hash_ring, jaccard_join, line_dedup, packing, quality_model, quality_rules, secret_spans, suffix_tree, token_files
 from recflow.llm.common import documents, stored
 from recflow.llm.tokens import default_vocabulary
 
@@ -53,3 +53,31 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = F.size("hits").cast("long")
     return found.select("doc.doc_id", "n_words", hits.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hits > 0).alias("contaminated"))
+
+
+def _remainder(by: int):
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % by, F.lit(0))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a suffix tree and under single words, learned from six sevenths of them."""
+    held_out = _remainder(7) == 2
+    scores = suffix_tree.score_texts(documents(spark, data_dir).select("doc_id", "text", (~held_out).alias("learn")))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learned from the labels of two thirds of them."""
+    held_out = _remainder(3) == 1
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scores = quality_model.score_quality(documents(spark, data_dir), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: those of known form, and more that a tagger finds by form and neighbours."""
+    found = secret_spans.find_secrets(documents(spark, data_dir))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    known = F.filter("spans", lambda s: s["kind"] != secret_spans.TAGGED)
+    return found.select("doc_id", *map(of_kind, secret_spans.KINDS), F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
