@@ -2,9 +2,11 @@
 
 Two sets with Jaccard similarity t share a shingle among the first
 n - ceil(t n) + 1 of each, under *any* order of all shingles. So one order after
-another thins the documents out: whoever shares no leading shingle with another
-document under one order has no partner. Two orders are by hash. The last puts
-rare shingles first, so that common passages do not bring strangers together.
+another thins the documents out. The first puts shingles that only one document
+has first, as far as a fixed part of all hash values tells; it rules out nearly
+every document without a partner at little cost. Two more put rare shingles first,
+so that common passages do not bring strangers together, and break ties in
+different ways. Documents stay candidates only if they meet under both.
 
 What remains is compared in full. Documents that share leading shingles form
 clusters; a large cluster is compared block by block, so that a task holds two
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recflow.llm.common import raw, stored
@@ -35,24 +37,35 @@ def _leading(size: int, percent: int) -> int:
 
 
 def _summaries(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    part = np.uint64((5 + 1.5 * (100 - percent)) / 100 * (1 << 64) if percent > 40 else (1 << 64) - 1)
+
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in (part_of for whole in batches for part_of in slices(whole)):
             sets = shingle_sets(raw(batch.column(1)), width)
-            first, second = [], []
-            for s in sets:
-                n, other = _leading(len(s), percent) if len(s) else 0, mixed(s, 1)
-                first.append(s[:n].view(np.int64))
-                second.append((np.partition(other, n - 1)[:n] if n else other).view(np.int64))
+            low = [s[:np.searchsorted(s, part)].view(np.int64) for s in sets]
             digests = np.array([mixed(s, 2).sum(dtype=np.uint64) if len(s) else 0 for s in sets], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.int64()), pa.array(first, pa.list_(pa.int64())), pa.array(second, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "first", "second"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.int64()), pa.array(low, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "low"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(summarise, "doc_id long, n_shingles long, node long, low array<long>")
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(summarise, "doc_id long, n_shingles long, node long, first array<long>, second array<long>")
 
+def _leading(percent: int) -> Column:
+    """How many shingles of a set must hold one of any partner's."""
+    return F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
 
-def _sharing(sets: DataFrame, tokens: str) -> DataFrame:
-    """The nodes that have one of ``tokens`` in common with another node."""
+
+def _shared(sets: DataFrame, tokens: str) -> DataFrame:
+    """``node``, ``token`` and ``n`` of the tokens that several sets have."""
     count = F.count("*").over(Window.partitionBy("token"))
-    return sets.select("node", F.explode(tokens).alias("token")).withColumn("n", count).where("n > 1").select("node").distinct()
+    return sets.select("node", F.explode(tokens).alias("token")).withColumn("n", count).where("n > 1")
+
+
+def _clusters(sets: DataFrame, tokens: str, name: str) -> DataFrame:
+    """Sets that share a leading token, directly or through others, under one name."""
+    hub = F.min("node").over(Window.partitionBy("token"))
+    meets = sets.select("node", F.explode(F.slice(tokens, 1, F.col("lead"))).alias("token")).withColumn("hub", hub)
+    linked = components(meets.select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    return linked.union(linked.select(F.col("root"), F.col("root")).distinct()).withColumnRenamed("root", name)
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -100,26 +113,21 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     ``docs`` needs ``doc_id`` and ``text``, and an empty table gives no rows.
     """
     rows = stored(_summaries(docs, width, percent), "set-summaries")
-    sets = rows.where("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("first").alias("first"), F.first("second").alias("second"))
-    sets = stored(sets, "distinct-sets")
-    left = stored(_sharing(sets, "first"), "sharing-first")
-    left = stored(_sharing(sets.join(left, "node", "left_semi"), "second"), "sharing-second")
-    chosen = sets.join(left, "node", "left_semi").where("doc_id is not null").select("doc_id", "node")
+    sets = rows.where("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("low").alias("low"))
+    shared = _shared(sets, "low").groupBy("node").agg(F.count("*").alias("n_shared"))
+    sizes = rows.where("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first(F.size("low")).alias("n_low"))
+    sets = stored(sizes.join(shared, "node", "left").where(F.col("n_low") - F.coalesce("n_shared", F.lit(0)) < _leading(percent)), "candidates")
+    chosen = sets.where("doc_id is not null").select("doc_id", "node")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id").select("node", "text")
     whole = stored(_sets(texts, width), "whole-sets")
 
-    # Shingles of one document alone come first in the last order; only their number matters.
-    count = F.count("*").over(Window.partitionBy("token"))
-    shared = whole.select("node", F.explode("tokens").alias("token")).withColumn("n", count).where("n > 1")
-    shared = shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("shared")).join(sets.select("node", "n_shingles"), "node")
-    n = F.col("n_shingles")
-    lead = n - F.ceil(n * percent / 100) + 1 - (n - F.size("shared"))
-    shared = stored(shared.select("node", "n_shingles", F.expr("shared.token").alias("tokens"), lead.cast("int").alias("lead")).where("lead > 0"), "shared-sets")
-
-    hub = F.min("node").over(Window.partitionBy("token"))
-    meets = shared.select("node", F.explode(F.slice("tokens", 1, F.col("lead"))).alias("token")).withColumn("hub", hub)
-    clusters = components(meets.select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    clusters = clusters.union(clusters.select(F.col("root"), F.col("root")).distinct())
+    # Shingles of one document alone come first in these orders; only their number matters.
+    in_order = lambda key: F.expr("transform(array_sort(collect_list(struct(n, %s as by, token))), x -> x.token)" % key)
+    shared = _shared(whole, "tokens").groupBy("node").agg(in_order("token").alias("tokens"), in_order("xxhash64(token)").alias("again")).join(sets.select("node", "n_shingles"), "node")
+    lead = _leading(percent) - (F.col("n_shingles") - F.size("tokens"))
+    shared = stored(shared.withColumn("lead", lead.cast("int")).where("lead > 0"), "shared-sets")
+    clusters = _clusters(shared, "tokens", "one").join(_clusters(shared, "again", "other"), "node").select("node", F.xxhash64("one", "other").alias("root"))
+    clusters = stored(clusters, "clusters")
     sizes = clusters.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = shared.join(clusters, "node").join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
