@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INT_MAX = 2147483647
-_DIGITS = r"^[0-9]{1,10}$"
+_DIGITS = r"\A[0-9]{1,10}\z"
 
 
 def clean_id(c: Column | str) -> Column:

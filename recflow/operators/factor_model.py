@@ -4,10 +4,8 @@ Training uses MLlib's ALS with implicit preferences (Hu, Koren and Volinsky,
 ICDM 2008): preference 1 for every observed pair, confidence
 1 + alpha * watch_count, rank 10, 10 iterations, regularisation 0.1,
 alpha 1.0. The seed and block counts are pinned so the same input gives the
-same factors. Unless given, block counts follow the data: one block per
-``PAIRS_PER_BLOCK`` train pairs, at least 2 and at most the cluster's
-parallelism (and never fewer than 10 allowed on a large cluster), so a small
-matrix is not cut into blocks that cost more to coordinate than to solve.
+same factors.
+Raise the block counts for a large matrix.
 
 A model folder is MLlib's layout: ``metadata/`` (one JSON line),
 ``userFactors/`` and ``itemFactors/`` (Parquet ``id int, features
@@ -18,7 +16,6 @@ tables, so a model trained elsewhere can be served here.
 from __future__ import annotations
 
 import json
-import math
 import time
 import uuid
 
@@ -34,8 +31,8 @@ MAX_ITER = 10
 REG_PARAM = 0.1
 ALPHA = 1.0
 SEED = 42
-BLOCKS = 10
-PAIRS_PER_BLOCK = 200_000
+# Blocks of each side: factors depend on them, so they do not follow the data or the cluster.
+BLOCKS = 4
 
 FACTORS_SCHEMA = T.StructType([
     T.StructField("side", T.StringType(), False),
@@ -53,12 +50,6 @@ def als_estimator(*, rank: int = RANK, max_iter: int = MAX_ITER, reg_param: floa
                seed=seed, numUserBlocks=user_blocks, numItemBlocks=item_blocks, nonnegative=False)
 
 
-def blocks_for(pairs: int, parallelism: int) -> int:
-    """Block count for a matrix of ``pairs`` train pairs."""
-    wanted = max(2, math.ceil(pairs / PAIRS_PER_BLOCK))
-    return min(wanted, max(BLOCKS, parallelism))
-
-
 def fit(train: DataFrame, *, pairs: int | None = None, **params) -> ALSModel:
     """Fit on train pairs; an empty matrix is an error, not an empty model.
 
@@ -71,10 +62,6 @@ def fit(train: DataFrame, *, pairs: int | None = None, **params) -> ALSModel:
     if pairs == 0:
         raise ValueError("cannot fit a factor model on an empty interaction matrix")
     checkpoint_root(train.sparkSession)
-    if "user_blocks" not in params or "item_blocks" not in params:
-        n = blocks_for(pairs, train.sparkSession.sparkContext.defaultParallelism)
-        params.setdefault("user_blocks", n)
-        params.setdefault("item_blocks", n)
     return als_estimator(**params).fit(train)
 
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from recflow.functions.payloads import one_object
 from recflow.functions.ids import is_clean_id
 from recflow.functions.times import is_event_time
 from recflow.operators.routing import TOPICS
@@ -29,7 +29,6 @@ def _all_fields() -> list:
 
 def event_quality(messages: DataFrame) -> DataFrame:
     fields = _all_fields()
-    schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
     text = value_text("value")
     routed = F.col("topic").isin([s.topic for s in TOPICS])
     time_field = F.lit(None).cast("string")
@@ -37,12 +36,14 @@ def event_quality(messages: DataFrame) -> DataFrame:
         time_field = F.when(F.col("topic") == spec.topic, F.col(f"p.{spec.time_field}")).otherwise(time_field)
     decoded = messages.select(
         "topic",
-        text.alias("text"),
-        F.from_json(text, schema).alias("p"),
+        F.explode(F.array(one_object(text, fields))).alias("found"),
+    ).select(
+        "topic",
+        F.when(F.size("found") == 1, F.col("found")[0]).alias("p"),
     ).select(
         "topic",
         routed.alias("routed"),
-        F.json_object_keys("text").isNull().alias("unreadable"),
+        F.col("p").isNull().alias("unreadable"),
         (~is_clean_id("p.user_id")).alias("bad_user"),
         (~is_clean_id("p.movie_id")).alias("bad_movie"),
         (~is_event_time(time_field)).alias("bad_time"),

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from recflow.functions.ids import clean_id
 
-_STARS = r"^[0-5](\.[05])?$"
-_EPOCH = r"^[0-9]{1,10}$"
+_STARS = r"\A[0-5](\.[05])?\z"
+_EPOCH = r"\A[0-9]{1,10}\z"
 
 
 def stars(c: Column | str) -> Column:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recflow.operators.neighbours import approximate_neighbours
 from recflow.functions.formatting import digest_entry
 from recflow.functions.vectors import norm
 from recflow.operators.interactions import ranked_top
@@ -119,27 +120,9 @@ def similar_users(users: DataFrame, user_factors: DataFrame, k: int = 5, *,
                       F.col("match_id").alias("similar_user_id"), F.col("score").alias("similarity"))
 
 
-# Largest model whose all-user neighbours are computed exactly.
-EXACT_NEIGHBOUR_USERS = 200_000
-
-
-def similar_users_all(user_factors: DataFrame, k: int = 5, *, exact_max_users: int = EXACT_NEIGHBOUR_USERS,
-                      **approx) -> DataFrame:
-    """Cosine neighbours for every user with a non-zero vector.
-
-    Up to ``exact_max_users`` users the answer is exact (blocked scoring of
-    every pair, never materialised). Beyond that, pair scoring would grow
-    with the square of the model, so neighbours come from hyperplane buckets
-    with exact re-ranking (``neighbours.approximate_neighbours``).
-    """
-    candidates = nonzero(user_factors)
-    if candidates.count() > exact_max_users:
-        from recflow.operators.neighbours import approximate_neighbours
-        return approximate_neighbours(user_factors, k, **approx)
-    res = blocked_top_k(candidates, "id", "features", candidates, "id", "features", k,
-                        by="stream", metric="cosine", exclude_same_id=True)
-    return res.select(F.col("key_id").alias("user_id"), "rank",
-                      F.col("match_id").alias("similar_user_id"), F.col("score").alias("similarity"))
+def similar_users_all(user_factors: DataFrame, k: int = 5, **options) -> DataFrame:
+    """Cosine neighbours for every user with a non-zero vector, by hyperplane buckets at every size."""
+    return approximate_neighbours(user_factors, k, **options)
 
 
 def per_request(requests: DataFrame, lists: DataFrame, key: str) -> DataFrame:

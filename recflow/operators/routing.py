@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recflow.functions.payloads import one_object
 from recflow.functions.times import format_utc_seconds, parse_event_time
 from recflow.sources.messages import value_text
 
@@ -60,17 +61,13 @@ def select_topic(messages: DataFrame, topic: str) -> DataFrame:
 def parse_payload(messages: DataFrame, spec: TopicSpec) -> DataFrame:
     """Payload fields, broker time and event time of already-selected messages.
 
-    ``json_tuple`` reads all of a topic's fields in one pass over each value
-    and yields them as text (numbers as their JSON text, escapes resolved,
-    null for a missing field or a value that is not a JSON object). As a
-    generator it also keeps later filters on the fields from being pushed
-    beneath the parse, which would parse every value once per filter term.
+    A value that is not exactly one JSON object gives null fields, and so does a
+    missing field. The parsed value passes through a generator, which keeps later
+    filters on the fields from being pushed beneath the parse; they would parse
+    every value once per filter term.
     """
-    fields = list(spec.fields)
-    parsed = messages.select(
-        F.json_tuple(value_text("value"), *fields).alias(*fields),
-        F.col("timestamp").alias("kafka_timestamp"),
-    )
+    parsed = messages.select(F.explode(F.array(one_object(value_text("value"), spec.fields))).alias("found"), F.col("timestamp").alias("kafka_timestamp"))
+    parsed = parsed.select(*(F.when(F.size("found") == 1, F.col("found")[0][f]).alias(f) for f in spec.fields), "kafka_timestamp")
     if spec.time_field:
         parsed = parsed.withColumn("event_time", parse_event_time(spec.time_field))
     return parsed

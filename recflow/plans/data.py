@@ -18,22 +18,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_file(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
+def spread(df: DataFrame, partitions: int | None) -> DataFrame:
+    """``df`` dealt out to so many partitions; None leaves the scan as it comes."""
+    return df.repartition(partitions) if partitions else df
 
-    A large table already arrives in many splits and is left alone; a small
-    one stored as a single row group would otherwise be parsed by one task.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # a session without RDD access reads the scan as it comes
-        return df
-    return df.repartition(cores) if splits < cores else df
 
-
-def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_messages(spark, table_file(data_dir, "messages")))
+def messages(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    return spread(read_messages(spark, table_file(data_dir, "messages")), partitions)
 
 
 def movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +34,7 @@ def movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating file as the '::' reader returns it; the largest table, so spread."""
-    return as_read(spread(table(spark, data_dir, "ratings")))
+    return as_read(table(spark, data_dir, "ratings"))
 
 
 def title_basics(spark: SparkSession, data_dir: str) -> DataFrame:

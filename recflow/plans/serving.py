@@ -158,7 +158,7 @@ def popular_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     if k <= 0:
         return _empty(spark, POPULAR_TITLES_SCHEMA)
     top = rec.popular_items(data.user_factors(spark, data_dir), data.item_factors(spark, data_dir), k)
-    answers = rec.expand_ranks(req.select("request_id", "top_n")).join(top, "rank", "inner")
+    answers = rec.expand_ranks(req.select("request_id", "top_n")).join(F.broadcast(top), "rank", "inner")  # at most the largest top_n rows
     titled = cat.attach_titles(answers, cat.title_lookup(data.movies(spark, data_dir)))
     return titled.select("request_id", "rank", "movie_id", "title",
                          round2("popularity_score").alias("popularity_score"))

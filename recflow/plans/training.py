@@ -77,8 +77,11 @@ def top_predictions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
 
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and movie factors of the model fitted on the train pairs."""
-    train = _split(data.matrix(spark, data_dir)).where(F.col("split") == "train").drop("split")
-    return fm.factors(fm.fit(train))
+    train = _split(data.matrix(spark, data_dir)).where(F.col("split") == "train").drop("split").persist()
+    try:
+        return fm.factors(fm.fit(train))
+    finally:
+        train.unpersist()
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

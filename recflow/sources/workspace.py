@@ -10,7 +10,6 @@ folder created and registered as the checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -27,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {_CONF_KEY} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="recflow-")
         spark.conf.set(_CONF_KEY, root)
     if sc.getCheckpointDir() is None:
@@ -38,8 +39,8 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, empty, uniquely named folder under the checkpoint root."""
     root = checkpoint_root(spark)
     path = _join(root, "recflow", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(_local(path), exist_ok=True)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
     return path
 
 
@@ -47,10 +48,6 @@ def _join(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts)
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

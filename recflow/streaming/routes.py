@@ -16,6 +16,7 @@ topic filter is pushed down to the Parquet scan.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -55,6 +56,17 @@ def start_route(source: DataFrame, spec: TopicSpec, table_path: str, checkpoint:
     return writer.start()
 
 
+def _wait_for_all(queries: list[StreamingQuery], until_ended: bool) -> None:
+    """Return once every query has caught up; raise as soon as one fails."""
+    pool = ThreadPoolExecutor(max(1, len(queries)))
+    try:
+        waits = [pool.submit(q.awaitTermination if until_ended else q.processAllAvailable) for q in queries]
+        for done in as_completed(waits):
+            done.result()
+    finally:
+        pool.shutdown(wait=False)
+
+
 def run_routes(spark: SparkSession, source_for: Callable[[TopicSpec], DataFrame], tables_root: str,
                checkpoints_root: str, specs=TOPICS, *, trigger: str | None = DEFAULT_TRIGGER,
                until_caught_up: bool = True, available_now: bool = False,
@@ -78,12 +90,8 @@ def run_routes(spark: SparkSession, source_for: Callable[[TopicSpec], DataFrame]
             queries.append(start_route(source_for(spec), spec, path, ckpt, trigger=trigger,
                                        available_now=available_now, fmt=fmt))
             paths[spec.table] = path
-        if available_now:
-            for q in queries:
-                q.awaitTermination()
-        elif until_caught_up:
-            for q in queries:
-                q.processAllAvailable()
+        if available_now or until_caught_up:
+            _wait_for_all(queries, available_now)
         else:
             spark.streams.awaitAnyTermination()
         for q in queries:

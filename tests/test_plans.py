@@ -44,7 +44,7 @@ def test_per_user_top_n_is_cut_before_the_shuffle(spark, d):
 
 def test_payload_is_parsed_once(spark, d):
     plan = _plan(reports.clean_interactions(spark, d))
-    assert plan.count("json_tuple(") == 1 and "from_json" not in plan
+    assert plan.count("from_json(") == 1
 
 
 def test_factor_scoring_runs_in_arrow_batches(spark, d):

@@ -162,7 +162,7 @@ def test_approximate_neighbours_recall(spark):
 def test_similar_users_all_switches_to_buckets(spark, fixture_factors):
     users, _ = fixture_factors
     uf = _factors(spark, users)
-    got = rec.similar_users_all(uf, 3, exact_max_users=10, tables=4, bucket_rows=16).collect()
+    got = rec.similar_users_all(uf, 3, tables=4, bucket_rows=16).collect()
     assert {r.user_id for r in got} <= {i for i, v in users if np.any(v)}
     assert all(r.user_id != r.similar_user_id for r in got)
 
@@ -189,3 +189,17 @@ def test_blocked_top_k_property(spark):
         assert got == _brute(users, items, k, key="user" if by == "stream" else "item")
 
     check()
+
+
+def test_crowded_neighbours_keep_their_recall(spark):
+    """3,000 made-up users who point nearly the same way, in buckets of 256."""
+    import numpy as np
+    from recflow.operators.neighbours import approximate_neighbours
+    vecs = (np.ones(10) + 0.05 * np.random.default_rng(3).standard_normal((3000, 10))).astype("float32")
+    users = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id bigint, features array<float>")
+    got = {(r.user_id, r.similar_user_id) for r in approximate_neighbours(users, 5, bucket_rows=256).collect()}
+    unit = vecs.astype(float) / np.linalg.norm(vecs.astype(float), axis=1)[:, None]
+    sims = unit @ unit.T
+    np.fill_diagonal(sims, -1)
+    want = {(i, int(j)) for i, row in enumerate(np.argsort(-sims, axis=1)[:, :5]) for j in row}
+    assert len(got & want) / len(want) >= 0.8
