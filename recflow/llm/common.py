@@ -31,6 +31,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Ids fall on so many bits of ``with_ids_of``: a table of 4 MB, whatever the data.
+ID_BITS = 1 << 25
+
+
+def with_ids_of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``doc_id`` is not in ``chosen``, before a join with it.
+
+    The join then shuffles few texts that it would drop. Chosen ids set bits of a
+    bitmap of fixed size, which is broadcast; a row stays if its bit is set. So no
+    chosen row is lost, and the more ids are chosen, the more others stay too.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)) + 1
+    bits = chosen.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("at"))
+    bits = bits.groupBy("bucket").agg(F.bitmap_construct_agg("at").alias("bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.getbit(byte, (at % 8).cast("int")) == 1
+    return rows.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("bucket")).where(held).select(*(rows[c] for c in rows.columns))
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` worked out once for each row."""
     return F.transform(F.array(value), use)[0]

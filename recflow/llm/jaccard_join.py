@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recflow.llm.common import raw, stored
+from recflow.llm.common import raw, stored, with_ids_of
 from recflow.llm.components import components
 from recflow.llm.shingles import mixed, shingle_sets
 from recflow.llm.tokens import slices
@@ -32,10 +32,6 @@ from recflow.llm.tokens import slices
 BLOCK = 512
 
 
-def _leading(size: int, percent: int) -> int:
-    return size + percent * size // -100 + 1
-
-
 def _summaries(docs: DataFrame, width: int, percent: int) -> DataFrame:
     part = np.uint64((5 + 1.5 * (100 - percent)) / 100 * (1 << 64) if percent > 40 else (1 << 64) - 1)
 
@@ -118,7 +114,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     sizes = rows.where("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first(F.size("low")).alias("n_low"))
     sets = stored(sizes.join(shared, "node", "left").where(F.col("n_low") - F.coalesce("n_shared", F.lit(0)) < _leading(percent)), "candidates")
     chosen = sets.where("doc_id is not null").select("doc_id", "node")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id").select("node", "text")
+    texts = with_ids_of(docs.select(F.col("doc_id").cast("long"), "text"), chosen).join(chosen, "doc_id").select("node", "text")
     whole = stored(_sets(texts, width), "whole-sets")
 
     # Shingles of one document alone come first in these orders; only their number matters.
