@@ -81,17 +81,16 @@ def catalog_preview(movies: DataFrame, n: int = 10) -> DataFrame:
 def catalog_sample(movies: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
     """``n`` rows drawn without replacement from rows with an id and a title.
 
-    Every candidate row (repeats are separate rows) gets a key that is a
-    seeded hash of its content, uniform over rows; the ``n`` smallest keys
-    win, so each candidate is equally likely. The key depends only on the
-    seed and the row, not on partitioning or retries, so a fixed seed
-    repeats the draw on the same input on any cluster. Copies share a key
-    and are interchangeable; a cut between them keeps either.
+    Every candidate row gets a key that is a seeded hash of its content and,
+    among copies, its number; the ``n`` smallest keys win, so each row is
+    equally likely, copies too. The key does not depend on partitioning or
+    retries, so a fixed seed repeats the draw on the same input on any cluster.
     """
     candidates = movies.where(F.col("movieId").isNotNull() & F.col("title").isNotNull())
-    key = F.xxhash64(F.lit(seed), "movieId", "title", "genres")
-    ranked = candidates.select("movieId", "title", "genres", key.alias("_key"))
-    return ranked.orderBy("_key", "movieId", "title", "genres").limit(n).select("movieId", "title")
+    copies = candidates.groupBy("movieId", "title", "genres").agg(F.count(F.lit(1)).alias("copies"))
+    rows = copies.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    key = F.xxhash64(F.lit(seed), "movieId", "title", "genres", "copy")
+    return rows.orderBy(key, "movieId", "title", "genres", "copy").limit(n).select("movieId", "title")
 
 
 def titles_with_ratings(basics: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -45,10 +45,11 @@ def rating_matrix(ratings: DataFrame) -> DataFrame:
         stars("rating").alias("rating"),
         epoch_time("timestamp").alias("rated_at"),
     ).where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
-    order = F.struct(F.coalesce(F.unix_micros("rated_at"), F.lit(-(2 ** 62)).cast("long")).alias("t"),
-                     F.col("rating").alias("r"))
-    latest = F.max_by(F.struct("rating", "rated_at"), order)
+    # One number orders a pair's ratings and holds the winner: seconds above, half stars in the low four bits.
+    seconds = F.coalesce(F.unix_seconds("rated_at") + 1, F.lit(0).cast("long"))
+    packed = F.max(F.shiftleft(seconds, 4) + (F.col("rating") * 2).cast("long"))
+    best, since = F.col("best"), F.shiftright("best", 4)
     return (typed.groupBy("user_id", "movie_id")
-            .agg(latest.alias("latest"), F.count(F.lit(1)).alias("ratings"))
-            .select("user_id", "movie_id", F.col("latest.rating").alias("rating"),
-                    F.col("latest.rated_at").alias("rated_at"), "ratings"))
+            .agg(packed.alias("best"), F.count(F.lit(1)).alias("ratings"))
+            .select("user_id", "movie_id", (best.bitwiseAND(F.lit(15)) / 2).alias("rating"),
+                    F.when(since > 0, F.timestamp_seconds(since - 1)).alias("rated_at"), "ratings"))

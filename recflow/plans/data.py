@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recflow.operators.factor_model import load
 from recflow.operators.interactions import clean_interactions
 from recflow.operators.routing import LIKES, REVIEWS, WATCHES, route
 from recflow.sources.files import TSV_NULL, as_read
@@ -46,12 +47,13 @@ def title_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_read(table(spark, data_dir, "title_ratings"), markers=(TSV_NULL,))
 
 
-def user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "user_factors")
+def user_factors(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """User factors of the model saved at ``model_path``, else of the data folder's."""
+    return load(model_path, spark).userFactors if model_path else table(spark, data_dir, "user_factors")
 
 
-def item_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "item_factors")
+def item_factors(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    return load(model_path, spark).itemFactors if model_path else table(spark, data_dir, "item_factors")
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 Each dashboard action becomes one distributed job over the whole request
 log instead of one Spark round trip per request: the distinct keys asked
 for are scored once with an exact top-k (k = the largest ``top_n`` asked),
-and every request gets its own cut of its key's list.
+and every request gets its own cut of its key's list. The titled answers
+come from the model saved at ``model_path``, or else from the factor tables
+in the data folder.
 """
 
 from __future__ import annotations
@@ -98,8 +100,9 @@ def known_users(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("user_id", F.coalesce("_k", F.lit(False)).alias("known")))
 
 
-def _active_recs(spark: SparkSession, data_dir: str, n_users: int = 5, n_movies: int = 5) -> DataFrame:
-    active = ix.active_users(data.matrix(spark, data_dir), n_users)
+def _active_recs(spark: SparkSession, data_dir: str, n_users: int = 5, n_movies: int = 5,
+                 matrix: DataFrame | None = None) -> DataFrame:
+    active = ix.active_users(matrix or data.matrix(spark, data_dir), n_users)
     return rec.recommend_for_active(active, data.user_factors(spark, data_dir),
                                     data.item_factors(spark, data_dir), n_movies)
 
@@ -121,13 +124,13 @@ def recommendation_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.digest(_active_recs(spark, data_dir))
 
 
-def recommend_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_titles(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each recommend-movies request answered with titles and rounded scores."""
     req = _asked(data.requests(spark, data_dir), RECOMMEND_MOVIES, "user_id")
     k = _largest_top_n(req)
     if k <= 0:
         return _empty(spark, RECOMMEND_TITLES_SCHEMA)
-    lists = rec.recommend_for_users(req, data.user_factors(spark, data_dir), data.item_factors(spark, data_dir), k)
+    lists = rec.recommend_for_users(req, data.user_factors(spark, data_dir, model_path), data.item_factors(spark, data_dir, model_path), k)
     lists = lists.withColumn("user_id", F.col("user_id").cast("long"))
     answers = rec.per_request(req.select("request_id", F.col("user_id").cast("long").alias("user_id"), "top_n"),
                               lists, "user_id")
@@ -136,13 +139,13 @@ def recommend_titles(spark: SparkSession, data_dir: str) -> DataFrame:
                          round2("rating").alias("predicted_rating"))
 
 
-def audience_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_titles(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each recommend-users request answered with the movie's title and its best users."""
     req = _asked(data.requests(spark, data_dir), RECOMMEND_USERS, "movie_id")
     k = _largest_top_n(req)
     if k <= 0:
         return _empty(spark, AUDIENCE_TITLES_SCHEMA)
-    lists = rec.recommend_for_items(req, data.user_factors(spark, data_dir), data.item_factors(spark, data_dir), k)
+    lists = rec.recommend_for_items(req, data.user_factors(spark, data_dir, model_path), data.item_factors(spark, data_dir, model_path), k)
     lists = lists.withColumn("movie_id", F.col("movie_id").cast("long"))
     answers = rec.per_request(req.select("request_id", F.col("movie_id").cast("long").alias("movie_id"), "top_n"),
                               lists, "movie_id")
@@ -151,26 +154,26 @@ def audience_titles(spark: SparkSession, data_dir: str) -> DataFrame:
                          round2("rating").alias("predicted_rating"))
 
 
-def popular_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def popular_titles(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each popular-movies request answered with the top movies by best single-user score."""
     req = _asked(data.requests(spark, data_dir), POPULAR_MOVIES, None)
     k = _largest_top_n(req)
     if k <= 0:
         return _empty(spark, POPULAR_TITLES_SCHEMA)
-    top = rec.popular_items(data.user_factors(spark, data_dir), data.item_factors(spark, data_dir), k)
+    top = rec.popular_items(data.user_factors(spark, data_dir, model_path), data.item_factors(spark, data_dir, model_path), k)
     answers = rec.expand_ranks(req.select("request_id", "top_n")).join(F.broadcast(top), "rank", "inner")  # at most the largest top_n rows
     titled = cat.attach_titles(answers, cat.title_lookup(data.movies(spark, data_dir)))
     return titled.select("request_id", "rank", "movie_id", "title",
                          round2("popularity_score").alias("popularity_score"))
 
 
-def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_users(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each similar-users request answered with the nearest users by cosine of factors."""
     req = _asked(data.requests(spark, data_dir), SIMILAR_USERS, "user_id")
     k = _largest_top_n(req)
     if k <= 0:
         return _empty(spark, SIMILAR_USERS_SCHEMA)
-    lists = rec.similar_users(req, data.user_factors(spark, data_dir), k)
+    lists = rec.similar_users(req, data.user_factors(spark, data_dir, model_path), k)
     answers = rec.per_request(req.select("request_id", F.col("user_id").cast("long").alias("user_id"), "top_n"),
                               lists, "user_id")
     return answers.select("request_id", "user_id", "rank", "similar_user_id", "similarity")
@@ -193,7 +196,7 @@ SERVE_SCHEMA = T.StructType([
 ])
 
 
-def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_requests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """All four dashboard actions answered in one result shape.
 
     The four answers are planned (and their small sizing jobs run) at the
@@ -201,8 +204,8 @@ def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     null_long = F.lit(None).cast("long")
     titles, audience, popular_, similar_ = run_concurrently([
-        lambda: recommend_titles(spark, data_dir), lambda: audience_titles(spark, data_dir),
-        lambda: popular_titles(spark, data_dir), lambda: similar_users(spark, data_dir)])
+        lambda: recommend_titles(spark, data_dir, model_path), lambda: audience_titles(spark, data_dir, model_path),
+        lambda: popular_titles(spark, data_dir, model_path), lambda: similar_users(spark, data_dir, model_path)])
     movies = titles.select(
         "request_id", F.lit(RECOMMEND_MOVIES).alias("action"), "rank", F.col("movie_id").cast("long"),
         "user_id", null_long.alias("other_user_id"), "title", F.col("predicted_rating").alias("score"))
@@ -221,10 +224,10 @@ def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies.unionByName(audiences).unionByName(popular).unionByName(similar)
 
 
-def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_requests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Answer the whole request log and write the answers as a table."""
     path = fresh_dir(spark, "answers")
-    answer_requests(spark, data_dir).write.mode("overwrite").parquet(path)
+    answer_requests(spark, data_dir, model_path).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -235,14 +238,18 @@ def smoke_report(spark: SparkSession, data_dir: str) -> DataFrame:
     (the most active user's earliest views) and 'item_scores' (movies with
     the highest mean score over their best users).
     """
+    path = fresh_dir(spark, "views")  # the messages are read and parsed once for all sections
+    data.views(spark, data_dir).write.mode("overwrite").parquet(path)
+    views = spark.read.parquet(path)
+    matrix = ix.clean_interactions(views)
     recs, affinity = run_concurrently([
-        lambda: _active_recs(spark, data_dir),
+        lambda: _active_recs(spark, data_dir, matrix=matrix),
         lambda: rec.item_mean_affinity(data.user_factors(spark, data_dir), data.item_factors(spark, data_dir), 10, 10),
     ])
     digest = rec.digest(recs).select(F.lit("recommendations").alias("section"), "user_id",
                                      F.lit(None).cast("int").alias("rank"), F.col("digest").alias("line"))
-    top_user = ix.active_users(data.matrix(spark, data_dir), 1).select("user_id")
-    hist = ix.user_history(data.views(spark, data_dir), 10, top_user).select(
+    top_user = ix.active_users(matrix, 1).select("user_id")
+    hist = ix.user_history(views, 10, top_user).select(
         F.lit("history").alias("section"), "user_id", "rank",
         F.format_string("Movie %s at %s", F.col("movie_id"), F.coalesce(F.col("watch_time"), F.lit("?"))).alias("line"))
     items = affinity.select(

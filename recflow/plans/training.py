@@ -149,9 +149,13 @@ def train(spark: SparkSession, views_path: str, model_path: str, *, fallback: bo
     return model, report
 
 
-def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route the views, train and evaluate the model, save it; one-row report."""
+def train_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Route the views, train and evaluate the model, save it; one-row report.
+
+    ``model_path`` names the folder that the request jobs can then serve from; an
+    earlier model there is replaced. Without it the model goes to a new work folder.
+    """
     root = fresh_dir(spark, "events")
     paths = tables.write_event_tables(data.messages(spark, data_dir), root)
-    _, report = train(spark, paths[WATCHES.table], fresh_dir(spark, "model"))
+    _, report = train(spark, paths[WATCHES.table], model_path or fresh_dir(spark, "model"))
     return report

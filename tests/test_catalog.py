@@ -78,3 +78,17 @@ def test_sample_ignores_partitioning(spark):
     a = sorted(tuple(r) for r in cat.catalog_sample(movies, 4, seed=9).collect())
     b = sorted(tuple(r) for r in cat.catalog_sample(movies.repartition(5), 4, seed=9).collect())
     assert a == b
+
+
+def test_sample_draws_each_copy_as_often_as_other_rows(spark):
+    movies = spark.createDataFrame([("1", "A", "x"), ("1", "A", "x"), ("2", "B", "x")], "movieId string, title string, genres string")
+    drawn = [cat.catalog_sample(movies, 1, seed=s).first().title for s in range(60)]
+    assert 13 <= drawn.count("B") <= 26
+
+
+def test_rating_matrix_hashes_its_pairs(spark, capsys):
+    from recflow.operators.ratings import rating_matrix
+    lines = spark.createDataFrame([("1", "10", "4", "1000000000")], "userId string, movieId string, rating string, timestamp string")
+    rating_matrix(lines).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

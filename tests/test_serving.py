@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from recflow.operators import factor_model
 from recflow.plans import serving, training
 from tests.conftest import data_root
 
@@ -40,3 +41,21 @@ def test_end_to_end_laws(spark):
         assert len({r.movie_id for r in rows}) == len(rows)
         assert all(a.predicted_rating >= b.predicted_rating for a, b in zip(rows, rows[1:]))
         assert all(r.title for r in rows)
+
+
+def test_requests_are_served_from_a_model_at_a_named_path(spark, tmp_path):
+    d, path = os.path.join(data_root(), "sf0.001"), str(tmp_path / "model")
+    for _ in range(2):  # the second training replaces the first model
+        training.train_model(spark, d, path)
+    known = {r.id for r in factor_model.load(path, spark).userFactors.collect()}
+    asked = {r.user_id for r in spark.read.parquet(f"{d}/requests.parquet").where("action = 'recommend_movies' and user_id is not null and top_n > 0").collect()}
+    answered = {r.user_id for r in serving.recommend_titles(spark, d, path).collect()}
+    assert answered == asked & known and answered
+
+
+def test_smoke_report_has_all_sections(spark):
+    rows = serving.smoke_report(spark, os.path.join(data_root(), "sf0.001")).collect()
+    sections = {s: [r for r in rows if r.section == s] for s in ("recommendations", "history", "item_scores")}
+    assert len(rows) == sum(map(len, sections.values())) and all(sections.values())
+    assert [r.rank for r in sorted(sections["item_scores"], key=lambda r: r["rank"])] == list(range(1, 11))
+    assert len({r.user_id for r in sections["history"]}) == 1
