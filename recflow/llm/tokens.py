@@ -9,9 +9,12 @@ whole. Ids are little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker keeps, about 150 MB.
@@ -69,7 +72,16 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def slices(batch, texts: int = 256):
-    """Parts of an Arrow batch, so that few long texts are decoded at once."""
-    for first in range(0, batch.num_rows, texts):
-        yield batch.slice(first, texts)
+def slices(batch: pa.RecordBatch, texts: int = 256, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Parts of an Arrow batch with at most so many texts (its second column) and bytes.
+
+    A longer text is a part of its own, so memory follows the longest text,
+    however many long ones come together.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < batch.num_rows:
+        fits = int(np.searchsorted(ends, size + (ends[first - 1] if first else 0), "right"))
+        last = max(first + 1, min(first + texts, fits))
+        yield batch.slice(first, last - first)
+        first = last
