@@ -73,12 +73,16 @@ def encoder(path: str) -> Encoder:
 
 
 def slices(batch: pa.RecordBatch, texts: int = 256, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Parts of an Arrow batch with at most so many texts (its second column) and bytes.
+    """Parts of an Arrow batch with at most so many rows and bytes in its text columns.
 
     A longer text is a part of its own, so memory follows the longest text,
     however many long ones come together.
     """
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    lengths = np.zeros(batch.num_rows, np.int64)
+    for column in batch.columns:
+        if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
+            lengths += pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(lengths)
     first = 0
     while first < batch.num_rows:
         fits = int(np.searchsorted(ends, size + (ends[first - 1] if first else 0), "right"))
