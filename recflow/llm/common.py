@@ -31,6 +31,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class WorkTables:
+    """Stored tables that are needed only until a result is written; leaving the block removes them."""
+
+    def __init__(self) -> None:
+        self.made: list[tuple[SparkSession, str]] = []
+
+    def __enter__(self) -> WorkTables:
+        return self
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        path = fresh_dir(df.sparkSession, name)
+        self.made.append((df.sparkSession, path))
+        df.write.parquet(f"{path}/rows")
+        return df.sparkSession.read.schema(df.schema).parquet(f"{path}/rows")
+
+    def __exit__(self, *_) -> None:
+        for spark, path in self.made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 #: Ids fall on so many bits of ``with_ids_of``: a table of 4 MB, whatever the data.
 ID_BITS = 1 << 25
 

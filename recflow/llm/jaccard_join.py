@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recflow.llm.common import raw, stored, with_ids_of
+from recflow.llm.common import WorkTables, raw, stored, with_ids_of
 from recflow.llm.components import components
 from recflow.llm.shingles import mixed, shingle_sets
 from recflow.llm.tokens import slices
@@ -108,31 +108,32 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     gives a row; rows without an id take part and get their group's smallest id, if any.
     ``docs`` needs ``doc_id`` and ``text``, and an empty table gives no rows.
     """
-    rows = stored(_summaries(docs, width, percent), "set-summaries")
-    sets = rows.where("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("low").alias("low"))
-    shared = _shared(sets, "low").groupBy("node").agg(F.count("*").alias("n_shared"))
-    sizes = rows.where("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first(F.size("low")).alias("n_low"))
-    sets = stored(sizes.join(shared, "node", "left").where(F.col("n_low") - F.coalesce("n_shared", F.lit(0)) < _leading(percent)), "candidates")
-    chosen = sets.where("doc_id is not null").select("doc_id", "node")
-    texts = with_ids_of(docs.select(F.col("doc_id").cast("long"), "text"), chosen).join(chosen, "doc_id").select("node", "text")
-    whole = stored(_sets(texts, width), "whole-sets")
-
-    # Shingles of one document alone come first in these orders; only their number matters.
-    in_order = lambda key: F.expr("transform(array_sort(collect_list(struct(n, %s as by, token))), x -> x.token)" % key)
-    shared = _shared(whole, "tokens").groupBy("node").agg(in_order("token").alias("tokens"), in_order("xxhash64(token)").alias("again")).join(sets.select("node", "n_shingles"), "node")
-    lead = _leading(percent) - (F.col("n_shingles") - F.size("tokens"))
-    shared = stored(shared.withColumn("lead", lead.cast("int")).where("lead > 0"), "shared-sets")
-    clusters = _clusters(shared, "tokens", "one").join(_clusters(shared, "again", "other"), "node").select("node", F.xxhash64("one", "other").alias("root"))
-    clusters = stored(clusters, "clusters")
-    sizes = clusters.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = shared.join(clusters, "node").join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = pairs.select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "n_shingles", "tokens")
-    links = pairs.groupBy("root", "low", "high").applyInArrow(_links(percent), "a long, b long")
-
-    groups = components(links)
-    named = rows.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn("group", F.coalesce("root", "node"))
-    named = stored(named.select("doc_id", "n_shingles", "group"), "named")
+    with WorkTables() as work:
+        rows = work.stored(_summaries(docs, width, percent), "set-summaries")
+        sets = rows.where("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("low").alias("low"))
+        shared = _shared(sets, "low").groupBy("node").agg(F.count("*").alias("n_shared"))
+        sizes = rows.where("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first(F.size("low")).alias("n_low"))
+        sets = work.stored(sizes.join(shared, "node", "left").where(F.col("n_low") - F.coalesce("n_shared", F.lit(0)) < _leading(percent)), "candidates")
+        chosen = sets.where("doc_id is not null").select("doc_id", "node")
+        texts = with_ids_of(docs.select(F.col("doc_id").cast("long"), "text"), chosen).join(chosen, "doc_id").select("node", "text")
+        whole = work.stored(_sets(texts, width), "whole-sets")
+
+        # Shingles of one document alone come first in these orders; only their number matters.
+        in_order = lambda key: F.expr("transform(array_sort(collect_list(struct(n, %s as by, token))), x -> x.token)" % key)
+        shared = _shared(whole, "tokens").groupBy("node").agg(in_order("token").alias("tokens"), in_order("xxhash64(token)").alias("again")).join(sets.select("node", "n_shingles"), "node")
+        lead = _leading(percent) - (F.col("n_shingles") - F.size("tokens"))
+        shared = work.stored(shared.withColumn("lead", lead.cast("int")).where("lead > 0"), "shared-sets")
+        clusters = _clusters(shared, "tokens", "one").join(_clusters(shared, "again", "other"), "node").select("node", F.xxhash64("one", "other").alias("root"))
+        clusters = work.stored(clusters, "clusters")
+        sizes = clusters.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+        placed = shared.join(clusters, "node").join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        pairs = pairs.select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "n_shingles", "tokens")
+        links = pairs.groupBy("root", "low", "high").applyInArrow(_links(percent), "a long, b long")
+
+        groups = components(links)
+        named = rows.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn("group", F.coalesce("root", "node"))
+        named = stored(named.select("doc_id", "n_shingles", "group"), "named")
     smallest = named.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
     return named.join(smallest, "group", "left").select("doc_id", "n_shingles", F.coalesce(alone, "smallest").alias("component_id"))

@@ -1,8 +1,10 @@
 """Helpers that bound what the text operators hold in memory or shuffle."""
 
+import os
+
 import pyarrow as pa
 
-from recflow.llm.common import with_ids_of
+from recflow.llm.common import WorkTables, with_ids_of
 from recflow.llm.tokens import slices
 
 
@@ -22,3 +24,11 @@ def test_ids_chosen_are_all_kept_and_most_others_are_not(spark):
     assert kept.columns == rows.columns
     assert kept.join(chosen, "doc_id").count() == 600 and kept.count() < 700
     assert with_ids_of(rows, chosen.where("false")).count() == 0
+
+
+def test_work_tables_go_when_the_block_ends(spark):
+    with WorkTables() as work:
+        rows = work.stored(spark.range(5), "numbers")
+        path = rows.inputFiles()[0].removeprefix("file://")
+        assert rows.count() == 5 and os.path.exists(path)
+    assert not os.path.exists(os.path.dirname(os.path.dirname(path)))
