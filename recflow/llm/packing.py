@@ -16,6 +16,7 @@ import json
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,25 +28,28 @@ PIECE = "doc_id long, piece int, start long, length long, ids binary"
 _PLAN = "array<struct<of_length:long,first:long,last:long,sequence:long,each:long,at:long>>"
 
 
-def tokenised_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def tokenised_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2, id_bytes: int = 4) -> DataFrame:
     """Rows of ``PIECE``: a document's ids and ``end_id``, cut into pieces if longer than ``capacity``.
 
     All pieces but the first then have full length. A null or empty text is its
-    ``end_id`` alone.
+    ``end_id`` alone. Ids are little-endian unsigned integers of ``id_bytes``, 2 or 4;
+    a vocabulary that does not fit in them is an error.
     """
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode
+        coder = encoder(vocabulary)
+        if coder.size > 1 << 8 * id_bytes:
+            raise ValueError(f"{coder.size} ids do not fit in {id_bytes} bytes each")
         for batch in (part for whole in batches for part in slices(whole)):
             out: dict[str, list] = {k: [] for k in ("doc_id", "piece", "start", "length", "ids")}
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(texts)):
-                ids += end
-                size, start, piece = len(ids) // 4, 0, 0
+            for doc_id, ids in zip(batch.column(0).to_pylist(), coder.encode(texts)):
+                ids = np.frombuffer(ids + end, "<u4").astype(f"<u{id_bytes}").tobytes()
+                size, start, piece = len(ids) // id_bytes, 0, 0
                 while start < size:
                     stop = start + ((size - start - 1) % capacity + 1)
-                    for k, v in zip(out, (doc_id, piece, start, stop - start, ids[4 * start:4 * stop])):
+                    for k, v in zip(out, (doc_id, piece, start, stop - start, ids[id_bytes * start:id_bytes * stop])):
                         out[k].append(v)
                     start, piece = stop, piece + 1
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out.values(), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))], list(out))
