@@ -11,7 +11,7 @@ from recflow.llm.tokens import default_vocabulary
 
 
 def template_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that its source repeats on more than 8 percent of its pages."""
+    """Every document without the short lines on over one percent of its source's pages and the passages on two."""
     rows = line_dedup.drop_template_lines(documents(spark, data_dir))
     return rows.select("doc.doc_id", "doc.source", "text", "n_lines", "n_dropped")
 
