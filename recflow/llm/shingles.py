@@ -24,11 +24,10 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(size - 1, base, np.uint64)])) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
-def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
-    """For each text, the sorted hashes of its distinct runs of ``width`` words.
+def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and the last byte of every word, and where each text's words begin and end.
 
-    Capitals A to Z count as small letters. A shorter text is one shingle; a text
-    without words has none.
+    Capitals A to Z count as small letters.
     """
     data = np.frombuffer(b"\n".join(texts).lower() + b"\n", np.uint8)
     powers, inverse = _powers(1 << max(16, len(data).bit_length()))
@@ -37,7 +36,16 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     edges = np.flatnonzero(space[1:] != space[:-1])
     first, last = edges[::2], edges[1::2]
     words = mixed((sums[last] - sums[first]) * inverse[first])
-    cuts = np.searchsorted(first, np.cumsum([0] + [len(t) + 1 for t in texts]))
+    return words, data[last - 1], np.searchsorted(first, np.cumsum([0] + [len(t) + 1 for t in texts]))
+
+
+def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
+    """For each text, the sorted hashes of its distinct runs of ``width`` words.
+
+    Capitals A to Z count as small letters. A shorter text is one shingle; a text
+    without words has none.
+    """
+    words, _, cuts = hashed_words(texts)
 
     def join(parts: list[np.ndarray]) -> np.ndarray:
         total = np.full_like(parts[0], len(parts))

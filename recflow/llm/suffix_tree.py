@@ -8,16 +8,16 @@ the shorter state, which also shares out what they leave among all other words.
 word is scored by the longest state that fits. At the root, every count has one
 added, and all words that were not learned are one more word.
 
-All texts are counted. A kept word, or sequence of words, must make up a given part
-of all tokens; so tables that tasks hold are bounded for any input. Rare words meet
-their counts in a join that no frequent word can burden.
+All texts are counted, and a sequence counts from the same few occurrences on,
+however many texts there are; so the tree grows with them. It is a stored table. A
+score is a sum with one term for each word, context and sequence that the table has:
+what it adds to the shorter state's. Tasks hold the terms of the most frequent ones, a
+bounded number; texts meet all others in a join.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from itertools import repeat
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,211 +25,221 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recflow.llm.common import raw, stored
+from recflow.llm.shingles import hashed_words, mixed
 from recflow.llm.tokens import slices
 
-#: The token at the end of a text. Words hold no white space.
-END = b"\n"
-_WORDS_HELD, _SEQUENCES_HELD = 400_000, 4_000_000
-#: A word's number takes so many bits; this one marks contexts of a single character.
-_BITS, _CHARACTER = np.uint64(21), np.uint64(1 << 42)
+#: The token at the end of a text, and its last byte. Words hold no white space.
+END, _END_BYTE = np.uint64(3), 10
+#: What stands in place of the second last word in shorter sequences.
+_ALONE, _CHARACTER, _WORD = (np.uint64(i) for i in range(3))
+_ROWS_HELD = 2_000_000
+#: Keys fall on so many bits of a bitmap: 16 MB, whatever the data.
+_BITS = 1 << 27
 #: How much the shorter state counts in a kept word's probability, in occurrences.
 _WEIGHT = 2.0
+_SEQUENCE = ["second", "last", "word"]
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``word``, ``total`` and ``seen``, its count in rows where ``learn`` is true."""
+def _key(second: np.ndarray, last: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One even number for a sequence; a context has 0 as its word."""
+    return mixed(mixed(mixed(second, 1) + last, 2) + word, 3) & ~np.uint64(1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter[bytes] = Counter()
-        seen: Counter[bytes] = Counter()
 
-        def rows() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_pydict({"word": pa.array(total.keys(), pa.binary()), "seen": pa.array([seen[w] for w in total], pa.int64()), "total": pa.array(total.values(), pa.int64())})
-            total.clear()
-            seen.clear()
-            return out
+class Tokens:
+    """The tokens of some texts as hashes, what stands before them, and their place in the text."""
+
+    def __init__(self, texts: list[bytes]) -> None:
+        words, characters, cuts = hashed_words(texts)
+        self.sizes = np.diff(cuts) + 1
+        self.owner = np.repeat(np.arange(len(texts)), self.sizes)
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.word, self.character = np.full(len(self.owner), END), np.full(len(self.owner), _END_BYTE, np.uint64)
+        inner = np.ones(len(self.owner), bool)
+        inner[self.first + self.sizes - 1] = False
+        self.word[inner], self.character[inner] = words, characters
+        self.place = np.arange(len(self.owner)) - self.first[self.owner]
+        self.last, self.second = np.roll(self.word, 1), np.roll(self.word, 2)
+        self.before = np.where(self.place > 0, np.roll(self.character, 1), np.uint64(_END_BYTE))
+
+
+def _merged(parts: Iterable[list[np.ndarray]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Rows whose last column is a count, added up for equal rows as far as memory allows."""
+    held: list[list[np.ndarray]] = []
+
+    def merge() -> list[np.ndarray]:
+        *columns, n = (np.concatenate(c) for c in zip(*held))
+        _, at, which = np.unique(_key(*([np.zeros_like(columns[0])] * (3 - len(columns)) + columns)), return_index=True, return_inverse=True)
+        return [*(c[at] for c in columns), np.bincount(which, n, len(at)).astype(np.int64)]
+
+    batch = lambda rows: pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in rows], names)
+    for part in parts:
+        held.append(part)
+        if sum(len(p[0]) for p in held) > _ROWS_HELD:
+            held[:] = [merge()]
+            if len(held[0][0]) > _ROWS_HELD // 2:
+                yield batch(held.pop())
+    if held:
+        yield batch(merge())
 
-        for batch in (part for whole in batches for part in slices(whole)):
-            for text, learn in zip(raw(batch.column(0)), batch.column(1).to_pylist()):
-                words = text.lower().split()
-                words.append(END)
-                total.update(words)
-                if learn:
-                    seen.update(words)
-            if len(total) > _WORDS_HELD:
-                yield rows()
-        yield rows()
 
-    parts = texts.select("text", "learn").mapInArrow(count, "word binary, seen long, total long")
-    return parts.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("total").alias("total"))
+def count_words(texts: DataFrame) -> DataFrame:
+    """``word``, a hash, its last ``byte`` and ``n``."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = (Tokens(raw(part.column(0))) for whole in batches for part in slices(whole))
+        yield from _merged(([t.character, t.word, np.ones(len(t.word), np.int64)] for t in tokens), ["byte", "word", "n"])
 
-def _find(keys: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each key its place in the sorted ``among``, and whether it is there."""
-    at = np.minimum(np.searchsorted(among, keys), max(len(among) - 1, 0))
-    return at, among[at] == keys if len(among) else np.zeros(len(keys), bool)
+    return texts.select("text").mapInArrow(count, "byte long, word long, n long").groupBy("word").agg(F.first("byte").alias("byte"), F.sum("n").alias("n"))
 
 
-class Tokens:
-    """The tokens of some texts as numbers (0: a rare word), and what stands before them."""
+def _keyed(sequences: DataFrame) -> DataFrame:
+    """``key`` in place of the columns of a sequence."""
+    rest = [f for f in sequences.schema if f.name not in _SEQUENCE]
 
-    def __init__(self, texts: list[bytes], numbers: dict[bytes, int]) -> None:
-        self.words: list[bytes] = []
-        first = []
-        for text in texts:
-            first.append(len(self.words))
-            self.words += text.lower().split()
-            self.words.append(END)
-        self.first = np.array(first)
-        self.word = np.fromiter(map(numbers.get, self.words, repeat(0)), np.uint64, len(self.words))
-        data = np.frombuffer(b" ".join(self.words) + b" ", np.uint8)
-        self.character = self._before(data[np.flatnonzero(data == 32) - 1].astype(np.uint64))
-        self.last = self._before(self.word)
-        self.second = self._before(self.last)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = _key(*(batch.column(i).to_numpy().view(np.uint64) for i in range(3)))
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *batch.columns[3:]], ["key", *(f.name for f in rest)])
 
-    def _before(self, values: np.ndarray) -> np.ndarray:
-        out = np.concatenate([values[:1], values[:-1]])
-        out[self.first] = 0
-        return out
+    types = "".join(f", {f.name} {f.dataType.simpleString()}" for f in rest)
+    return sequences.select(*_SEQUENCE, *(f.name for f in rest)).mapInArrow(add, "key long" + types)
 
 
-def contexts(character: np.ndarray, last: np.ndarray, second: np.ndarray) -> list[np.ndarray]:
-    """Numbers for the contexts, from the shortest; they differ between lengths."""
-    return [character | _CHARACTER, last, np.where((last > 0) & (second > 0), second << _BITS | last, 0)]
+def _bitmap(keyed: DataFrame) -> np.ndarray:
+    place = F.pmod("key", F.lit(_BITS)) + 1
+    bits = keyed.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("at")).groupBy("bucket").agg(F.bitmap_construct_agg("at").alias("bits")).toArrow()
+    out = np.zeros((_BITS >> 15, 4096), np.uint8)
+    for bucket, part in zip(bits.column("bucket").to_pylist(), bits.column("bits").to_pylist()):
+        out[bucket - 1] = np.frombuffer(part, np.uint8)
+    return out.ravel()
 
 
-class Level:
-    """The states of one length: next words kept with their log10 probability, and the factor for all others."""
+def _in(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """True for all keys of the bitmap, and for a few others."""
+    place = keys & np.uint64(_BITS - 1)
+    return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-    def __init__(self, pairs: np.ndarray, p: np.ndarray, shorter: np.ndarray) -> None:
-        self.pairs, self.p = pairs, np.log10(p)
-        self.states, which = np.unique(pairs >> _BITS, return_inverse=True)
-        left, before = (1 - np.bincount(which, x, len(self.states)) for x in (p, shorter))
-        self.rest = np.log10(np.maximum(left, 1e-9) / np.maximum(before, 1e-9))
 
-    def score(self, context: np.ndarray, word: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        state, known = _find(context, self.states)
-        if not known.any():
-            return shorter
-        pair, there = _find(context << _BITS | word, self.pairs)
-        return np.where(there, self.p[pair], np.where(known, shorter + self.rest[state], shorter))
+def _count_sequences(texts: DataFrame, least: int, parts: np.ndarray, longest: bool) -> DataFrame:
+    """Sequences that occur ``least`` times: a character or word and the next word, or three words.
 
+    ``parts`` is a bitmap of the shorter sequences that do; no other can be part of one.
+    """
 
-def _count_sequences(texts: DataFrame, numbers: dict[bytes, int], least: float, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Contexts with their next word that occur ``least`` times: a word or a character before, or two words if both pairs are ``among``."""
+    def found(t: Tokens) -> list[np.ndarray]:
+        if longest:
+            often = _in(parts, _key(np.full_like(t.word, _WORD), t.last, t.word))
+            at = np.flatnonzero(often & np.roll(often, 1) & (t.place > 1))
+            rows = [t.second[at], t.last[at], t.word[at]]
+        else:
+            often = _in(parts, _key(np.full_like(t.word, _ALONE), np.zeros_like(t.word), t.word))
+            at, pairs = np.flatnonzero(often), np.flatnonzero(often & np.roll(often, 1) & (t.place > 0))
+            rows = [np.repeat([_CHARACTER, _WORD], [len(at), len(pairs)]), np.concatenate([t.before[at], t.last[pairs]]), np.concatenate([t.word[at], t.word[pairs]])]
+        return [*rows, np.ones(len(rows[0]), np.int64)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            keys, which = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-            return keys, np.bincount(which, np.concatenate([n for _, n in held]), len(keys))
-
-        for batch in (part for whole in batches for part in slices(whole)):
-            tokens = Tokens(raw(batch.column(0)), numbers)
-            by = contexts(tokens.character, tokens.last, tokens.second)
-            if among is None:
-                keys = np.concatenate([by[0][tokens.word > 0] << _BITS | tokens.word[tokens.word > 0], (pairs := by[1] << _BITS | tokens.word)[(tokens.last > 0) & (tokens.word > 0)]])
-            else:
-                known = (by[2] > 0) & (tokens.word > 0)
-                known[known] = _find(by[2][known], among)[1] & _find(tokens.last[known] << _BITS | tokens.word[known], among)[1]
-                keys = by[2][known] << _BITS | tokens.word[known]
-            held.append(tuple(np.unique(keys, return_counts=True)))
-            if sum(len(k) for k, _ in held) > _SEQUENCES_HELD:
-                held[:] = [merged()]
-                if len(held[0][0]) > _SEQUENCES_HELD // 2:
-                    yield _sequences(*held.pop())
-        if held:
-            yield _sequences(*merged())
-
-    found = texts.where("learn").select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()
-    keys, n = found.column("key").to_numpy().view(np.uint64), found.column("n").to_numpy()
-    order = np.argsort(keys)
-    return keys[order], n[order]
-
+        yield from _merged((found(Tokens(raw(part.column(0)))) for whole in batches for part in slices(whole)), [*_SEQUENCE, "n"])
 
-def _sequences(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
+    counts = texts.select("text").mapInArrow(count, "second long, last long, word long, n long")
+    return counts.groupBy(*_SEQUENCE).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-def learn_tree(texts: DataFrame, numbers: dict[bytes, int], seen: np.ndarray, root: np.ndarray, endings: np.ndarray, least: float, gain: float = 20.0) -> list[Level]:
-    """The levels of the tree, the shortest contexts first.
+def _level(sequences: DataFrame, gain: float, name: str) -> DataFrame:
+    """Adds ``rest``, the context's term, ``term``, the sequence's own, and the ``score`` of its last word.
 
-    ``seen`` and ``root`` hold counts and log10 probabilities at the root by word number,
-    ``endings`` how many tokens end in each byte. A next word is kept if it adds more
-    than ``gain`` to the log likelihood of the texts.
+    ``size`` is how often the context occurs, ``shorter`` the score by the shorter state.
+    A next word is kept if it adds more than ``gain`` to the log likelihood of the texts.
     """
-    keys, n = _count_sequences(texts, numbers, least)
-    of_words = keys < _CHARACTER << _BITS
-    longer = _count_sequences(texts, numbers, least, keys[of_words])
-    characters = np.zeros(len(seen), np.uint64)
-    for word, number in numbers.items():
-        characters[number] = word[-1]
-    mask, levels = np.uint64((1 << int(_BITS)) - 1), []
-    for depth, (pairs, count) in enumerate(((keys[~of_words], n[~of_words]), (keys[of_words], n[of_words]), longer)):
-        context, word = pairs >> _BITS, pairs & mask
-        if depth == 0:
-            size = endings[(context & np.uint64(255)).astype(int)]
-        elif depth == 1:
-            size = seen[context]
-        else:
-            size = n[of_words][_find(context, keys[of_words])[0]] if len(pairs) else count
-        last = context & mask if depth else np.zeros_like(context)
-        shorter = root[word]
-        for level, by in zip(levels, contexts(characters[last], last, np.zeros_like(last))):
-            shorter = level.score(by, word, shorter)
-        before = 10 ** shorter
-        p = (count + _WEIGHT * before) / (size + _WEIGHT)
-        kept = (p > before) & (count * np.log(p / before) > gain)
-        levels.append(Level(pairs[kept], p[kept], before[kept]))
-    return levels
-
-
-def score_texts(texts: DataFrame, least_part: float = 1e-6) -> DataFrame:
+    before = F.pow(F.lit(10.0), "shorter")
+    rows = sequences.withColumn("before", before).withColumn("p", (F.col("n") + _WEIGHT * F.col("before")) / (F.col("size") + _WEIGHT))
+    rows = stored(rows.withColumn("kept", (F.col("p") > F.col("before")) & (F.col("n") * F.log(F.col("p") / F.col("before")) > gain)), f"{name}-counts")
+    left = lambda c: F.greatest(1 - F.sum(c), F.lit(1e-9))
+    states = rows.where("kept").groupBy("second", "last").agg(F.log10(left("p") / left("before")).alias("rest"))
+    rows = rows.join(states, ["second", "last"], "left")
+    term = F.when(F.col("kept"), F.log10("p") - F.col("shorter") - F.col("rest")).otherwise(0.0)
+    rows = rows.select(*_SEQUENCE, "n", "size", "kept", "rest", term.alias("term"), (F.col("shorter") + F.coalesce("rest", F.lit(0.0)) + term).alias("score"))
+    return stored(rows, name)
+
+
+def learn_tree(texts: DataFrame, words: DataFrame, base: float, least: int = 5, gain: float = 20.0) -> DataFrame:
+    """``key``, ``term`` and ``n`` of every learned word, context and sequence of the tree."""
+    alone = words.select(F.lit(0).cast("long").alias("second"), F.lit(0).cast("long").alias("last"), "word", F.log10(F.col("n") + 1.0).alias("term"), "n")
+    root = words.select("word", (F.log10(F.col("n") + 1.0) - base).alias("root"))
+    pairs = stored(_count_sequences(texts, least, _bitmap(_keyed(alone.where(F.col("n") >= least))), False), "pairs")
+    endings = words.groupBy(F.col("byte").alias("last")).agg(F.sum("n").alias("size"))
+    by_character = pairs.where(F.col("second") == int(_CHARACTER)).join(F.broadcast(endings), "last").join(root, "word").withColumnRenamed("root", "shorter")
+    by_character = _level(by_character, gain, "after-characters")
+
+    of_last = words.select(F.col("word").alias("last"), "byte", F.col("n").alias("size"))
+    term = by_character.where("kept").select(F.col("last").alias("byte"), "word", "term")
+    rest = by_character.where("kept").groupBy(F.col("last").alias("byte")).agg(F.first("rest").alias("rest"))
+    by_word = pairs.where(F.col("second") == int(_WORD)).join(of_last, "last").join(root, "word").join(term, ["byte", "word"], "left").join(F.broadcast(rest), "byte", "left")
+    by_word = _level(by_word.select(*_SEQUENCE, "n", "size", (F.col("root") + F.coalesce("rest", F.lit(0.0)) + F.coalesce("term", F.lit(0.0))).alias("shorter")), gain, "after-words")
+
+    triples = _count_sequences(texts, least, _bitmap(_keyed(by_word.select(*_SEQUENCE))), True)
+    triples = triples.join(by_word.select("last", "word", F.col("score").alias("shorter")), ["last", "word"])
+    triples = triples.join(by_word.select(F.col("last").alias("second"), F.col("word").alias("last"), F.col("n").alias("size")), ["second", "last"])
+    tree = alone
+    for level in (by_character, by_word, _level(triples, gain, "after-pairs")):
+        kept = level.where("kept")
+        tree = tree.unionByName(kept.select(*_SEQUENCE, "term", "n"))
+        tree = tree.unionByName(kept.groupBy("second", "last").agg(F.first("rest").alias("term"), F.first("size").alias("n")).withColumn("word", F.lit(0).cast("long")))
+    return stored(_keyed(tree), "tree")
+
+
+def score_texts(texts: DataFrame, least: int = 5, held_part: float = 1e-6) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of each text.
 
     ``texts`` has ``doc_id``, ``text`` and ``learn``, true for texts to learn from; other
     columns do not matter. Tokens are words, A to Z made small, and one end. The base
-    score is that of the root alone, ``score`` that of the tree, both as log10. Words and
-    sequences count as frequent from ``least_part`` of all tokens on. A null text is
-    empty and has its end alone. Rows that repeat id and text give one row. An empty
-    table gives no rows; without texts to learn from, the root is all there is.
+    score is that of the root alone, ``score`` that of the tree, both as log10. Sequences
+    count from ``least`` occurrences on. Tasks hold what makes up ``held_part`` of all
+    tokens; this does not change the scores. A null text is empty and has its end alone.
+    Rows that repeat id and text give one row. An empty table gives no rows; without
+    texts to learn from, the root is all there is.
     """
     texts = texts.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("learn", F.lit(False)).alias("learn"))
-    words = stored(count_words(texts), "words")
-    size = words.agg(F.coalesce(F.sum("seen"), F.lit(0)).alias("n"), F.count(F.when(F.col("seen") > 0, 1)).alias("v")).first()
-    least, base = max(5.0, least_part * size["n"]), float(np.log10(size["n"] + size["v"] + 1))
-    frequent = words.where(F.col("seen") >= least).select("word", "seen").toArrow()  # at most 1 / least_part rows
-    numbers = {word: i for i, word in enumerate(frequent.column("word").to_pylist(), 1)}
-    seen = np.concatenate([[0], frequent.column("seen").to_numpy()])
-    root = np.log10(seen + 1.0) - base
-    endings = np.zeros(256)
-    for row in words.groupBy(F.expr("hex(substring(word, -1, 1))").alias("byte")).agg(F.sum("seen").alias("n")).collect():
-        endings[int(row["byte"], 16)] = row["n"]
-    endings[0] = endings[END[0]]  # what comes first in a text follows nothing
-    tree = learn_tree(texts, numbers, seen, root, endings, least)
-    root[0] = 0  # rare words get theirs in the join
+    words = stored(count_words(texts.where("learn")), "words")
+    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
+    base = float(np.log10(size["n"] + size["v"] + 1))
+    tree = learn_tree(texts.where("learn"), words, base, least)
+    often = F.col("n") >= held_part * size["n"]
+    held = tree.where(often).select("key", "term").toArrow()  # a few times 1 / held_part rows at most
+    keys, terms = held.column("key").to_numpy().view(np.uint64), held.column("term").to_numpy()
+    order = np.argsort(keys)
+    keys, terms, others = np.append(keys[order], ~np.uint64(0)), np.append(terms[order], 0.0), _bitmap(tree.where(~often))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
-            tokens = Tokens(raw(batch.column(2)), numbers)
-            single = score = root[tokens.word]
-            for level, context in zip(tree, contexts(tokens.character, tokens.last, tokens.second)):
-                score = level.score(context, tokens.word, score)
-            rows, ends = batch.num_rows, np.append(tokens.first, len(tokens.words))
-            at = np.flatnonzero(tokens.word == 0)
-            rare = Counter(zip((np.searchsorted(ends, at, "right") - 1).tolist(), map(tokens.words.__getitem__, at.tolist())))
-            of, fill = np.array([*range(rows), *(row for row, _ in rare)]), np.zeros(len(rare), np.int64)
-            sums = [np.ones(rows, np.int64), np.diff(ends), np.add.reduceat((tokens.word > 0).astype(np.int64), tokens.first), np.add.reduceat(single, tokens.first), np.add.reduceat(score, tokens.first)]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(of)), batch.column(1).take(pa.array(of)), pa.array([*[None] * rows, *(word for _, word in rare)], pa.binary()),
-                pa.array([*[0] * rows, *rare.values()], pa.int64()), *(pa.array(np.concatenate([x, fill])) for x in sums)], names)
-
-    names = ["doc_id", "text_key", "rare", "times", "copies", "n_tokens", "n_known", "base_score", "score"]
-    looked = texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(look_up, "doc_id long, text_key long, rare binary, times long, copies long, n_tokens long, n_known long, base_score double, score double")
-    looked = looked.join(words.where(F.col("seen") < least).select("word", "seen"), F.col("rare") == F.col("word"), "left")
-    alone = F.when(F.col("rare").isNotNull(), F.col("times") * (F.log10(F.coalesce("seen", F.lit(0)) + 1.0) - base)).otherwise(0.0)
-    known = F.when(F.col("seen") > 0, F.col("times")).otherwise(0)
-    sums = looked.groupBy("doc_id", "text_key").agg(*(F.sum(F.col(c) + more).alias(c) for c, more in (("copies", 0), ("n_tokens", 0), ("n_known", known), ("base_score", alone), ("score", alone))))
-    each = lambda c: (F.col(c) / F.col("copies"))
-    return sums.select("doc_id", *(each(c).cast("long").alias(c) for c in ("n_tokens", "n_known")), F.lit(size["n"]).cast("long").alias("train_tokens"), *(each(c).alias(c) for c in ("base_score", "score")))
+            t = Tokens(raw(batch.column(2)))
+            none, rows = np.zeros_like(t.word), batch.num_rows
+            sums, rare, of = [], [], []
+            for depth, (second, last) in enumerate(((none, none), (none + _CHARACTER, t.before), (none + _WORD, t.last), (t.second, t.last))):
+                for word in (t.word, none) if depth else (t.word,):
+                    wanted = np.flatnonzero(t.place >= depth - 1)
+                    key = _key(second[wanted], last[wanted], word[wanted])
+                    at = np.searchsorted(keys, key)
+                    known = keys[at] == key
+                    sums.append(np.bincount(t.owner[wanted], np.where(known, terms[at], 0.0), rows))
+                    if not depth:
+                        n_known = np.bincount(t.owner[wanted], known, rows).astype(np.int64)
+                    left = np.flatnonzero(~known)
+                    left = left[_in(others, key[left])]
+                    rare.append(key[left].view(np.int64))
+                    of.append(t.owner[wanted[left]])
+            own = pa.StructArray.from_arrays([pa.array(c) for c in (t.sizes.astype(np.int64), n_known, sums[0], sum(sums))], ["n_tokens", "n_known", "base_score", "score"])
+            fill = pa.nulls(sum(map(len, rare)), own.type)
+            of, ids = pa.array(np.concatenate([np.arange(rows), *of])), batch.column(1).to_numpy() | 1  # odd: no key
+            single = np.concatenate([np.zeros(rows, bool), np.ones(len(rare[0]), bool), np.zeros(len(fill) - len(rare[0]), bool)])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(of), batch.column(1).take(of), pa.array(np.concatenate([ids, *rare])), pa.array(single), pa.concat_arrays([own, fill])], ["doc_id", "text_key", "rare", "single", "own"])
+
+    schema = "doc_id long, text_key long, rare long, single boolean, own struct<n_tokens long, n_known long, base_score double, score double>"
+    looked = texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(look_up, schema)
+    looked = looked.join(tree.where(~often).select("key", "term"), F.col("rare") == F.col("key"), "left")
+    total = lambda own, more: F.sum(F.coalesce(f"own.{own}", more, F.lit(0)))
+    copies = F.count("own")
+    n_tokens, single = F.sum("own.n_tokens") / copies, F.when(F.col("single"), F.col("term"))
+    known = F.when(F.col("single") & F.col("term").isNotNull(), 1)
+    return looked.groupBy("doc_id", "text_key").agg(
+        n_tokens.cast("long").alias("n_tokens"), (total("n_known", known) / copies).cast("long").alias("n_known"), F.lit(size["n"]).cast("long").alias("train_tokens"),
+        (total("base_score", single) / copies - base * n_tokens).alias("base_score"), (total("score", F.col("term")) / copies - base * n_tokens).alias("score")).drop("text_key")
