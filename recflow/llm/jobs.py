@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recflow.llm import decontaminate, hash_ring, jaccard_join, line_dedup, packing, quality_model, quality_rules, secret_spans, suffix_tree, token_files
+from recflow.llm import decontaminate, exact_dedup, fill_middle, hash_ring, jaccard_join, line_dedup, packing, quality_model, quality_rules, secret_spans, suffix_tree, token_files
 from recflow.llm.common import documents, stored
 from recflow.llm.tokens import default_vocabulary
 
@@ -81,3 +81,18 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     known = F.filter("spans", lambda s: s["kind"] != secret_spans.TAGGED)
     return found.select("doc_id", *map(of_kind, secret_spans.KINDS), F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def gap_filling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for learning to fill gaps, and the text that comes back from it."""
+    made = fill_middle.fill_in_middle(documents(spark, data_dir))
+    back = fill_middle.restored(F.col("text"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("text").cast("binary"), 256).alias("output_sha256"), F.sha2(back.cast("binary"), 256).alias("restored_sha256"))
+
+
+def repeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document and the one that stays of those with its text; the lower half of all ids is indexed, the rest looked up."""
+    docs = documents(spark, data_dir)
+    middle = docs.agg(F.avg("doc_id")).first()[0] or 0.0
+    found = exact_dedup.find_repeats(docs, F.col("doc_id") <= middle)
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
