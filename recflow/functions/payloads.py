@@ -5,14 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+
 
 def one_object(text: Column, fields) -> Column:
     """An array with the named fields of ``text`` as strings, if it is exactly one JSON object.
 
     The text is read as the content of an array, so trailing text and a second
     object show; single quotes are no JSON. Otherwise the array is null or does not
-    have one element. Numbers come as Spark writes them (1.50 as 1.5).
+    have one element. A number keeps its text: 1.50 stays 1.50.
     """
     schema = "array<struct<" + ",".join(f"`{f}`:string" for f in fields) + ">>"
-    whole = F.concat(F.lit("["), text, F.lit("]"))
-    return F.when(text.rlike(r"\A\s*\{[\s\S]*\}\s*\z"), F.from_json(whole, schema, {"allowSingleQuotes": "false"}))
+    is_object = text.rlike(r"\A\s*\{[\s\S]*\}\s*\z")
+    parse = lambda t: F.when(is_object, F.from_json(F.concat(F.lit("["), t, F.lit("]")), schema, {"allowSingleQuotes": "false"}))
+    # Spark writes numbers anew (1.50 as 1.5), so they are read as strings. Quotes within a JSON string are
+    # escaped, so a field's name with plain quotes and a colon is never part of one.
+    number = rf'("(?:{"|".join(fields)})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
+    quoted = parse(F.when(text.rlike(number), F.regexp_replace(text, number, '$1"$2"')).otherwise(text))
+    # A field that holds an object or a list is given as JSON, in which numbers must stay numbers.
+    kept = lambda x, f: F.when(x[f].rlike(r"\A[{\[]"), F.get(parse(text), F.lit(0))[f]).otherwise(x[f])
+    return F.transform(quoted, lambda x: F.struct(*(kept(x, f).alias(f) for f in fields)))

@@ -1,12 +1,15 @@
 """Catalog operators: title lookup, audits, previews, samples and the IMDb join.
 
 The catalog is ``movieId, title, genres`` as read from the file, all text.
-Ids are typed only where an operator needs them, with ``functions.ids``.
+Ids are typed only where an operator needs them, with ``functions.ids``. Nothing links
+the catalog's ids to those of the title files, so titles are linked by name and year.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -101,3 +104,32 @@ def titles_with_ratings(basics: DataFrame, ratings: DataFrame) -> DataFrame:
     return (basics.select("tconst", "primaryTitle", "startYear", "genres")
             .join(ratings.select("tconst", "averageRating"), on="tconst", how="left")
             .select("tconst", "primaryTitle", "startYear", "genres", "averageRating"))
+
+
+def title_name(text: Column) -> Column:
+    """A title's name for comparing: single blanks, A to Z made small, a moved article back in front.
+
+    'Harbor,  The' and 'The harbor' are both 'the harbor'.
+    """
+    small = F.translate(F.regexp_replace(F.trim(text), " +", " "), string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_replace(small, r"(?s)\A(.*), (the|an|a)\z", "$2 $1")
+
+
+def link_titles(movies: DataFrame, basics: DataFrame, ratings: DataFrame) -> DataFrame:
+    """movie_id, title, tconst, averageRating, votes: each catalog movie and its entry in the title files.
+
+    A catalog title ends in its year, '(1997)'. Of the title entries with that name and
+    year, the one with most votes wins, then the smallest ``tconst``; entries without a vote
+    count come last. Movies without a year or an entry keep their row. A name that very many
+    entries share is added up before it is shuffled.
+    """
+    lookup = title_lookup(movies)
+    year = F.regexp_extract(F.trim("title"), r"\(([0-9]{4})\)\z", 1)
+    dated = lookup.select("movie_id", F.trim("title").alias("full"), year.alias("year")).where("year != ''")
+    dated = dated.select("movie_id", "year", title_name(F.expr("left(full, char_length(full) - 6)")).alias("name"))
+    votes = F.when(F.col("numVotes").rlike(r"\A[0-9]{1,18}\z"), F.col("numVotes").try_cast("long"))
+    found = (dated.join(basics.select("tconst", title_name(F.col("primaryTitle")).alias("name"), F.col("startYear").alias("year")), ["name", "year"])
+             .join(ratings.select("tconst", "averageRating", votes.alias("votes")), "tconst", "left"))
+    order = F.struct(F.coalesce(-F.col("votes"), F.lit(1).cast("long")), "tconst")
+    best = found.groupBy("movie_id").agg(F.min_by(F.struct("tconst", "averageRating", "votes"), order).alias("best"))
+    return lookup.join(best, "movie_id", "left").select("movie_id", "title", "best.tconst", "best.averageRating", "best.votes")

@@ -5,7 +5,8 @@ ICDM 2008): preference 1 for every observed pair, confidence
 1 + alpha * watch_count, rank 10, 10 iterations, regularisation 0.1,
 alpha 1.0. The seed and block counts are pinned so the same input gives the
 same factors.
-Raise the block counts for a large matrix.
+Raise the block counts for a large matrix. With ``implicit=False`` the same settings fit
+the ratings themselves.
 
 A model folder is MLlib's layout: ``metadata/`` (one JSON line),
 ``userFactors/`` and ``itemFactors/`` (Parquet ``id int, features
@@ -42,10 +43,10 @@ FACTORS_SCHEMA = T.StructType([
 
 
 def als_estimator(*, rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM,
-                  alpha: float = ALPHA, seed: int = SEED, user_blocks: int = BLOCKS,
+                  alpha: float = ALPHA, seed: int = SEED, implicit: bool = True, user_blocks: int = BLOCKS,
                   item_blocks: int = BLOCKS, user_col: str = "user_id", item_col: str = "movie_id",
                   rating_col: str = "watch_count") -> ALS:
-    return ALS(rank=rank, maxIter=max_iter, regParam=reg_param, alpha=alpha, implicitPrefs=True,
+    return ALS(rank=rank, maxIter=max_iter, regParam=reg_param, alpha=alpha, implicitPrefs=implicit,
                userCol=user_col, itemCol=item_col, ratingCol=rating_col, coldStartStrategy="drop",
                seed=seed, numUserBlocks=user_blocks, numItemBlocks=item_blocks, nonnegative=False)
 

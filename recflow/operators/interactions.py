@@ -150,21 +150,23 @@ def trending_items(views: DataFrame, *, period: str = "1 day", n: int = 10,
     return ranked.select("period_start", "rank", "movie_id", "views")
 
 
-def _utc_day(ts) -> Column:
-    return F.to_date(F.to_utc_timestamp(F.lit(ts), F.current_timezone()))
+def _utc_day(instant: Column) -> Column:
+    return F.to_date(F.to_utc_timestamp(instant, F.current_timezone()))
 
 
 def _between(views: DataFrame, since, until) -> DataFrame:
     """Views with since <= event_time < until; on a date-partitioned table, only those days are read."""
     cond = F.lit(True)
     if since is not None:
-        cond = cond & (F.col("event_time") >= F.lit(since))
+        since = F.lit(since).cast("timestamp")
+        cond = cond & (F.col("event_time") >= since)
         if "event_date" in views.columns:
             cond = cond & (F.col("event_date") >= _utc_day(since))
     if until is not None:
-        cond = cond & (F.col("event_time") < F.lit(until))
+        until = F.lit(until).cast("timestamp")
+        cond = cond & (F.col("event_time") < until)
         if "event_date" in views.columns:
-            cond = cond & (F.col("event_date") <= _utc_day(until))
+            cond = cond & (F.col("event_date") <= _utc_day(until - F.expr("interval 1 microsecond")))
     return views.where(cond)
 
 
@@ -191,13 +193,14 @@ def engagement_from_messages(messages: DataFrame) -> DataFrame:
     in one scan of the routed topics with one parse of each value, instead
     of three scans.
     """
+    from recflow.functions.payloads import one_object
     from recflow.operators.routing import LIKES, REVIEWS, WATCHES
     from recflow.sources.messages import value_text
 
     topics = [WATCHES.topic, LIKES.topic, REVIEWS.topic]
     ids = (messages.where(F.col("topic").isin(topics))
-           .select("topic", F.json_tuple(value_text("value"), "movie_id").alias("movie_id")))
-    return (ids.select(clean_id("movie_id").alias("movie_id"), "topic")
+           .select("topic", F.explode(F.array(one_object(value_text("value"), ["movie_id"]))).alias("found")))
+    return (ids.where(F.size("found") == 1).select(clean_id(F.col("found")[0]["movie_id"]).alias("movie_id"), "topic")
             .where(F.col("movie_id").isNotNull())
             .groupBy("movie_id")
             .agg(F.count_if(F.col("topic") == WATCHES.topic).alias("views"),

@@ -17,7 +17,7 @@ from recflow.operators.neighbours import approximate_neighbours
 from recflow.functions.formatting import digest_entry
 from recflow.functions.vectors import norm
 from recflow.operators.interactions import ranked_top
-from recflow.operators.topk import blocked_top_k
+from recflow.operators.topk import blocked_top_k, paired_top_k
 
 
 def _ids(df: DataFrame, col: str, name: str) -> DataFrame:
@@ -108,14 +108,12 @@ def similar_users(users: DataFrame, user_factors: DataFrame, k: int = 5, *,
     """user_id, rank, similar_user_id, similarity: cosine neighbours of requested users.
 
     Users and neighbours with zero vectors are left out and a user is never
-    its own neighbour. The requested users are the broadcast side (in
-    checked chunks); all users stream past them, and each task sends on
-    only its k best per requested user.
+    its own neighbour. Requested users grow with the request log, so they are
+    compared with all users block by block on the executors.
     """
     candidates = nonzero(user_factors)
     wanted = candidates.join(_ids(users, user_col, "id"), "id", "left_semi")
-    res = blocked_top_k(candidates, "id", "features", wanted, "id", "features", k,
-                        by="side", metric="cosine", exclude_same_id=True)
+    res = paired_top_k(wanted, candidates, k)
     return res.select(F.col("key_id").alias("user_id"), "rank",
                       F.col("match_id").alias("similar_user_id"), F.col("score").alias("similarity"))
 

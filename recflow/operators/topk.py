@@ -90,6 +90,11 @@ def _unit_rows(m: np.ndarray) -> np.ndarray:
 
 
 def _score_block(a: np.ndarray, b: np.ndarray, metric: str) -> np.ndarray:
+    if metric == "exact dot":  # added up in one order, so equal vectors score the same wherever they stand
+        s = np.zeros((len(a), len(b)))
+        for x, y in zip(a.T, b.T):
+            s += x[:, None] * y
+        return s
     s = a @ b.T
     return s.astype(np.float32) if metric == "dot" else s
 
@@ -197,8 +202,9 @@ def blocked_top_k(stream: DataFrame, stream_id: str, stream_vec: str,
     """Exact top-k pairs: ``key_id, rank, match_id, score``.
 
     ``by="stream"`` keys results by streamed rows, ``by="side"`` by side
-    rows. ``metric`` is 'dot' (float score) or 'cosine' (double score; zero
-    vectors should be filtered out by the caller). ``exclude_same_id`` skips
+    rows. ``metric`` is 'dot' (float score), 'exact dot' (double score, the same
+    for equal vectors to the last bit) or 'cosine' (double score; zero vectors
+    should be filtered out by the caller). ``exclude_same_id`` skips
     pairs of equal ids (a user is not its own neighbour).
     """
     if by not in ("stream", "side"):
@@ -224,3 +230,43 @@ def blocked_top_k(stream: DataFrame, stream_id: str, stream_vec: str,
         merged = top_per_key(result.drop("rank"), "key_id", [F.desc("score"), F.asc("match_id")], k)
         result = merged.select("key_id", "rank", "match_id", "score")
     return result
+
+
+# Rows of either side that one task of ``paired_top_k`` scores, at most about.
+KEY_BLOCK, MATCH_BLOCK = 4_096, 65_536
+
+
+def _pair_kernel(k: int):
+    def run(keys: pd.DataFrame, matches: pd.DataFrame) -> pd.DataFrame:
+        parts = [pd.DataFrame({"key_id": [], "match_id": [], "score": []})]
+        if len(keys) and len(matches):
+            key_ids, match_ids = (side["id"].to_numpy(dtype=np.int64) for side in (keys, matches))
+            key_rows, match_rows = (_unit_rows(_matrix(side["features"].tolist())) for side in (keys, matches))
+            rows = max(1, BLOCK_CELLS // len(match_ids))
+            for lo in range(0, len(key_ids), rows):
+                scores = key_rows[lo:lo + rows] @ match_rows.T
+                scores[key_ids[lo:lo + rows, None] == match_ids] = -np.inf
+                r, c, _ = _top_k_general(scores, np.broadcast_to(match_ids, scores.shape), k)
+                parts.append(pd.DataFrame({"key_id": key_ids[lo + r], "match_id": match_ids[c], "score": scores[r, c]}))
+        return pd.concat(parts).astype({"key_id": np.int64, "match_id": np.int64, "score": np.float64})
+    return run
+
+
+def paired_top_k(keys: DataFrame, matches: DataFrame, k: int) -> DataFrame:
+    """``key_id, rank, match_id, score``: the k rows of ``matches`` with the highest cosine for each of ``keys``.
+
+    Both have ``id`` and ``features``, and both may grow with the data. So both are dealt
+    into blocks of bounded size, and each task scores one block of each; no vector passes
+    through the driver. Rows of equal ids never match, and ties go to the smaller id.
+    """
+    count = lambda side, size: max(1, math.ceil(side.count() / size))
+    n_keys, n_matches = count(keys, KEY_BLOCK), count(matches, MATCH_BLOCK)
+
+    def dealt(side: DataFrame, own: str, n: int, other: str, others: int):
+        rows = side.select(F.col("id").cast("long").alias("id"), F.col("features").alias("features"), F.pmod(F.xxhash64(F.col("id").cast("long")), F.lit(n)).alias(own))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).groupBy("key_block", "match_block")
+
+    found = (dealt(keys, "key_block", n_keys, "match_block", n_matches)
+             .cogroup(dealt(matches, "match_block", n_matches, "key_block", n_keys))
+             .applyInPandas(_pair_kernel(k), "key_id long, match_id long, score double"))
+    return top_per_key(found, "key_id", [F.desc("score"), F.asc("match_id")], k).select("key_id", "rank", "match_id", "score")

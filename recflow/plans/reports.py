@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from recflow.operators import catalog as cat
 from recflow.operators import interactions as ix
 from recflow.operators.quality import event_quality as _event_quality
+from recflow.operators.review_words import review_words as _review_words
+from recflow.operators.routing import WATCHES
 from recflow.plans import data
+from recflow.sources import tables
 from recflow.sources.messages import decode_envelope as _decode
+from recflow.sources.workspace import fresh_dir
 
 
 def title_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +115,23 @@ def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed explicit ratings: the latest valid rating per clean (user, movie) pair."""
     from recflow.operators.ratings import rating_matrix as _rating_matrix
     return _rating_matrix(data.ratings(spark, data_dir))
+
+
+def link_catalog_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalog movie with its entry in the title files, found by name and year, its rating and votes."""
+    return cat.link_titles(data.movies(spark, data_dir), data.title_basics(spark, data_dir), data.title_ratings(spark, data_dir))
+
+
+def review_words(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The words that set each movie's reviews apart."""
+    return _review_words(data.reviews(spark, data_dir), n)
+
+
+def trending_bounded(spark: SparkSession, data_dir: str, since="2024-01-01T00:00:00Z", until="2024-04-01T00:00:00Z", n: int = 10) -> DataFrame:
+    """The most viewed movies of each day from ``since`` to before ``until``.
+
+    All views are written to a table with a folder for each UTC day of event time, of
+    which only the days asked for are read.
+    """
+    paths = tables.write_event_tables(data.messages(spark, data_dir), fresh_dir(spark, "events"), specs=(WATCHES,), partition_by_date=True)
+    return ix.trending_items(tables.read_table(spark, paths[WATCHES.table]), n=n, since=since, until=until)

@@ -20,9 +20,10 @@ from recflow.operators import catalog as cat
 from recflow.operators import factor_model as fm
 from recflow.operators import interactions as ix
 from recflow.operators import recommend as rec
+from recflow.operators.fold_in import recommend_new_users as _recommend_new_users
 from recflow.operators.routing import WATCHES
 from recflow.plans import data
-from recflow.plans.training import train
+from recflow.plans.training import train, train_model
 from recflow.sources import tables
 from recflow.sources.workspace import fresh_dir
 
@@ -286,3 +287,27 @@ def end_to_end_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("rating").cast("double").alias("predicted_rating"))
 
 
+
+
+def recommend_new_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Titled movies for users who watched something but joined after the model was trained."""
+    recs = _recommend_new_users(data.matrix(spark, data_dir), data.user_factors(spark, data_dir), data.item_factors(spark, data_dir), k)
+    titled = cat.attach_titles(recs, cat.title_lookup(data.movies(spark, data_dir)), fallback="unknown")
+    return titled.select("user_id", "rank", "movie_id", "title", "rating")
+
+
+def retrain_and_serve(spark: SparkSession, data_dir: str, model_path: str | None = None, *, fmt: str = "parquet", **als_params) -> DataFrame:
+    """Train on the message log, save the model, and answer the request log from what was saved.
+
+    The event tables are written in format ``fmt``. The model replaces an earlier one at
+    ``model_path``; without it, it goes to a new work folder. Requests about users or
+    movies that the train pairs lack give no rows.
+    """
+    model_path = model_path or fresh_dir(spark, "model")
+    train_model(spark, data_dir, model_path, fmt=fmt, **als_params)
+    return serve_requests(spark, data_dir, model_path)
+
+
+def similar_users_all_large(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Cosine neighbours of every user of a model with millions of users."""
+    return rec.similar_users_all(data.table(spark, data_dir, "audience_factors"), k)

@@ -13,11 +13,14 @@ from recflow.concurrency import run_concurrently
 from recflow.operators import factor_model as fm
 from recflow.operators import interactions as ix
 from recflow.operators import scoring
+from recflow.operators.ranking import evaluate_ranking as _evaluate_ranking
+from recflow.operators.ratings import rating_matrix
+from recflow.operators.recommend import recommend_all_users
 from recflow.operators.routing import TOPICS, WATCHES
 from recflow.operators.split import split_interactions as _split
 from recflow.plans import data
 from recflow.sources import tables
-from recflow.sources.workspace import fresh_dir
+from recflow.sources.workspace import fresh_dir, stored
 
 log = logging.getLogger(__name__)
 
@@ -75,11 +78,14 @@ def top_predictions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
     return scoring.top_predictions(scored, n)
 
 
-def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User and movie factors of the model fitted on the train pairs."""
+def als_factors(spark: SparkSession, data_dir: str, **als_params) -> DataFrame:
+    """User and movie factors of the model fitted on the train pairs.
+
+    ``als_params`` go to the fit: ``user_blocks`` and ``item_blocks`` should rise with the matrix.
+    """
     train = _split(data.matrix(spark, data_dir)).where(F.col("split") == "train").drop("split").persist()
     try:
-        return fm.factors(fm.fit(train))
+        return fm.factors(fm.fit(train, **als_params))
     finally:
         train.unpersist()
 
@@ -106,20 +112,21 @@ def load_with_fallback(spark: SparkSession, data_dir: str, fallback: bool = Fals
 
 
 def train(spark: SparkSession, views_path: str, model_path: str, *, fallback: bool = False,
-          split_seed: int = 42, test_share: float = 0.2, **als_params):
+          split_seed: int = 42, test_share: float = 0.2, fmt: str = "parquet", **als_params):
     """The training job over an event table: returns (model, one-row report).
 
     Checks the event tables beside the view table, counts raw and clean
     pairs (warning under ten pairs), refuses an empty matrix, splits, fits on
     the train pairs, scores the test pairs (pairs with ids unseen in training
     drop out), and saves the model, replacing an earlier one; a failed save
-    raises. ``als_params`` (rank, seed, block counts, ...) go to the fit.
+    raises. ``fmt`` is the format of the event tables. ``als_params`` (rank, seed,
+    block counts, ...) go to the fit.
     """
     root = views_path.rstrip("/").rsplit("/", 1)[0]
-    status = tables.table_status(spark, root, [s.table for s in TOPICS]).collect()
+    status = tables.table_status(spark, root, [s.table for s in TOPICS], fmt).collect()
     for r in status:
         log.info("event table %s: %s (%s rows)", r["table"], r["status"], r["rows"])
-    views = tables.load_watches(spark, views_path, fallback=fallback)
+    views = tables.load_watches(spark, views_path, fallback=fallback, fmt=fmt)
     split = _split(ix.clean_interactions(views), seed=split_seed, test_share=test_share)
     split = split.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -149,13 +156,52 @@ def train(spark: SparkSession, views_path: str, model_path: str, *, fallback: bo
     return model, report
 
 
-def train_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def train_model(spark: SparkSession, data_dir: str, model_path: str | None = None, *, fmt: str = "parquet",
+                **als_params) -> DataFrame:
     """Route the views, train and evaluate the model, save it; one-row report.
 
     ``model_path`` names the folder that the request jobs can then serve from; an
     earlier model there is replaced. Without it the model goes to a new work folder.
+    ``fmt`` is the format of the event tables written on the way, and ``als_params``,
+    such as ``user_blocks`` and ``item_blocks``, go to the fit.
     """
     root = fresh_dir(spark, "events")
-    paths = tables.write_event_tables(data.messages(spark, data_dir), root)
-    _, report = train(spark, paths[WATCHES.table], model_path or fresh_dir(spark, "model"))
+    paths = tables.write_event_tables(data.messages(spark, data_dir), root, fmt=fmt)
+    _, report = train(spark, paths[WATCHES.table], model_path or fresh_dir(spark, "model"), fmt=fmt, **als_params)
     return report
+
+
+RATING_REPORT_SCHEMA = ("pairs bigint, train_pairs bigint, test_pairs bigint, scored_pairs bigint, "
+                        "baseline_rmse double, rmse double, train_rmse double")
+
+
+def train_rating_model(spark: SparkSession, data_dir: str, model_path: str | None = None, **als_params) -> DataFrame:
+    """Fit the star ratings, save the model, and compare its error with that of always answering the mean.
+
+    One row; errors are in stars. ``scored_pairs`` are the test pairs whose user and movie
+    occur in the train pairs, and both held-out errors are over these. ``model_path`` is
+    where the model goes, replacing an earlier one; without it, to a new work folder.
+    """
+    ratings = rating_matrix(data.ratings(spark, data_dir)).select("user_id", "movie_id", "rating")
+    split = stored(_split(ratings), "split-ratings")
+    train_df = split.where("split = 'train'").drop("split")
+    counts = split.agg(F.count("*").alias("pairs"), F.count_if(F.col("split") == "train").alias("train"),
+                       F.avg(F.when(F.col("split") == "train", F.col("rating"))).alias("mean")).first()
+    model = fm.fit(train_df, pairs=counts["train"], implicit=False, rating_col="rating", **als_params)
+    fm.save(model, model_path or fresh_dir(spark, "rating-model"))
+
+    scored = model.transform(split)  # pairs with a user or movie that is not in the model drop out
+    rmse = lambda answer, side: F.sqrt(F.avg(F.when(F.col("split") == side, F.pow(F.col("rating") - answer, 2))))
+    found = scored.agg(F.count_if(F.col("split") == "test").alias("scored"), rmse(F.lit(counts["mean"]), "test").alias("baseline"),
+                       rmse(F.col("prediction"), "test").alias("test"), rmse(F.col("prediction"), "train").alias("train")).first()
+    row = (counts["pairs"], counts["train"], counts["pairs"] - counts["train"], found["scored"], found["baseline"], found["test"], found["train"])
+    return spark.createDataFrame([row], RATING_REPORT_SCHEMA)
+
+
+def evaluate_ranking(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """How well the saved model's lists find held-out views, beside the list of the most watched movies."""
+    split = stored(_split(data.matrix(spark, data_dir)), "split-views")
+    known = data.user_factors(spark, data_dir).withColumn("user_id", F.col("id").cast("int"))
+    judged = known.join(split.where("split = 'test'").select("user_id"), "user_id", "left_semi")
+    lists = recommend_all_users(judged.select("id", "features"), data.item_factors(spark, data_dir), k)
+    return _evaluate_ranking(split, lists, known, k)
