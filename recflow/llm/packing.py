@@ -28,17 +28,17 @@ PIECE = "doc_id long, piece int, start long, length long, ids binary"
 _PLAN = "array<struct<of_length:long,first:long,last:long,sequence:long,each:long,at:long>>"
 
 
-def tokenised_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2, id_bytes: int = 4) -> DataFrame:
+def tokenised_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2, id_bytes: int = 4, plain_marks: bool = False) -> DataFrame:
     """Rows of ``PIECE``: a document's ids and ``end_id``, cut into pieces if longer than ``capacity``.
 
     All pieces but the first then have full length. A null or empty text is its
     ``end_id`` alone. Ids are little-endian unsigned integers of ``id_bytes``, 2 or 4;
-    a vocabulary that does not fit in them is an error.
+    a vocabulary that does not fit in them is an error. ``plain_marks`` as for ``Encoder``.
     """
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(vocabulary)
+        coder = encoder(vocabulary, plain_marks)
         if coder.size > 1 << 8 * id_bytes:
             raise ValueError(f"{coder.size} ids do not fit in {id_bytes} bytes each")
         for batch in (part for whole in batches for part in slices(whole)):

@@ -1,9 +1,9 @@
 """Token ids of whole texts from a public byte-level BPE vocabulary.
 
 Such a vocabulary joins the blank before a word to the word, and no token spans
-two words. So each distinct word is encoded once in a worker, and a text's ids
-are the joined ids of its words. Texts with runs of white space are encoded
-whole. Ids are little-endian unsigned 32-bit integers.
+two words or a single line end. So each distinct word is encoded once in a worker,
+and a text's ids are the joined ids of its words. Texts with other runs of white space
+are encoded whole. Ids are little-endian unsigned 32-bit integers.
 """
 
 from __future__ import annotations
@@ -27,37 +27,51 @@ def default_vocabulary() -> str:
 
 
 class Encoder:
-    def __init__(self, path: str) -> None:
+    """Encodes texts, and remembers the words that came up lately.
+
+    With ``plain_marks``, a text that spells out a special token, such as an end mark, gets
+    the ids of those characters and not the token's.
+    """
+
+    def __init__(self, path: str, plain_marks: bool = False) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_marks
         vocabulary = self.tokenizer.get_vocab()
         self.size = max(vocabulary.values()) + 1
         self.n_bytes = np.zeros(self.size, np.int64)  # a token is written with one character for each byte
         self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.words: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        groups = [words[i:i + _TOGETHER] for i in range(0, len(words), _TOGETHER)]
-        for group, ids in zip(groups, self._whole([" " + " ".join(g) for g in groups])):
+        for group in (words[i:i + _TOGETHER] for i in range(0, len(words), _TOGETHER)):
+            written = [word if word[0] == "\n" else " " + word for word in group]
+            ids = self._whole(["".join(written)])[0]
             ends = np.cumsum(self.n_bytes[np.frombuffer(ids, "<u4")])
-            cuts = 4 * (np.searchsorted(ends, np.cumsum([len(w.encode()) + 1 for w in group])) + 1)
+            cuts = 4 * (np.searchsorted(ends, np.cumsum([len(w.encode()) for w in written])) + 1)
             first = 0
             for word, last in zip(group, cuts.tolist()):
                 self.words[word] = ids[first:last]
                 first = last
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.words) > WORDS_KEPT:
-            self.words.clear()
-        split = [text.split(" ") for text in texts]
+        if len(self.words) > WORDS_KEPT // 2:  # words that do not come up again until the next time go
+            self.words, self.earlier = {}, self.words
+        split = [text.replace("\n", " \n").replace("\n \n", "\n\n").split(" ") for text in texts]
         seen: set[str] = set()
         for parts in split:
             seen.update(parts[1:])
-        self._learn([w for w in seen if w not in self.words and w and not w[0].isspace() and not w[-1].isspace()])
+        new = []
+        for word in seen.difference(self.words):
+            if word in self.earlier:
+                self.words[word] = self.earlier[word]
+            elif word and not word[-1].isspace() and (word[0] == "\n" or not word[0].isspace()):
+                new.append(word)
+        self._learn(new)
         out = []
         for text, parts, head in zip(texts, split, self._whole([parts[0] for parts in split])):
             try:
@@ -68,8 +82,8 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    return Encoder(path)
+def encoder(path: str, plain_marks: bool = False) -> Encoder:
+    return Encoder(path, plain_marks)
 
 
 def slices(batch: pa.RecordBatch, texts: int = 256, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
