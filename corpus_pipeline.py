@@ -37,7 +37,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sequences of at most 1,024 token ids, of two bytes each, with the documents in each."""
-    return packing.sequences(packing.pack(stored(packing.tokenised_pieces(docs, default_vocabulary(), id_bytes=2), "pieces")))
+    return packing.sequences(packing.pack(stored(packing.tokenised_pieces(docs, default_vocabulary(), id_bytes=2, plain_marks=True), "pieces")))
 
 
 STAGES = [
