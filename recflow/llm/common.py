@@ -56,6 +56,21 @@ class WorkTables:
 ID_BITS = 1 << 25
 
 
+def _bits_of(ids: Column, chosen: DataFrame) -> DataFrame:
+    """The bits that the ids of ``chosen`` set, in rows of a few kilobytes: ``bucket`` and ``bits``."""
+    place = F.pmod(F.xxhash64(ids), F.lit(ID_BITS)) + 1
+    bits = chosen.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("at"))
+    return bits.groupBy("bucket").agg(F.bitmap_construct_agg("at").alias("bits"))
+
+
+def _where_held(rows: DataFrame, ids: Column, bits: DataFrame, how: str) -> tuple[DataFrame, Column]:
+    """``rows`` joined with the bitmap, and whether the bit of a row's id is set."""
+    place = F.pmod(F.xxhash64(ids), F.lit(ID_BITS)) + 1
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("bucket"), how), F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+
+
 def with_ids_of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     """``rows`` without most of those whose ``doc_id`` is not in ``chosen``, before a join with it.
 
@@ -63,13 +78,17 @@ def with_ids_of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     bitmap of fixed size, which is broadcast; a row stays if its bit is set. So no
     chosen row is lost, and the more ids are chosen, the more others stay too.
     """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)) + 1
-    bits = chosen.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("at"))
-    bits = bits.groupBy("bucket").agg(F.bitmap_construct_agg("at").alias("bits"))
-    at = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    held = F.getbit(byte, (at % 8).cast("int")) == 1
-    return rows.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("bucket")).where(held).select(*(rows[c] for c in rows.columns))
+    joined, held = _where_held(rows, F.col("doc_id"), _bits_of(F.col("doc_id"), chosen), "inner")
+    return joined.where(held).select(*(rows[c] for c in rows.columns))
+
+
+def parted_by_ids(rows: DataFrame, ids: str, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose ``ids`` are in ``chosen``, with a few more, and the others.
+
+    For a left join with ``chosen`` that only the first part needs to be shuffled for.
+    """
+    joined, held = _where_held(rows, F.col(ids), _bits_of(F.col(ids), chosen), "left")
+    return tuple(joined.where(side).drop("bucket", "bits") for side in (held, ~held))
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recflow.llm.common import WHITE_SPACE, let, stored
+from recflow.llm.common import WHITE_SPACE, let, parted_by_ids, stored
 
 #: A line of more characters is a passage. Lines of over 50 words nearly always are.
 PASSAGE_LENGTH = 200
@@ -64,9 +64,11 @@ def drop_template_lines(pages: DataFrame, host: str = "source", max_ratio: float
     An empty table gives no rows. Other columns may have any name.
     """
     templates, passages = (stored(found, "template-lines") for found in repeated_lines(pages, host, max_ratio, least_pages))
-    rows = pages.select(F.struct("*").alias("doc"), F.split("text", "\n").alias("lines"), _page().alias("page"))
-    rows = rows.join(templates, F.col(f"doc.{host}") == F.col("host"), "left")
-    rows = rows.join(passages, (F.col(f"doc.{host}") == F.col("on_host")) & (F.col("page") == F.col("on_page")), "left")
+    rows = pages.select(F.struct("*").alias("doc"), _page().alias("page"))
+    some, others = parted_by_ids(rows, "page", passages.select(F.col("on_page").alias("page")))  # most texts have no such passage and stay where they are
+    some = some.join(passages, (F.col(f"doc.{host}") == F.col("on_host")) & (F.col("page") == F.col("on_page")), "left")
+    rows = some.select("doc", "page", "passages").unionByName(others.withColumn("passages", F.lit(None).cast("array<long>")))
+    rows = rows.withColumn("lines", F.split("doc.text", "\n")).join(templates, F.col(f"doc.{host}") == F.col("host"), "left")
     others = F.transform(F.filter("templates", lambda t: t["keeper"] != F.col("page")), lambda t: t["key"])
     none = F.array().cast("array<long>")
     gone = F.concat(F.coalesce(others, none), F.coalesce("passages", none))
