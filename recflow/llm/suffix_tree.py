@@ -32,7 +32,8 @@ from recflow.llm.tokens import slices
 END, _END_BYTE = np.uint64(3), 10
 #: What stands in place of the second last word in shorter sequences.
 _ALONE, _CHARACTER, _WORD = (np.uint64(i) for i in range(3))
-_ROWS_HELD = 2_000_000
+#: Rows that a worker adds up before it hands them on; Spark goes on adding them in the same task.
+_ROWS_HELD, _ROWS_SENT = 400_000, 50_000
 #: Keys fall on so many bits of a bitmap: 16 MB, whatever the data.
 _BITS = 1 << 27
 #: How much the shorter state counts in a kept word's probability, in occurrences.
@@ -71,15 +72,18 @@ def _merged(parts: Iterable[list[np.ndarray]], names: list[str]) -> Iterator[pa.
         _, at, which = np.unique(_key(*([np.zeros_like(columns[0])] * (3 - len(columns)) + columns)), return_index=True, return_inverse=True)
         return [*(c[at] for c in columns), np.bincount(which, n, len(at)).astype(np.int64)]
 
-    batch = lambda rows: pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in rows], names)
+    def batches(rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        whole = pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in rows], names)
+        yield from (whole.slice(i, _ROWS_SENT) for i in range(0, whole.num_rows, _ROWS_SENT))
+
     for part in parts:
         held.append(part)
         if sum(len(p[0]) for p in held) > _ROWS_HELD:
             held[:] = [merge()]
             if len(held[0][0]) > _ROWS_HELD // 2:
-                yield batch(held.pop())
+                yield from batches(held.pop())
     if held:
-        yield batch(merge())
+        yield from batches(merge())
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -209,6 +213,8 @@ def score_texts(texts: DataFrame, least: int = 5, held_part: float = 1e-6) -> Da
     order = np.argsort(keys)
     keys, terms, others = np.append(keys[order], ~np.uint64(0)), np.append(terms[order], 0.0), _bitmap(tree.where(~often))
 
+    names = ["doc_id", "text_key", "n_tokens", "n_known", "base_score", "score", "rare"]
+
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             t = Tokens(raw(batch.column(2)))
@@ -227,19 +233,18 @@ def score_texts(texts: DataFrame, least: int = 5, held_part: float = 1e-6) -> Da
                     left = left[_in(others, key[left])]
                     rare.append(key[left].view(np.int64))
                     of.append(t.owner[wanted[left]])
-            own = pa.StructArray.from_arrays([pa.array(c) for c in (t.sizes.astype(np.int64), n_known, sums[0], sum(sums))], ["n_tokens", "n_known", "base_score", "score"])
-            fill = pa.nulls(sum(map(len, rare)), own.type)
-            of, ids = pa.array(np.concatenate([np.arange(rows), *of])), batch.column(1).to_numpy() | 1  # odd: no key
-            single = np.concatenate([np.zeros(rows, bool), np.ones(len(rare[0]), bool), np.zeros(len(fill) - len(rare[0]), bool)])
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(of), batch.column(1).take(of), pa.array(np.concatenate([ids, *rare])), pa.array(single), pa.concat_arrays([own, fill])], ["doc_id", "text_key", "rare", "single", "own"])
-
-    schema = "doc_id long, text_key long, rare long, single boolean, own struct<n_tokens long, n_known long, base_score double, score double>"
-    looked = texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(look_up, schema)
-    looked = looked.join(tree.where(~often).select("key", "term"), F.col("rare") == F.col("key"), "left")
-    total = lambda own, more: F.sum(F.coalesce(f"own.{own}", more, F.lit(0)))
-    copies = F.count("own")
-    n_tokens, single = F.sum("own.n_tokens") / copies, F.when(F.col("single"), F.col("term"))
-    known = F.when(F.col("single") & F.col("term").isNotNull(), 1)
-    return looked.groupBy("doc_id", "text_key").agg(
-        n_tokens.cast("long").alias("n_tokens"), (total("n_known", known) / copies).cast("long").alias("n_known"), F.lit(size["n"]).cast("long").alias("train_tokens"),
-        (total("base_score", single) / copies - base * n_tokens).alias("base_score"), (total("score", F.col("term")) / copies - base * n_tokens).alias("score")).drop("text_key")
+            of, rare[0] = np.concatenate(of), rare[0] | 1  # keys are even; odd stands for a word alone
+            ends = np.cumsum(np.bincount(of, minlength=rows), dtype=np.int32)
+            lists = pa.ListArray.from_arrays(np.append(np.int32(0), ends), np.concatenate(rare)[np.argsort(of, kind="stable")])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *map(pa.array, (t.sizes.astype(np.int64), n_known, sums[0], sum(sums))), lists], names)
+
+    looked = texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        look_up, "doc_id long, text_key long, n_tokens long, n_known long, base_score double, score double, rare array<long>")
+    looked = stored(looked.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    single = F.col("rare").bitwiseAND(F.lit(1)) == 1
+    terms = looked.select("row", F.explode("rare").alias("rare")).join(tree.where(~often).select("key", "term"), F.col("rare").bitwiseAND(F.lit(-2)) == F.col("key"))
+    terms = terms.groupBy("row").agg(F.count_if(single).alias("more_known"), F.sum(F.when(single, F.col("term"))).alias("more_base"), F.sum("term").alias("more"))
+    total = lambda own, more: (F.col(own) + F.coalesce(more, F.lit(0))).alias(own)
+    return looked.join(terms, "row", "left").dropDuplicates(["doc_id", "text_key"]).select(
+        "doc_id", "n_tokens", total("n_known", "more_known"), F.lit(size["n"]).cast("long").alias("train_tokens"),
+        (total("base_score", "more_base") - base * F.col("n_tokens")).alias("base_score"), (total("score", "more") - base * F.col("n_tokens")).alias("score"))
