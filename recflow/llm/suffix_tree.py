@@ -34,8 +34,8 @@ END, _END_BYTE = np.uint64(3), 10
 _ALONE, _CHARACTER, _WORD = (np.uint64(i) for i in range(3))
 #: Rows that a worker adds up before it hands them on; Spark goes on adding them in the same task.
 _ROWS_HELD, _ROWS_SENT = 400_000, 50_000
-#: Keys fall on so many bits of a bitmap: 16 MB, whatever the data.
-_BITS = 1 << 27
+#: Keys set three of so many bits each, a Bloom filter of 16 MB whatever the data. A bit's place is a part of the key.
+_BITS, _PARTS = 1 << 27, (1, 19, 37)
 #: How much the shorter state counts in a kept word's probability, in occurrences.
 _WEIGHT = 2.0
 _SEQUENCE = ["second", "last", "word"]
@@ -110,7 +110,8 @@ def _keyed(sequences: DataFrame) -> DataFrame:
 
 
 def _bitmap(keyed: DataFrame) -> np.ndarray:
-    place = F.pmod("key", F.lit(_BITS)) + 1
+    place = F.col("place") + 1
+    keyed = keyed.select(F.explode(F.array(*(F.shiftright("key", part).bitwiseAND(F.lit(_BITS - 1)) for part in _PARTS))).alias("place"))
     bits = keyed.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("at")).groupBy("bucket").agg(F.bitmap_construct_agg("at").alias("bits")).toArrow()
     out = np.zeros((_BITS >> 15, 4096), np.uint8)
     for bucket, part in zip(bits.column("bucket").to_pylist(), bits.column("bits").to_pylist()):
@@ -120,8 +121,12 @@ def _bitmap(keyed: DataFrame) -> np.ndarray:
 
 def _in(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """True for all keys of the bitmap, and for a few others."""
-    place = keys & np.uint64(_BITS - 1)
-    return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    found = np.ones(len(keys), bool)
+    for part in _PARTS:
+        left = np.flatnonzero(found)
+        place = keys[left] >> np.uint64(part) & np.uint64(_BITS - 1)
+        found[left] = bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
+    return found
 
 
 def _count_sequences(texts: DataFrame, least: int, parts: np.ndarray, longest: bool) -> DataFrame:
