@@ -58,3 +58,16 @@ def evaluate_ranking(split: DataFrame, lists: DataFrame, known: DataFrame, k: in
     of_all = test.join(F.broadcast(most_watched(split.where("split = 'train'"), k)), "movie_id")  # k rows
     hits = of_model.select(F.lit("model").alias("list"), "user_id", "rank").unionByName(of_all.select(F.lit("most_watched").alias("list"), "user_id", "rank"))
     return judge_lists(hits, relevant, ["model", "most_watched"], k)
+
+
+def uptake(entries: DataFrame, views: DataFrame, within: str = "7 days") -> DataFrame:
+    """rank, shown, watched, share: how often users watched what they were shown, by its place in the list.
+
+    ``entries`` has ``user_id``, ``movie_id``, ``rank`` and ``asked_at``; ``views`` clean ids and
+    ``event_time``. An entry was watched if its user has a view of its movie from then on and less than
+    ``within`` later. Repeated views count once, and one view counts for each entry that it fits.
+    """
+    times = views.groupBy("user_id", "movie_id").agg(F.collect_set("event_time").alias("times"))
+    fits = F.exists("times", lambda t: (t >= F.col("asked_at")) & (t < F.col("asked_at") + F.expr(f"interval {within}")))
+    judged = entries.join(times, ["user_id", "movie_id"], "left").groupBy("rank").agg(F.count("*").alias("shown"), F.count_if(fits).alias("watched"))
+    return judged.select("rank", "shown", "watched", (F.col("watched") / F.col("shown")).alias("share"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recflow.functions.ids import clean_id
+from recflow.operators.interactions import top_per_key
 
 _STARS = r"\A[0-5](\.[05])?\z"
 _EPOCH = r"\A[0-9]{1,10}\z"
@@ -53,3 +54,24 @@ def rating_matrix(ratings: DataFrame) -> DataFrame:
             .agg(packed.alias("best"), F.count(F.lit(1)).alias("ratings"))
             .select("user_id", "movie_id", (best.bitwiseAND(F.lit(15)) / 2).alias("rating"),
                     F.when(since > 0, F.timestamp_seconds(since - 1)).alias("rated_at"), "ratings"))
+
+
+def movie_genres(movies: DataFrame) -> DataFrame:
+    """movie_id, genre: each genre of each clean catalog id once, over all its lines."""
+    genre = F.explode(F.transform(F.split("genres", r"\|"), F.trim)).alias("genre")
+    found = movies.select(clean_id("movieId").alias("movie_id"), genre)
+    return found.where(F.col("movie_id").isNotNull() & ~F.col("genre").isin("", "(no genres listed)")).distinct()
+
+
+def top_rated(matrix: DataFrame, genres: DataFrame, n: int = 10, weight: float = 25.0) -> DataFrame:
+    """genre, rank, movie_id, ratings, mean_rating, score: the best-rated movies of each genre.
+
+    A movie's score is its mean rating after ``weight`` more ratings of the overall mean, so
+    a handful of high ratings does not win. Ties go to more ratings, then to the smaller id.
+    """
+    rated = matrix.groupBy("movie_id").agg(F.count("*").alias("ratings"), F.sum("rating").alias("total"))
+    overall = matrix.agg(F.avg("rating").alias("overall"))
+    score = F.round((F.col("total") + weight * F.col("overall")) / (F.col("ratings") + weight), 6)
+    scored = rated.crossJoin(F.broadcast(overall)).select("movie_id", "ratings", (F.col("total") / F.col("ratings")).alias("mean_rating"), score.alias("score"))  # overall is one row
+    ranked = top_per_key(scored.join(genres, "movie_id"), "genre", [F.desc("score"), F.desc("ratings"), F.asc("movie_id")], n)
+    return ranked.select("genre", "rank", "movie_id", "ratings", "mean_rating", "score")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recflow.operators import catalog as cat
 from recflow.operators import interactions as ix
 from recflow.operators.quality import event_quality as _event_quality
+from recflow.operators.ratings import movie_genres, top_rated
 from recflow.operators.review_words import review_words as _review_words
 from recflow.operators.routing import WATCHES
 from recflow.plans import data
@@ -135,3 +136,10 @@ def trending_bounded(spark: SparkSession, data_dir: str, since="2024-01-01T00:00
     """
     paths = tables.write_event_tables(data.messages(spark, data_dir), fresh_dir(spark, "events"), specs=(WATCHES,), partition_by_date=True)
     return ix.trending_items(tables.read_table(spark, paths[WATCHES.table]), n=n, since=since, until=until)
+
+
+def top_rated_by_genre(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The best-rated movies of each genre, with titles."""
+    movies = data.movies(spark, data_dir)
+    top = top_rated(rating_matrix(spark, data_dir), movie_genres(movies), n)
+    return cat.attach_titles(top, cat.title_lookup(movies)).select("genre", "rank", "movie_id", "title", "ratings", "mean_rating", "score")

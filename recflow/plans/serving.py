@@ -16,11 +16,13 @@ from pyspark.sql import types as T
 
 from recflow.concurrency import run_concurrently
 from recflow.functions.formatting import round2
+from recflow.functions.ids import clean_id
 from recflow.operators import catalog as cat
 from recflow.operators import factor_model as fm
 from recflow.operators import interactions as ix
 from recflow.operators import recommend as rec
 from recflow.operators.fold_in import recommend_new_users as _recommend_new_users
+from recflow.operators.ranking import uptake
 from recflow.operators.routing import WATCHES
 from recflow.plans import data
 from recflow.plans.training import train, train_model
@@ -311,3 +313,11 @@ def retrain_and_serve(spark: SparkSession, data_dir: str, model_path: str | None
 def similar_users_all_large(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Cosine neighbours of every user of a model with millions of users."""
     return rec.similar_users_all(data.table(spark, data_dir, "audience_factors"), k)
+
+
+def recommendation_uptake(spark: SparkSession, data_dir: str, within: str = "7 days") -> DataFrame:
+    """How often users went on to watch what recommend-movies requests showed them, by rank."""
+    asked = data.requests(spark, data_dir).select("request_id", "asked_at")
+    entries = recommend_titles(spark, data_dir).select("request_id", F.col("user_id").cast("int"), "movie_id", "rank").join(asked, "request_id")
+    views = data.views(spark, data_dir).select(clean_id("user_id").alias("user_id"), clean_id("movie_id").alias("movie_id"), "event_time")
+    return uptake(entries, views.where("user_id is not null and movie_id is not null and event_time is not null"), within)
