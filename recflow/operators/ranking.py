@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recflow.operators.interactions import movie_views, ranked_top
+from recflow.operators.topk import blocked_top_k
 
 MEASURES = ("precision", "recall", "ndcg")
 
@@ -60,6 +61,17 @@ def evaluate_ranking(split: DataFrame, lists: DataFrame, known: DataFrame, k: in
     return judge_lists(hits, relevant, ["model", "most_watched"], k)
 
 
+def unseen_lists(seen: DataFrame, user_factors: DataFrame, item_factors: DataFrame, k: int = 10) -> DataFrame:
+    """``user_id``, ``rank``, ``movie_id``: each user's k best movies without those that it has seen.
+
+    ``seen`` has a ``user_id`` and its ``movie_ids`` in each row, and only these users get lists.
+    Equal scores go by the smaller movie id.
+    """
+    users = user_factors.select(F.col("id").cast("int").alias("user_id"), "features").join(seen, "user_id")
+    best = blocked_top_k(users, "user_id", "features", item_factors, "id", "features", k, metric="exact dot", skip="movie_ids")
+    return best.select(F.col("key_id").cast("int").alias("user_id"), "rank", F.col("match_id").cast("int").alias("movie_id"))
+
+
 def uptake(entries: DataFrame, views: DataFrame, within: str = "7 days") -> DataFrame:
     """rank, shown, watched, share: how often users watched what they were shown, by its place in the list.
 

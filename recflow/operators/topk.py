@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import math
 import sys
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -99,7 +100,17 @@ def _score_block(a: np.ndarray, b: np.ndarray, metric: str) -> np.ndarray:
     return s.astype(np.float32) if metric == "dot" else s
 
 
-def _by_stream_kernel(side_b, k: int, metric: str, exclude_same_id: bool, sid: str, svec: str):
+def _skip_listed(scores: np.ndarray, side_ids: np.ndarray, lists) -> None:
+    """Take the side rows that each streamed row lists out of its scores."""
+    order = np.argsort(side_ids)
+    listed = [np.asarray(ids, dtype=np.int64) for ids in lists]
+    row, ids = np.repeat(np.arange(len(listed)), [len(ids) for ids in listed]), np.concatenate(listed)
+    at = order[np.minimum(np.searchsorted(side_ids, ids, sorter=order), len(order) - 1)]
+    held = side_ids[at] == ids
+    scores[row[held], at[held]] = -np.inf
+
+
+def _by_stream_kernel(side_b, k: int, metric: str, exclude_same_id: bool, sid: str, svec: str, skip: str | None = None):
     def run(batches):
         side_ids, side_mat = side_b.value
         if metric == "cosine":
@@ -118,6 +129,8 @@ def _by_stream_kernel(side_b, k: int, metric: str, exclude_same_id: bool, sid: s
                 scores = _score_block(q_mat[lo:hi], side_mat, metric)
                 if exclude_same_id:
                     scores[q_ids[lo:hi, None] == side_ids[None, :]] = -np.inf
+                if skip:
+                    _skip_listed(scores, side_ids, pdf[skip].iloc[lo:hi])
                 ids = np.broadcast_to(side_ids[None, :], scores.shape)
                 r, c, rank = _top_k_general(scores, ids, k)
                 yield pd.DataFrame({
@@ -198,17 +211,20 @@ def _chunks(side: DataFrame, id_col: str, max_rows: int):
 def blocked_top_k(stream: DataFrame, stream_id: str, stream_vec: str,
                   side: DataFrame, side_id: str, side_vec: str, k: int, *,
                   by: str = "stream", metric: str = "dot", exclude_same_id: bool = False,
-                  max_side_rows: int = MAX_SIDE_ROWS) -> DataFrame:
+                  skip: str | None = None, max_side_rows: int = MAX_SIDE_ROWS) -> DataFrame:
     """Exact top-k pairs: ``key_id, rank, match_id, score``.
 
     ``by="stream"`` keys results by streamed rows, ``by="side"`` by side
     rows. ``metric`` is 'dot' (float score), 'exact dot' (double score, the same
     for equal vectors to the last bit) or 'cosine' (double score; zero vectors
     should be filtered out by the caller). ``exclude_same_id`` skips
-    pairs of equal ids (a user is not its own neighbour).
+    pairs of equal ids (a user is not its own neighbour). With ``by="stream"``, ``skip``
+    names an array column of side ids that a streamed row must not get.
     """
     if by not in ("stream", "side"):
         raise ValueError("by must be 'stream' or 'side'")
+    if skip and by == "side":
+        raise ValueError("skip needs by='stream'")
     spark = stream.sparkSession
     score_type = T.FloatType() if metric == "dot" else T.DoubleType()
     schema = T.StructType([
@@ -217,8 +233,8 @@ def blocked_top_k(stream: DataFrame, stream_id: str, stream_vec: str,
         T.StructField("match_id", T.LongType(), False),
         T.StructField("score", score_type, False),
     ])
-    stream_in = stream.select(F.col(stream_id).cast("long").alias(stream_id), F.col(stream_vec))
-    kernel = _by_stream_kernel if by == "stream" else _by_side_kernel
+    stream_in = stream.select(F.col(stream_id).cast("long").alias(stream_id), F.col(stream_vec), *([skip] if skip else []))
+    kernel = partial(_by_stream_kernel, skip=skip) if by == "stream" else _by_side_kernel
     parts = []
     for chunk in _chunks(side, side_id, max_side_rows):
         b = spark.sparkContext.broadcast(_collect_side(chunk, side_id, side_vec))

@@ -21,13 +21,14 @@ from recflow.operators import catalog as cat
 from recflow.operators import factor_model as fm
 from recflow.operators import interactions as ix
 from recflow.operators import recommend as rec
+from recflow.operators.co_watching import watched_together as _watched_together
 from recflow.operators.fold_in import recommend_new_users as _recommend_new_users
 from recflow.operators.ranking import uptake
 from recflow.operators.routing import WATCHES
 from recflow.plans import data
 from recflow.plans.training import train, train_model
 from recflow.sources import tables
-from recflow.sources.workspace import fresh_dir
+from recflow.sources.workspace import fresh_dir, stored
 
 RECOMMEND_MOVIES = "recommend_movies"
 RECOMMEND_USERS = "recommend_users"
@@ -321,3 +322,10 @@ def recommendation_uptake(spark: SparkSession, data_dir: str, within: str = "7 d
     entries = recommend_titles(spark, data_dir).select("request_id", F.col("user_id").cast("int"), "movie_id", "rank").join(asked, "request_id")
     views = data.views(spark, data_dir).select(clean_id("user_id").alias("user_id"), clean_id("movie_id").alias("movie_id"), "event_time")
     return uptake(entries, views.where("user_id is not null and movie_id is not null and event_time is not null"), within)
+
+
+def watched_together(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every movie, the titled movies that its viewers also watched."""
+    pairs = stored(data.matrix(spark, data_dir).select("user_id", "movie_id"), "viewers")
+    titled = cat.attach_titles(_watched_together(pairs, n), cat.title_lookup(data.movies(spark, data_dir)), id_col="other_movie_id")
+    return titled.select("movie_id", "rank", "other_movie_id", "title", "users", "similarity")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from itertools import product
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from recflow.operators import factor_model as fm
 from recflow.operators import interactions as ix
 from recflow.operators import scoring
 from recflow.operators.ranking import evaluate_ranking as _evaluate_ranking
+from recflow.operators.ranking import judge_lists, unseen_lists
 from recflow.operators.ratings import rating_matrix
 from recflow.operators.recommend import recommend_all_users
 from recflow.operators.routing import TOPICS, WATCHES
@@ -205,3 +208,42 @@ def evaluate_ranking(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     judged = known.join(split.where("split = 'test'").select("user_id"), "user_id", "left_semi")
     lists = recommend_all_users(judged.select("id", "features"), data.item_factors(spark, data_dir), k)
     return _evaluate_ranking(split, lists, known, k)
+
+
+TUNING_SCHEMA = "rank int, alpha double, users bigint, ndcg double, baseline_ndcg double, chosen boolean"
+
+
+def tune_model(spark: SparkSession, data_dir: str, model_path: str | None = None, *, ranks: Sequence[int] = (10, 20),
+               alphas: Sequence[float] = (1.0, 10.0), k: int = 10, **als_params) -> DataFrame:
+    """Judge each setting by held-out views, then train on all views with the best one and save that model.
+
+    One row per setting. Each is fitted on the train pairs and gives every user who has both
+    train and test pairs a list of ``k`` movies new to it; ``ndcg`` tells how well these find the
+    test pairs, ``baseline_ndcg`` how well the most watched movies do that are new to the user.
+    Equal settings, or no users to judge by, leave the choice to the smaller rank, then alpha.
+    The saved model replaces an earlier one at ``model_path``; without it, it goes to a new work folder.
+    """
+    split = stored(_split(data.matrix(spark, data_dir)).sortWithinPartitions("user_id", "movie_id"), "split-views")
+    train_df, test = split.where("split = 'train'").drop("split"), split.where("split = 'test'").select("user_id", "movie_id")
+    pairs = train_df.count()
+    seen = stored(train_df.join(test.select("user_id"), "user_id", "left_semi").groupBy("user_id").agg(F.collect_list("movie_id").alias("movie_ids")), "seen")
+    judged = test.join(seen.select("user_id"), "user_id", "left_semi")
+    relevant = judged.groupBy("user_id").agg(F.count("*").alias("relevant"))
+
+    def judge(user_factors: DataFrame, item_factors: DataFrame):
+        hits = judged.join(unseen_lists(seen, user_factors, item_factors, k), ["user_id", "movie_id"])
+        return judge_lists(hits.select(F.lit("new").alias("list"), "user_id", "rank"), relevant, ["new"], k).first()
+
+    def judge_setting(rank: int, alpha: float):
+        model = fm.fit(train_df, pairs=pairs, rank=rank, alpha=alpha, **als_params)
+        return judge(model.userFactors, model.itemFactors)["ndcg"]
+
+    settings = sorted(product(ranks, alphas))
+    by_views = ix.movie_views(train_df).select(F.col("movie_id").alias("id"), F.array(F.col("views").cast("double")).alias("features"))
+    everybody = seen.select(F.col("user_id").alias("id"), F.array(F.lit(1.0)).alias("features"))
+    base, *found = run_concurrently([lambda: judge(everybody, by_views), *(lambda s=s: judge_setting(*s) for s in settings)])
+    best = max(range(len(settings)), key=lambda i: (found[i] or 0.0, -i))
+    rank, alpha = settings[best]
+    fm.save(fm.fit(split.drop("split"), rank=rank, alpha=alpha, **als_params), model_path or fresh_dir(spark, "model"))
+    rows = [(r, float(a), base["users"], ndcg, base["ndcg"], i == best) for i, ((r, a), ndcg) in enumerate(zip(settings, found))]
+    return spark.createDataFrame(rows, TUNING_SCHEMA)
