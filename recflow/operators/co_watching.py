@@ -27,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Movies in a block, views that a task gets, and pairs that it lists at once; each at most about.
 BLOCK_MOVIES, TASK_VIEWS, PAIRS_LISTED = 2_048, 2_000_000, 4_000_000
+MOST_TASKS = 10_000
 
 
 def _count_pairs(views: pa.Table) -> pa.Table:
@@ -66,7 +67,8 @@ def common_viewers(pairs: DataFrame, viewers: DataFrame, *, block_movies: int =
     dealt = pairs.select("user_id", "movie_id", block_of.alias("block"), F.pmod(F.xxhash64("user_id"), F.lit(shares)).cast("int").alias("share"),
                          F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("with"))
     dealt = dealt.select("user_id", "movie_id", "block", "share", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
-    counted = dealt.groupBy("low", "high", "share").applyInArrow(_count_pairs, "movie_id int, other_movie_id int, users long")
+    tasks = min(blocks * (blocks + 1) * shares, MOST_TASKS)  # small in bytes, not in work: keep Spark from joining them
+    counted = dealt.repartition(tasks, "low", "high", "share").groupBy("low", "high", "share").applyInArrow(_count_pairs, "movie_id int, other_movie_id int, users long")
     return counted.groupBy("movie_id", "other_movie_id").agg(F.sum("users").alias("users")) if shares > 1 else counted
 
 
