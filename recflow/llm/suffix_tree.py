@@ -17,7 +17,7 @@ bounded number; texts meet all others in a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,8 @@ END, _END_BYTE = np.uint64(3), 10
 _ALONE, _CHARACTER, _WORD = (np.uint64(i) for i in range(3))
 #: Rows that a worker adds up before it hands them on; Spark goes on adding them in the same task.
 _ROWS_HELD, _ROWS_SENT = 400_000, 50_000
+#: Codes of sequences that a worker holds, and about as many that a bucket of them has.
+_CODES_HELD = 4_000_000
 #: Keys set three of so many bits each, a Bloom filter of 16 MB whatever the data. A bit's place is a part of the key.
 _BITS, _PARTS = 1 << 27, (1, 19, 37)
 #: How much the shorter state counts in a kept word's probability, in occurrences.
@@ -129,25 +131,72 @@ def _in(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return found
 
 
-def _count_sequences(texts: DataFrame, least: int, parts: np.ndarray, longest: bool) -> DataFrame:
+def _codes(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket and 32 more bits of each key, in one number."""
+    return (keys >> np.uint64(33)) % np.uint64(buckets) << np.uint64(32) | keys >> np.uint64(1) & np.uint64(0xFFFFFFFF)
+
+
+def _often(texts: DataFrame, found: Callable[[Tokens], list[np.ndarray]], least: int, buckets: int) -> np.ndarray:
+    """A bitmap of the codes of all sequences that occur ``least`` times, and of a few others.
+
+    Most sequences are rare. So before any is counted by name, all are counted by code: a
+    task sends four bytes for each, packed by bucket, and a bucket fits in a task.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def packed() -> pa.RecordBatch:
+            codes = np.sort(np.concatenate(held))
+            held.clear()
+            codes = codes[np.append(np.ones(min(least, len(codes)), bool), codes[least:] != codes[:-least])]  # no more than ``least`` of each
+            bucket, low = (codes >> np.uint64(32)).astype(np.int64), codes.astype(np.uint32)
+            ends = np.searchsorted(bucket, np.arange(buckets), "right")
+            lists = [low[i:j].tobytes() for i, j in zip(np.append(0, ends[:-1]), ends)]
+            used = [i for i, part in enumerate(lists) if part]
+            return pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array([lists[i] for i in used], pa.binary())], ["bucket", "codes"])
+
+        for part in (part for whole in batches for part in slices(whole)):
+            held.append(_codes(_key(*found(Tokens(raw(part.column(0))))), buckets))
+            if sum(map(len, held)) > _CODES_HELD:
+                yield packed()
+        if held:
+            yield packed()
+
+    def count(table: pa.Table) -> pa.Table:
+        codes, n = np.unique(np.frombuffer(b"".join(table.column("codes").to_pylist()), np.uint32), return_counts=True)
+        codes = np.uint64(table.column("bucket")[0].as_py()) << np.uint64(32) | codes[n >= least].astype(np.uint64)
+        return pa.table({"key": mixed(codes, 4).view(np.int64)})
+
+    return _bitmap(texts.select("text").mapInArrow(pack, "bucket long, codes binary").groupBy("bucket").applyInArrow(count, "key long"))
+
+
+def _count_sequences(texts: DataFrame, least: int, parts: np.ndarray, longest: bool, tokens: int) -> DataFrame:
     """Sequences that occur ``least`` times: a character or word and the next word, or three words.
 
     ``parts`` is a bitmap of the shorter sequences that do; no other can be part of one.
+    ``tokens`` is the number of tokens in ``texts``.
     """
 
     def found(t: Tokens) -> list[np.ndarray]:
         if longest:
             often = _in(parts, _key(np.full_like(t.word, _WORD), t.last, t.word))
             at = np.flatnonzero(often & np.roll(often, 1) & (t.place > 1))
-            rows = [t.second[at], t.last[at], t.word[at]]
-        else:
-            often = _in(parts, _key(np.full_like(t.word, _ALONE), np.zeros_like(t.word), t.word))
-            at, pairs = np.flatnonzero(often), np.flatnonzero(often & np.roll(often, 1) & (t.place > 0))
-            rows = [np.repeat([_CHARACTER, _WORD], [len(at), len(pairs)]), np.concatenate([t.before[at], t.last[pairs]]), np.concatenate([t.word[at], t.word[pairs]])]
-        return [*rows, np.ones(len(rows[0]), np.int64)]
+            return [t.second[at], t.last[at], t.word[at]]
+        often = _in(parts, _key(np.full_like(t.word, _ALONE), np.zeros_like(t.word), t.word))
+        at, pairs = np.flatnonzero(often), np.flatnonzero(often & np.roll(often, 1) & (t.place > 0))
+        return [np.repeat([_CHARACTER, _WORD], [len(at), len(pairs)]), np.concatenate([t.before[at], t.last[pairs]]), np.concatenate([t.word[at], t.word[pairs]])]
+
+    buckets = 1 + 2 * tokens // _CODES_HELD
+    frequent = _often(texts, found, least, buckets)
+
+    def named(t: Tokens) -> list[np.ndarray]:
+        rows = found(t)
+        left = _in(frequent, mixed(_codes(_key(*rows), buckets), 4))
+        return [*(c[left] for c in rows), np.ones(np.count_nonzero(left), np.int64)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _merged((found(Tokens(raw(part.column(0)))) for whole in batches for part in slices(whole)), [*_SEQUENCE, "n"])
+        yield from _merged((named(Tokens(raw(part.column(0)))) for whole in batches for part in slices(whole)), [*_SEQUENCE, "n"])
 
     counts = texts.select("text").mapInArrow(count, "second long, last long, word long, n long")
     return counts.groupBy(*_SEQUENCE).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -170,11 +219,11 @@ def _level(sequences: DataFrame, gain: float, name: str) -> DataFrame:
     return stored(rows, name)
 
 
-def learn_tree(texts: DataFrame, words: DataFrame, base: float, least: int = 5, gain: float = 20.0) -> DataFrame:
+def learn_tree(texts: DataFrame, words: DataFrame, tokens: int, base: float, least: int = 5, gain: float = 20.0) -> DataFrame:
     """``key``, ``term`` and ``n`` of every learned word, context and sequence of the tree."""
     alone = words.select(F.lit(0).cast("long").alias("second"), F.lit(0).cast("long").alias("last"), "word", F.log10(F.col("n") + 1.0).alias("term"), "n")
     root = words.select("word", (F.log10(F.col("n") + 1.0) - base).alias("root"))
-    pairs = stored(_count_sequences(texts, least, _bitmap(_keyed(alone.where(F.col("n") >= least))), False), "pairs")
+    pairs = stored(_count_sequences(texts, least, _bitmap(_keyed(alone.where(F.col("n") >= least))), False, tokens), "pairs")
     endings = words.groupBy(F.col("byte").alias("last")).agg(F.sum("n").alias("size"))
     by_character = pairs.where(F.col("second") == int(_CHARACTER)).join(F.broadcast(endings), "last").join(root, "word").withColumnRenamed("root", "shorter")
     by_character = _level(by_character, gain, "after-characters")
@@ -185,7 +234,7 @@ def learn_tree(texts: DataFrame, words: DataFrame, base: float, least: int = 5,
     by_word = pairs.where(F.col("second") == int(_WORD)).join(of_last, "last").join(root, "word").join(term, ["byte", "word"], "left").join(F.broadcast(rest), "byte", "left")
     by_word = _level(by_word.select(*_SEQUENCE, "n", "size", (F.col("root") + F.coalesce("rest", F.lit(0.0)) + F.coalesce("term", F.lit(0.0))).alias("shorter")), gain, "after-words")
 
-    triples = _count_sequences(texts, least, _bitmap(_keyed(by_word.select(*_SEQUENCE))), True)
+    triples = _count_sequences(texts, least, _bitmap(_keyed(by_word.select(*_SEQUENCE))), True, tokens)
     triples = triples.join(by_word.select("last", "word", F.col("score").alias("shorter")), ["last", "word"])
     triples = triples.join(by_word.select(F.col("last").alias("second"), F.col("word").alias("last"), F.col("n").alias("size")), ["second", "last"])
     tree = alone
@@ -211,7 +260,7 @@ def score_texts(texts: DataFrame, least: int = 5, held_part: float = 1e-6) -> Da
     words = stored(count_words(texts.where("learn")), "words")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     base = float(np.log10(size["n"] + size["v"] + 1))
-    tree = learn_tree(texts.where("learn"), words, base, least)
+    tree = learn_tree(texts.where("learn"), words, size["n"], base, least)
     often = F.col("n") >= held_part * size["n"]
     held = tree.where(often).select("key", "term").toArrow()  # a few times 1 / held_part rows at most
     keys, terms = held.column("key").to_numpy().view(np.uint64), held.column("term").to_numpy()
