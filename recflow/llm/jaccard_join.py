@@ -142,8 +142,9 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 def keep_one(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row of ``docs`` for each group of near copies: the one with the smallest id.
 
-    Rows without an id cannot be told apart and stay.
+    Rows without an id cannot be told apart and stay. Of rows that repeat id and text one stays;
+    different texts under one id all stay if one of them is its group's first.
     """
     first = stored(near_copies(docs, width, percent).where("doc_id = component_id").select(F.col("doc_id").alias("of_group")).distinct(), "first-of-group")
-    named = docs.where("doc_id is not null").join(first, F.col("doc_id") == F.col("of_group"), "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    named = docs.where("doc_id is not null").alias("doc").join(first.alias("first"), F.col("doc.doc_id") == F.col("first.of_group"), "left_semi")
+    return named.dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))

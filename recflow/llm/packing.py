@@ -106,22 +106,22 @@ def pack(pieces: DataFrame, capacity: int = 1024, buckets: int = 64) -> DataFram
     """``pieces`` with ``sequence_id`` and ``offset``, its place there.
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length``, and may carry its ids. It is
-    read twice, so it should be a stored table. Repeated rows are packed each; an
-    empty table gives no rows.
+    read twice, so it should be a stored table. Other columns may have any names but those
+    two. Repeated rows are packed each; an empty table gives no rows.
     """
     spark = pieces.sparkSession
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
+    dealt = pieces.select(F.struct("*").alias("own"), "length", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)).alias("bucket"))
     counts = stored(dealt.groupBy("length", "bucket").agg(F.count("*").alias("n")), "piece-counts")  # at most capacity x buckets rows
     rows = plan({r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}, capacity)
     before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select(F.col("length").alias("base_length"), F.col("bucket").alias("base_bucket"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
     plan_rows = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), _PLAN)))
-    ranked = dealt.withColumn("rank", F.row_number().over(Window.partitionBy("length", "bucket").orderBy("doc_id", "piece")) - 1)
+    ranked = dealt.withColumn("rank", F.row_number().over(Window.partitionBy("length", "bucket").orderBy("own.doc_id", "own.piece")) - 1)
     ranked = (ranked.join(F.broadcast(bases), (F.col("length") == F.col("base_length")) & (F.col("bucket") == F.col("base_bucket")))
               .withColumn("rank", F.col("rank") + F.col("base")))
     k = F.col("rank") - F.col("first")
     return (ranked.join(F.broadcast(plan_rows), (F.col("length") == F.col("of_length")) & F.col("rank").between(F.col("first"), F.col("last")))
-            .select(*pieces.columns, (F.col("sequence") + F.floor(k / F.col("each"))).alias("sequence_id"), (F.col("at") + k % F.col("each") * F.col("length")).alias("offset")))
+            .select("own.*", (F.col("sequence") + F.floor(k / F.col("each"))).alias("sequence_id"), (F.col("at") + k % F.col("each") * F.col("length")).alias("offset")))
 
 
 def sequences(packed: DataFrame) -> DataFrame:
