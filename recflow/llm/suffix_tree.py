@@ -12,15 +12,18 @@ All texts are counted, and a sequence counts from the same few occurrences on,
 however many texts there are; so the tree grows with them. It is a stored table. A
 score is a sum with one term for each word, context and sequence that the table has:
 what it adds to the shorter state's. Tasks hold the terms of the most frequent ones, a
-bounded number; texts meet all others in a join.
+bounded number, and ask for all others: a task sends the keys in lists, one for each
+bucket of the table, and gets back what they add to each of its texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +41,10 @@ _ROWS_HELD, _ROWS_SENT = 400_000, 50_000
 _CODES_HELD = 4_000_000
 #: Keys set three of so many bits each, a Bloom filter of 16 MB whatever the data. A bit's place is a part of the key.
 _BITS, _PARTS = 1 << 27, (1, 19, 37)
+#: Sequences whose terms a task asks for at once, and about as many that a bucket of the tree answers.
+_ASKED, _BYTES_A_TOKEN = 2_000_000, 6
+#: A text's sums while its terms are added up.
+_TEXT = np.dtype([("no_id", bool), ("doc_id", np.int64), ("text_key", np.int64), ("n_tokens", np.int64), ("n_known", np.int64), ("base_score", float), ("score", float)])
 #: How much the shorter state counts in a kept word's probability, in occurrences.
 _WEIGHT = 2.0
 _SEQUENCE = ["second", "last", "word"]
@@ -245,6 +252,92 @@ def learn_tree(texts: DataFrame, words: DataFrame, tokens: int, base: float, lea
     return stored(_keyed(tree), "tree")
 
 
+def _ask(texts: DataFrame, held: tuple[np.ndarray, np.ndarray], learned: np.ndarray, buckets: int) -> DataFrame:
+    """Sums of the terms that tasks hold, and the sequences whose terms they have to ask for.
+
+    A task gathers texts in chunks. A chunk gives one row with all its texts (``own``), and
+    for each bucket one row with the keys asked for and the texts that they are for.
+    """
+    keys, terms = held
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = count(TaskContext.get().partitionId() << 32)
+        own: list[np.ndarray] = []
+        asked: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def chunk() -> pa.RecordBatch:
+            texts_of = np.concatenate(own)
+            key, of = (np.concatenate(part) for part in zip(*asked))
+            own.clear()
+            asked.clear()
+            order = np.argsort((key >> np.uint64(33)) % np.uint64(buckets) << np.uint64(16) | of)
+            key, of = key[order], of[order].astype(np.uint16)
+            ends = np.searchsorted((key >> np.uint64(33)) % np.uint64(buckets), np.arange(buckets, dtype=np.uint64), "right")
+            cuts = [(bucket, i, j) for bucket, (i, j) in enumerate(zip(np.append(0, ends[:-1]).tolist(), ends.tolist())) if i < j]
+            name = next(names)
+            return pa.RecordBatch.from_arrays([
+                pa.array([name] * (len(cuts) + 1), pa.int64()), pa.array([name % buckets, *(bucket for bucket, _, _ in cuts)], pa.int64()),
+                pa.array([b"", *(key[i:j].tobytes() for _, i, j in cuts)], pa.binary()), pa.array([b"", *(of[i:j].tobytes() for _, i, j in cuts)], pa.binary()),
+                pa.array([texts_of.tobytes(), *[None] * len(cuts)], pa.binary())], ["chunk", "bucket", "keys", "texts", "own"])
+
+        for batch in (part for whole in batches for part in slices(whole)):
+            if own and (sum(len(key) for key, _ in asked) > _ASKED or sum(map(len, own)) + batch.num_rows > 1 << 16):
+                yield chunk()
+            t = Tokens(raw(batch.column(3)))
+            none, first = np.zeros_like(t.word), np.uint64(sum(map(len, own)))
+            rows = np.zeros(batch.num_rows, _TEXT)
+            for i, name in enumerate(("no_id", "doc_id", "text_key")):
+                rows[name] = batch.column(i).to_numpy(zero_copy_only=False)
+            rows["n_tokens"] = t.sizes
+            for depth, (second, last) in enumerate(((none, none), (none + _CHARACTER, t.before), (none + _WORD, t.last), (t.second, t.last))):
+                for word in (t.word, none) if depth else (t.word,):
+                    wanted = np.flatnonzero(t.place >= depth - 1)
+                    key = _key(second[wanted], last[wanted], word[wanted])
+                    left = np.flatnonzero(_in(learned, key))
+                    key, of = key[left], t.owner[wanted[left]]
+                    at = np.searchsorted(keys, key)
+                    known = keys[at] == key
+                    rows["score"] += np.bincount(of[known], terms[at[known]], len(rows))
+                    if not depth:
+                        rows["n_known"], rows["base_score"] = np.bincount(of[known], minlength=len(rows)), rows["score"]
+                    asked.append((key[~known] | np.uint64(not depth), of[~known].astype(np.uint64) + first))  # keys are even; odd stands for a word alone
+            own.append(rows)
+        if own:
+            yield chunk()
+
+    return texts.mapInArrow(ask, "chunk long, bucket long, keys binary, texts binary, own binary")
+
+
+def _answer(asked: pa.Table, tree: pa.Table) -> pa.Table:
+    """What the terms of one bucket add to each text of each chunk."""
+    keys, terms = tree.column("key").to_numpy().view(np.uint64), tree.column("term").to_numpy()
+    order = np.argsort(keys)
+    keys, terms = np.append(keys[order], ~np.uint64(0)), np.append(terms[order], 0.0)
+    sums = []
+    for wanted, texts in zip(asked.column("keys"), asked.column("texts")):
+        key, of = np.frombuffer(wanted.as_buffer(), np.uint64), np.frombuffer(texts.as_buffer(), np.uint16)
+        single, key = (key & np.uint64(1)).astype(bool), key & ~np.uint64(1)
+        at = np.searchsorted(keys, key)
+        known = np.flatnonzero(keys[at] == key)
+        single, term, of = single[known], terms[at[known]], of[known]
+        first = np.flatnonzero(np.append(True, of[1:] != of[:-1])[:len(of)])
+        add = lambda values: np.add.reduceat(values, first) if len(first) else values
+        sums.append([of[first].tobytes(), add(single.astype(np.int32)).astype(np.int32).tobytes(), add(np.where(single, term, 0.0)).tobytes(), add(term).tobytes()])
+    columns = [pa.array(c, pa.binary()) for c in zip(*sums)] if sums else [pa.array([], pa.binary())] * 4
+    return pa.table([asked.column("chunk"), *columns, asked.column("own")], ["chunk", "texts", "n_known", "base_score", "score", "own"])
+
+
+def _add_up(answers: pa.Table) -> pa.Table:
+    """The texts of one chunk with all that was added to them."""
+    rows = np.frombuffer(next(own for own in answers.column("own").to_pylist() if own is not None), _TEXT).copy()
+    for part in answers.select(["texts", "n_known", "base_score", "score"]).to_batches():
+        for texts, *more in zip(*part.columns):
+            of = np.frombuffer(texts.as_buffer(), np.uint16)  # each text once
+            for name, kind, values in zip(("n_known", "base_score", "score"), (np.int32, float, float), more):
+                rows[name][of] += np.frombuffer(values.as_buffer(), kind)
+    return pa.table({name: np.ascontiguousarray(rows[name]) for name in _TEXT.names})
+
+
 def score_texts(texts: DataFrame, least: int = 5, held_part: float = 1e-6) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of each text.
 
@@ -253,8 +346,9 @@ def score_texts(texts: DataFrame, least: int = 5, held_part: float = 1e-6) -> Da
     score is that of the root alone, ``score`` that of the tree, both as log10. Sequences
     count from ``least`` occurrences on. Tasks hold what makes up ``held_part`` of all
     tokens; this does not change the scores. A null text is empty and has its end alone.
-    Rows that repeat id and text give one row. An empty table gives no rows; without
-    texts to learn from, the root is all there is.
+    Rows that repeat id and text give one row, a null id included. An empty table gives no
+    rows; without texts to learn from, the root is all there is. ``texts`` has to give its rows in
+    the same order whenever a lost task reads them again, as a stored table does.
     """
     texts = texts.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("learn", F.lit(False)).alias("learn"))
     words = stored(count_words(texts.where("learn")), "words")
@@ -265,40 +359,15 @@ def score_texts(texts: DataFrame, least: int = 5, held_part: float = 1e-6) -> Da
     held = tree.where(often).select("key", "term").toArrow()  # a few times 1 / held_part rows at most
     keys, terms = held.column("key").to_numpy().view(np.uint64), held.column("term").to_numpy()
     order = np.argsort(keys)
-    keys, terms, others = np.append(keys[order], ~np.uint64(0)), np.append(terms[order], 0.0), _bitmap(tree.where(~often))
-
-    names = ["doc_id", "text_key", "n_tokens", "n_known", "base_score", "score", "rare"]
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
-            t = Tokens(raw(batch.column(2)))
-            none, rows = np.zeros_like(t.word), batch.num_rows
-            sums, rare, of = [], [], []
-            for depth, (second, last) in enumerate(((none, none), (none + _CHARACTER, t.before), (none + _WORD, t.last), (t.second, t.last))):
-                for word in (t.word, none) if depth else (t.word,):
-                    wanted = np.flatnonzero(t.place >= depth - 1)
-                    key = _key(second[wanted], last[wanted], word[wanted])
-                    at = np.searchsorted(keys, key)
-                    known = keys[at] == key
-                    sums.append(np.bincount(t.owner[wanted], np.where(known, terms[at], 0.0), rows))
-                    if not depth:
-                        n_known = np.bincount(t.owner[wanted], known, rows).astype(np.int64)
-                    left = np.flatnonzero(~known)
-                    left = left[_in(others, key[left])]
-                    rare.append(key[left].view(np.int64))
-                    of.append(t.owner[wanted[left]])
-            of, rare[0] = np.concatenate(of), rare[0] | 1  # keys are even; odd stands for a word alone
-            ends = np.cumsum(np.bincount(of, minlength=rows), dtype=np.int32)
-            lists = pa.ListArray.from_arrays(np.append(np.int32(0), ends), np.concatenate(rare)[np.argsort(of, kind="stable")])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *map(pa.array, (t.sizes.astype(np.int64), n_known, sums[0], sum(sums))), lists], names)
-
-    looked = texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        look_up, "doc_id long, text_key long, n_tokens long, n_known long, base_score double, score double, rare array<long>")
-    looked = stored(looked.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    single = F.col("rare").bitwiseAND(F.lit(1)) == 1
-    terms = looked.select("row", F.explode("rare").alias("rare")).join(tree.where(~often).select("key", "term"), F.col("rare").bitwiseAND(F.lit(-2)) == F.col("key"))
-    terms = terms.groupBy("row").agg(F.count_if(single).alias("more_known"), F.sum(F.when(single, F.col("term"))).alias("more_base"), F.sum("term").alias("more"))
-    total = lambda own, more: (F.col(own) + F.coalesce(more, F.lit(0))).alias(own)
-    return looked.join(terms, "row", "left").dropDuplicates(["doc_id", "text_key"]).select(
-        "doc_id", "n_tokens", total("n_known", "more_known"), F.lit(size["n"]).cast("long").alias("train_tokens"),
-        (total("base_score", "more_base") - base * F.col("n_tokens")).alias("base_score"), (total("score", "more") - base * F.col("n_tokens")).alias("score"))
+    held = np.append(keys[order], ~np.uint64(0)), np.append(terms[order], 0.0)
+
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 + n_bytes // (_BYTES_A_TOKEN * _ASKED)
+    named = texts.select(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+    asked = _ask(named, held, _bitmap(tree), buckets)
+    others = tree.where(~often).select(F.pmod(F.shiftrightunsigned("key", 33), F.lit(buckets)).alias("bucket"), "key", "term")
+    answers = asked.groupBy("bucket").cogroup(others.groupBy("bucket")).applyInArrow(
+        _answer, "chunk long, texts binary, n_known binary, base_score binary, score binary, own binary")
+    scores = answers.groupBy("chunk").applyInArrow(_add_up, "no_id boolean, doc_id long, text_key long, n_tokens long, n_known long, base_score double, score double")
+    whole = lambda score: (F.col(score) - base * F.col("n_tokens")).alias(score)
+    return scores.dropDuplicates(["no_id", "doc_id", "text_key"]).select(F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), "n_tokens", "n_known", F.lit(size["n"]).cast("long").alias("train_tokens"), whole("base_score"), whole("score"))
