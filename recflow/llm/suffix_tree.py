@@ -50,9 +50,38 @@ _WEIGHT = 2.0
 _SEQUENCE = ["second", "last", "word"]
 
 
+def _context(second: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return mixed(mixed(second, 1) + last, 2)
+
+
+def _key_after(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mixed(context + word, 3) & ~np.uint64(1)
+
+
 def _key(second: np.ndarray, last: np.ndarray, word: np.ndarray) -> np.ndarray:
     """One even number for a sequence; a context has 0 as its word."""
-    return mixed(mixed(mixed(second, 1) + last, 2) + word, 3) & ~np.uint64(1)
+    return _key_after(_context(second, last), word)
+
+
+class Terms:
+    """Terms by key. Keys are evenly spread, so their first bits tell almost exactly where one stands."""
+
+    def __init__(self, keys: np.ndarray, terms: np.ndarray) -> None:
+        order = np.argsort(keys)
+        self.keys, self.terms = np.append(keys[order], ~np.uint64(0)), np.append(terms[order], 0.0)
+        bits = len(keys).bit_length() + 1
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(self.keys, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys there are, and the terms of those."""
+        at = self.first[keys >> self.shift]
+        behind = np.flatnonzero(self.keys[at] < keys)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.keys[at[behind]] < keys[behind]]
+        known = self.keys[at] == keys
+        return known, self.terms[at[known]]
 
 
 class Tokens:
@@ -252,13 +281,12 @@ def learn_tree(texts: DataFrame, words: DataFrame, tokens: int, base: float, lea
     return stored(_keyed(tree), "tree")
 
 
-def _ask(texts: DataFrame, held: tuple[np.ndarray, np.ndarray], learned: np.ndarray, buckets: int) -> DataFrame:
+def _ask(texts: DataFrame, held: Terms, learned: np.ndarray, buckets: int) -> DataFrame:
     """Sums of the terms that tasks hold, and the sequences whose terms they have to ask for.
 
     A task gathers texts in chunks. A chunk gives one row with all its texts (``own``), and
     for each bucket one row with the keys asked for and the texts that they are for.
     """
-    keys, terms = held
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = count(TaskContext.get().partitionId() << 32)
@@ -284,20 +312,19 @@ def _ask(texts: DataFrame, held: tuple[np.ndarray, np.ndarray], learned: np.ndar
             if own and (sum(len(key) for key, _ in asked) > _ASKED or sum(map(len, own)) + batch.num_rows > 1 << 16):
                 yield chunk()
             t = Tokens(raw(batch.column(3)))
-            none, first = np.zeros_like(t.word), np.uint64(sum(map(len, own)))
+            none, first = np.zeros(1, np.uint64), np.uint64(sum(map(len, own)))
             rows = np.zeros(batch.num_rows, _TEXT)
             for i, name in enumerate(("no_id", "doc_id", "text_key")):
                 rows[name] = batch.column(i).to_numpy(zero_copy_only=False)
             rows["n_tokens"] = t.sizes
             for depth, (second, last) in enumerate(((none, none), (none + _CHARACTER, t.before), (none + _WORD, t.last), (t.second, t.last))):
+                context = _context(second, last)
                 for word in (t.word, none) if depth else (t.word,):
-                    wanted = np.flatnonzero(t.place >= depth - 1)
-                    key = _key(second[wanted], last[wanted], word[wanted])
-                    left = np.flatnonzero(_in(learned, key))
-                    key, of = key[left], t.owner[wanted[left]]
-                    at = np.searchsorted(keys, key)
-                    known = keys[at] == key
-                    rows["score"] += np.bincount(of[known], terms[at[known]], len(rows))
+                    key = _key_after(context, word)
+                    left = np.flatnonzero(_in(learned, key) & (t.place >= depth - 1))
+                    key, of = key[left], t.owner[left]
+                    known, terms = held.find(key)
+                    rows["score"] += np.bincount(of[known], terms, len(rows))
                     if not depth:
                         rows["n_known"], rows["base_score"] = np.bincount(of[known], minlength=len(rows)), rows["score"]
                     asked.append((key[~known] | np.uint64(not depth), of[~known].astype(np.uint64) + first))  # keys are even; odd stands for a word alone
@@ -310,16 +337,12 @@ def _ask(texts: DataFrame, held: tuple[np.ndarray, np.ndarray], learned: np.ndar
 
 def _answer(asked: pa.Table, tree: pa.Table) -> pa.Table:
     """What the terms of one bucket add to each text of each chunk."""
-    keys, terms = tree.column("key").to_numpy().view(np.uint64), tree.column("term").to_numpy()
-    order = np.argsort(keys)
-    keys, terms = np.append(keys[order], ~np.uint64(0)), np.append(terms[order], 0.0)
-    sums = []
+    terms, sums = Terms(tree.column("key").to_numpy().view(np.uint64), tree.column("term").to_numpy()), []
     for wanted, texts in zip(asked.column("keys"), asked.column("texts")):
         key, of = np.frombuffer(wanted.as_buffer(), np.uint64), np.frombuffer(texts.as_buffer(), np.uint16)
         single, key = (key & np.uint64(1)).astype(bool), key & ~np.uint64(1)
-        at = np.searchsorted(keys, key)
-        known = np.flatnonzero(keys[at] == key)
-        single, term, of = single[known], terms[at[known]], of[known]
+        known, term = terms.find(key)
+        single, of = single[known], of[known]
         first = np.flatnonzero(np.append(True, of[1:] != of[:-1])[:len(of)])
         add = lambda values: np.add.reduceat(values, first) if len(first) else values
         sums.append([of[first].tobytes(), add(single.astype(np.int32)).astype(np.int32).tobytes(), add(np.where(single, term, 0.0)).tobytes(), add(term).tobytes()])
@@ -357,9 +380,7 @@ def score_texts(texts: DataFrame, least: int = 5, held_part: float = 1e-6) -> Da
     tree = learn_tree(texts.where("learn"), words, size["n"], base, least)
     often = F.col("n") >= held_part * size["n"]
     held = tree.where(often).select("key", "term").toArrow()  # a few times 1 / held_part rows at most
-    keys, terms = held.column("key").to_numpy().view(np.uint64), held.column("term").to_numpy()
-    order = np.argsort(keys)
-    held = np.append(keys[order], ~np.uint64(0)), np.append(terms[order], 0.0)
+    held = Terms(held.column("key").to_numpy().view(np.uint64), held.column("term").to_numpy())
 
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + n_bytes // (_BYTES_A_TOKEN * _ASKED)
