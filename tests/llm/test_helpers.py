@@ -2,9 +2,11 @@
 
 import os
 
+import numpy as np
 import pyarrow as pa
 
 from recflow.llm.common import WorkTables, with_ids_of
+from recflow.llm.suffix_tree import Terms
 from recflow.llm.tokens import slices
 
 
@@ -32,3 +34,14 @@ def test_work_tables_go_when_the_block_ends(spark):
         path = rows.inputFiles()[0].removeprefix("file://")
         assert rows.count() == 5 and os.path.exists(path)
     assert not os.path.exists(os.path.dirname(os.path.dirname(path)))
+
+
+def test_terms_are_found_by_the_first_bits_of_their_keys():
+    random = np.random.default_rng(1)
+    for size in (0, 1, 5, 50_000):
+        keys = np.unique(random.integers(0, 1 << 64, size, np.uint64) & ~np.uint64(1))
+        random.shuffle(keys)
+        terms = dict(zip(keys.tolist(), range(len(keys))))
+        wanted = np.concatenate([keys[::2], random.integers(0, 1 << 64, 1000, np.uint64) & ~np.uint64(1)])
+        known, found = Terms(keys, np.arange(len(keys), dtype=float)).find(wanted)
+        assert known.tolist() == [k in terms for k in wanted.tolist()] and found.tolist() == [terms[k] for k in wanted[known].tolist()]
