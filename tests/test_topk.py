@@ -203,3 +203,16 @@ def test_crowded_neighbours_keep_their_recall(spark):
     np.fill_diagonal(sims, -1)
     want = {(i, int(j)) for i, row in enumerate(np.argsort(-sims, axis=1)[:, :5]) for j in row}
     assert len(got & want) / len(want) >= 0.8
+
+
+def test_neighbours_of_one_file_are_found_by_many_tasks(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from recflow.operators.neighbours import approximate_neighbours
+    rng = np.random.default_rng(4)
+    crowd = [1.0, 0.0, 0.0, 0.0] + rng.standard_normal((600, 4)) / 50
+    rows = [(i, v.tolist()) for i, v in enumerate(np.vstack([crowd, rng.standard_normal((400, 4))]))]
+    spark.createDataFrame(rows, "id long, features array<float>").coalesce(1).write.parquet(f"{tmp_path}/users")
+    found = approximate_neighbours(spark.read.parquet(f"{tmp_path}/users"), 3, bucket_rows=64)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.index("Exchange hashpartitioning(id") > plan.index("MapInArrow")  # dealt out before users are placed
+    assert found.groupBy("user_id").agg(F.count("*").alias("n")).where("n = 3").count() == 1000
