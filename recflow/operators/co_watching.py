@@ -3,86 +3,98 @@
 Two movies are similar if most users who watched one of them watched both. That takes
 a count for every pair of movies, and a user who watched thousands of movies adds to
 millions of pairs. Such pairs never become rows: movies are dealt into blocks, and a task
-gets the views of two blocks and adds up a matrix of their movies. The users of crowded
-blocks are dealt to several tasks, whose matrices are then added.
+gets the whole lists of the users who watched a movie of its block. So it can count all
+partners of these movies and keep the best. A list goes to no more blocks than it has movies.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pyspark import cloudpickle
 
-from recflow.operators.interactions import top_per_key
-
 # Ship the counting by value, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Movies in a block, views that a task gets, and pairs that it lists at once; each at most about.
-BLOCK_MOVIES, TASK_VIEWS, PAIRS_LISTED = 2_048, 2_000_000, 4_000_000
-MOST_TASKS = 10_000
-
-
-def _count_pairs(views: pa.Table) -> pa.Table:
-    """``movie_id``, ``other_movie_id`` and ``users`` for the pairs between the blocks ``low`` and ``high``."""
-    user, movie, block, low, high = (views.column(c).to_numpy() for c in ("user_id", "movie_id", "block", "low", "high"))
-    order = np.lexsort((movie, user))
-    user, movie, block = user[order], movie[order], block[order]
-    ones, others = np.flatnonzero(block == low[0]), np.flatnonzero(block == high[0])
-    one_ids, one = np.unique(movie[ones], return_inverse=True)
-    other_ids, other = np.unique(movie[others], return_inverse=True)
-
-    # A user's partners of a movie stand together: all of the other block, or those after it in its own.
-    first = np.arange(len(ones)) + 1 if low[0] == high[0] else np.searchsorted(user[others], user[ones], "left")
-    partners = np.searchsorted(user[others], user[ones], "right") - first
-    ends = np.cumsum(partners)
-    total = ends[-1] if len(ends) else 0
-    counts = np.zeros(len(one_ids) * len(other_ids), np.int64)
-    cuts = np.unique([0, *np.searchsorted(ends, np.arange(PAIRS_LISTED, total, PAIRS_LISTED)), len(ends)])
-    for a, b in pairwise(cuts):
-        of = np.repeat(np.arange(a, b), partners[a:b])
-        begun = ends[a] - partners[a]
-        at = first[of] + np.arange(begun, begun + len(of)) - (ends - partners)[of]
-        counts += np.bincount(one[of] * len(other_ids) + other[at], minlength=len(counts))
-    found = np.flatnonzero(counts)
-    return pa.table({"movie_id": one_ids[found // max(1, len(other_ids))], "other_movie_id": other_ids[found % max(1, len(other_ids))], "users": counts[found]})
-
-
-def common_viewers(pairs: DataFrame, viewers: DataFrame, *, block_movies: int = BLOCK_MOVIES, task_views: int = TASK_VIEWS) -> DataFrame:
-    """``movie_id``, ``other_movie_id``, ``users``: each two movies with common viewers once, in either order.
-
-    ``pairs`` has each ``user_id`` and ``movie_id`` once, ``viewers`` the number of ``viewers`` of each movie.
-    """
-    blocks = max(1, math.ceil(viewers.count() / block_movies))
-    block_of: Column = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int")
-    largest = viewers.groupBy(block_of.alias("block")).agg(F.sum("viewers").alias("views")).agg(F.max("views")).first()[0] or 0
-    shares = max(1, math.ceil(2 * largest / task_views))
-    dealt = pairs.select("user_id", "movie_id", block_of.alias("block"), F.pmod(F.xxhash64("user_id"), F.lit(shares)).cast("int").alias("share"),
-                         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("with"))
-    dealt = dealt.select("user_id", "movie_id", "block", "share", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
-    tasks = min(blocks * (blocks + 1) * shares, MOST_TASKS)  # small in bytes, not in work: keep Spark from joining them
-    counted = dealt.repartition(tasks, "low", "high", "share").groupBy("low", "high", "share").applyInArrow(_count_pairs, "movie_id int, other_movie_id int, users long")
-    return counted.groupBy("movie_id", "other_movie_id").agg(F.sum("users").alias("users")) if shares > 1 else counted
-
-
-def watched_together(pairs: DataFrame, k: int = 10, **sizes: int) -> DataFrame:
+#: Movies in a block, their views, and pairs that a task lists at once; each at most about.
+BLOCK_MOVIES, TASK_VIEWS, PAIRS_LISTED = 1 << 16, 1_000_000, 4_000_000
+#: Spreads ids over blocks, whatever their pattern.
+_MIX = 2_654_435_761
+
+
+def _ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, so many as ``sizes`` says, one range after the other."""
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _partners(k: int, blocks: int, listed: int):
+    """The k most similar movies of each movie of a block."""
+
+    def run(lists: pa.Table) -> pa.Table:
+        lists = lists.combine_chunks()
+        movies, watched = (lists.column(c).combine_chunks() for c in ("movies", "viewers"))
+        sizes = movies.value_lengths().to_numpy().astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        ids, at, code = np.unique(movies.flatten().to_numpy(), return_index=True, return_inverse=True)
+        viewers = watched.flatten().to_numpy()[at]
+
+        # The block's views by movie, each with its user's list.
+        mine = ((ids.astype(np.int64) * _MIX >> 15) % blocks == lists.column("block")[0].as_py())[code]
+        views = np.flatnonzero(mine)
+        views = views[np.argsort(code[views], kind="stable")]
+        user = np.searchsorted(starts, views, "right") - 1
+        asked, begin = np.unique(code[views], return_index=True)
+        pairs = np.concatenate([[0], np.cumsum(sizes[user])])
+        ends = np.append(begin[1:], len(views))
+        out, next_ = [], 0
+        while next_ < len(asked):
+            first = next_
+            next_ = max(first + 1, int(np.searchsorted(pairs[ends], pairs[begin[first]] + listed, "right")))
+            a, b = begin[first], ends[next_ - 1]
+            if next_ == first + 1:  # it may have more pairs than can be listed at once
+                counts = np.zeros(len(ids), np.int64)
+                while a < b:
+                    part = max(a + 1, min(b, int(np.searchsorted(pairs, pairs[a] + listed, "right")) - 1))
+                    counts += np.bincount(code[_ranges(starts[user[a:part]], sizes[user[a:part]])], minlength=len(ids))
+                    a = part
+                other = np.flatnonzero(counts)
+                one, users = np.full(len(other), asked[first]), counts[other]
+            else:
+                others = code[_ranges(starts[user[a:b]], sizes[user[a:b]])]
+                both, users = np.unique(np.repeat(code[views[a:b]], sizes[user[a:b]]) * len(ids) + others, return_counts=True)
+                one, other = np.divmod(both, len(ids))
+            there = one != other
+            one, other, users = one[there], other[there], users[there]
+            similarity = users / (viewers[one] + viewers[other] - users)
+            order = np.lexsort((other, -similarity, one))
+            rank = np.arange(len(order)) - np.searchsorted(one, one) + 1
+            order, rank = order[rank <= k], rank[rank <= k]
+            out.append([ids[one[order]], rank.astype(np.int32), ids[other[order]], users[order], similarity[order]])
+        return pa.table([np.concatenate(c) for c in zip(*out)], ["movie_id", "rank", "other_movie_id", "users", "similarity"])
+
+    return run
+
+
+def watched_together(pairs: DataFrame, k: int = 10, *, block_movies: int = BLOCK_MOVIES, task_views: int = TASK_VIEWS) -> DataFrame:
     """``movie_id``, ``rank``, ``other_movie_id``, ``users``, ``similarity``: the k most similar movies of each movie.
 
-    ``users`` watched both; ``similarity`` is their share of all who watched either. Equal
-    similarities go by the smaller other movie. A movie that shares no viewer gives no rows.
+    ``pairs`` has each ``user_id`` and ``movie_id`` once. ``users`` watched both; ``similarity``
+    is their share of all who watched either. Equal similarities go by the smaller other
+    movie. A movie that shares no viewer gives no rows.
     """
     viewers = pairs.groupBy("movie_id").agg(F.count("*").alias("viewers"))
-    both = common_viewers(pairs, viewers, **sizes)
-    both = both.join(viewers, "movie_id").join(viewers.select(F.col("movie_id").alias("other_movie_id"), F.col("viewers").alias("other_viewers")), "other_movie_id")
-    similarity = F.col("users") / (F.col("viewers") + F.col("other_viewers") - F.col("users"))
-    way = lambda a, b: F.struct(F.col(a).alias("movie_id"), F.col(b).alias("other_movie_id"))
-    both = both.select(F.explode(F.array(way("movie_id", "other_movie_id"), way("other_movie_id", "movie_id"))).alias("way"), "users", similarity.alias("similarity"))
-    best = top_per_key(both.select("way.*", "users", "similarity"), "movie_id", [F.desc("similarity"), F.asc("other_movie_id")], k)
-    return best.select("movie_id", "rank", "other_movie_id", "users", "similarity")
+    size = viewers.agg(F.count("*").alias("movies"), F.sum("viewers").alias("views")).first()
+    least = 2 * pairs.sparkSession.sparkContext.defaultParallelism
+    blocks = max(least, math.ceil(size["movies"] / block_movies), math.ceil((size["views"] or 0) / task_views))
+    block = F.pmod(F.shiftright(F.col("movie_id").cast("long") * _MIX, 15), F.lit(blocks)).cast("int")
+    lists = pairs.join(viewers, "movie_id").groupBy("user_id").agg(
+        F.collect_list(F.struct("movie_id", "viewers")).alias("watched"), F.collect_set(block).alias("blocks"))
+    dealt = lists.where(F.size("watched") > 1).select(F.explode("blocks").alias("block"), F.col("watched.movie_id").alias("movies"), F.col("watched.viewers").alias("viewers"))
+    return (dealt.repartition(blocks, "block").groupBy("block")  # small in bytes, not in work: keep Spark from joining them
+            .applyInArrow(_partners(k, blocks, PAIRS_LISTED), "movie_id int, rank int, other_movie_id int, users long, similarity double"))

@@ -35,3 +35,10 @@ def test_blocks_and_shares_change_nothing(spark, monkeypatch, sizes):
 
 def test_without_views(spark):
     assert co_watching.watched_together(spark.createDataFrame([], "user_id int, movie_id int")).collect() == []
+
+
+def test_pairs_of_movies_are_not_shuffled(spark):
+    pairs = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "user_id int, movie_id int")
+    plan = co_watching.watched_together(pairs)._jdf.queryExecution().executedPlan().toString()
+    counting = plan.index("FlatMapGroupsInArrow")
+    assert "Exchange" not in plan[:counting] and "Exchange" in plan[counting:]
