@@ -10,11 +10,14 @@ bounded memory, and only the best k per key leave the task.
 Two groupings:
 
 - ``by="stream"``: each streamed row gets its k best side rows. A row is
-  complete within its task, so with one chunk nothing is shuffled.
+  complete within its task, so with one chunk no result is shuffled.
 - ``by="side"``: each side row gets its k best streamed rows. Every task
   emits at most k candidates per side row; one shuffle then merges them
   with a row-number limit that Spark cuts per task before the exchange.
 
+A score is at most the product of both vectors' lengths. So the longest vectors
+are scored first, and a key is done once no later one can enter its k best.
+
 Ordering is exact and deterministic: score descending (float32 for dot
 products, double for cosine), then the other id ascending. A score tie at
 the k-th place is resolved by id, never by chance.
@@ -47,6 +50,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Score matrix cells computed at once per task (bounds task memory).
 BLOCK_CELLS = 4_000_000
+# Of the broadcast side and of the streamed one, so many rows are scored at once, the longest vectors first.
+MATCHES_TOGETHER, KEYS_TOGETHER = 4_096, 256
 # Largest broadcast chunk, in rows of the side table.
 MAX_SIDE_ROWS = 250_000
 
@@ -110,78 +115,92 @@ def _skip_listed(scores: np.ndarray, side_ids: np.ndarray, lists) -> None:
     scores[row[held], at[held]] = -np.inf
 
 
+class _Best:
+    """The k best scores of each row so far, and the ids that they belong to."""
+
+    def __init__(self, rows: int, k: int, metric: str) -> None:
+        self.k = k
+        self.scores = np.full((rows, 0), -np.inf, np.float32 if metric == "dot" else np.float64)
+        self.ids = np.zeros((rows, 0), np.int64)
+
+    def reachable(self, most: np.ndarray) -> np.ndarray:
+        """Rows that a score of at most ``most`` may still enter."""
+        return np.flatnonzero(~(most < self.scores[:, -1])) if self.scores.shape[1] == self.k else np.arange(len(most))
+
+    def add(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        more = min(self.k - self.scores.shape[1], scores.shape[1])
+        if more > 0:
+            self.scores = np.pad(self.scores, ((0, 0), (0, more)), constant_values=-np.inf)
+            self.ids = np.pad(self.ids, ((0, 0), (0, more)))
+        scores = np.concatenate([self.scores[rows], scores], axis=1)
+        ids = np.concatenate([self.ids[rows], np.broadcast_to(ids, (len(rows), len(ids)))], axis=1)
+        r, c, rank = _top_k_general(scores, ids, self.k)
+        self.scores[rows] = -np.inf
+        self.scores[rows[r], rank - 1], self.ids[rows[r], rank - 1] = scores[r, c], ids[r, c]
+
+    def listed(self, key_ids: np.ndarray) -> pd.DataFrame:
+        r, at = np.nonzero(self.scores != -np.inf)
+        return pd.DataFrame({"key_id": key_ids[r], "rank": (at + 1).astype(np.int32), "match_id": self.ids[r, at], "score": self.scores[r, at]})
+
+
+def _longest_first(ids: np.ndarray, vectors: np.ndarray, metric: str) -> tuple[np.ndarray, ...]:
+    """The order by length, and ids, vectors and lengths in it; lengths a little up, for rounding."""
+    vectors = _unit_rows(vectors) if metric == "cosine" else vectors
+    lengths = np.linalg.norm(vectors, axis=1)
+    order = np.argsort(-lengths, kind="stable")
+    return order, ids[order], vectors[order], lengths[order] * (1 + 1e-6) + 1e-30
+
+
 def _by_stream_kernel(side_b, k: int, metric: str, exclude_same_id: bool, sid: str, svec: str, skip: str | None = None):
     def run(batches):
         side_ids, side_mat = side_b.value
-        if metric == "cosine":
-            side_mat = _unit_rows(side_mat)
         m = len(side_ids)
-        rows = max(1, BLOCK_CELLS // max(1, m))
+        if m:
+            _, side_ids, side_mat, side_lengths = _longest_first(side_ids, side_mat, metric)
+        rows = max(1, BLOCK_CELLS // MATCHES_TOGETHER)
         for pdf in batches:
-            if len(pdf) == 0 or m == 0:
+            if len(pdf) == 0 or m == 0 or k <= 0:
                 continue
-            q_ids = pdf[sid].to_numpy(dtype=np.int64)
-            q_mat = _matrix(pdf[svec].tolist(), side_mat.shape[1])
-            if metric == "cosine":
-                q_mat = _unit_rows(q_mat)
+            order, q_ids, q_mat, q_lengths = _longest_first(pdf[sid].to_numpy(dtype=np.int64), _matrix(pdf[svec].tolist(), side_mat.shape[1]), metric)
             for lo in range(0, len(q_ids), rows):
                 hi = min(lo + rows, len(q_ids))
-                scores = _score_block(q_mat[lo:hi], side_mat, metric)
-                if exclude_same_id:
-                    scores[q_ids[lo:hi, None] == side_ids[None, :]] = -np.inf
-                if skip:
-                    _skip_listed(scores, side_ids, pdf[skip].iloc[lo:hi])
-                ids = np.broadcast_to(side_ids[None, :], scores.shape)
-                r, c, rank = _top_k_general(scores, ids, k)
-                yield pd.DataFrame({
-                    "key_id": q_ids[lo:hi][r],
-                    "rank": rank.astype(np.int32),
-                    "match_id": side_ids[c],
-                    "score": scores[r, c],
-                })
+                best = _Best(hi - lo, k, metric)
+                for first in range(0, m, MATCHES_TOGETHER):
+                    part = slice(first, first + MATCHES_TOGETHER)
+                    asked = best.reachable(q_lengths[lo:hi] * side_lengths[first])
+                    if not len(asked):
+                        break
+                    scores = _score_block(q_mat[lo + asked], side_mat[part], metric)
+                    if exclude_same_id:
+                        scores[q_ids[lo + asked, None] == side_ids[part]] = -np.inf
+                    if skip:
+                        _skip_listed(scores, side_ids[part], pdf[skip].iloc[order[lo + asked]])
+                    best.add(asked, scores, side_ids[part])
+                yield best.listed(q_ids[lo:hi])
     return run
 
 
 def _by_side_kernel(side_b, k: int, metric: str, exclude_same_id: bool, sid: str, svec: str):
     def run(batches):
         side_ids, side_mat = side_b.value
-        if metric == "cosine":
-            side_mat = _unit_rows(side_mat)
         m = len(side_ids)
-        dtype = np.float32 if metric == "dot" else np.float64
-        best_s = np.full((m, 0), -np.inf, dtype=dtype)
-        best_i = np.zeros((m, 0), dtype=np.int64)
+        if m == 0 or k <= 0:
+            return
+        _, side_ids, side_mat, side_lengths = _longest_first(side_ids, side_mat, metric)
+        best, rows = _Best(m, k, metric), max(1, BLOCK_CELLS // KEYS_TOGETHER)
         for pdf in batches:
-            if len(pdf) == 0 or m == 0:
+            if len(pdf) == 0:
                 continue
-            q_ids = pdf[sid].to_numpy(dtype=np.int64)
-            q_mat = _matrix(pdf[svec].tolist(), side_mat.shape[1])
-            if metric == "cosine":
-                q_mat = _unit_rows(q_mat)
-            cols = max(1, BLOCK_CELLS // max(1, m))
-            for lo in range(0, len(q_ids), cols):
-                hi = min(lo + cols, len(q_ids))
-                scores = _score_block(side_mat, q_mat[lo:hi], metric)
-                if exclude_same_id:
-                    scores[side_ids[:, None] == q_ids[None, lo:hi]] = -np.inf
-                all_s = np.concatenate([best_s, scores], axis=1)
-                all_i = np.concatenate([best_i, np.broadcast_to(q_ids[None, lo:hi], scores.shape)], axis=1)
-                r, c, rank = _top_k_general(all_s, all_i, k)
-                width = min(k, all_s.shape[1])
-                new_s = np.full((m, width), -np.inf, dtype=dtype)
-                new_i = np.zeros((m, width), dtype=np.int64)
-                new_s[r, rank - 1] = all_s[r, c]
-                new_i[r, rank - 1] = all_i[r, c]
-                best_s, best_i = new_s, new_i
-        if m == 0 or best_s.shape[1] == 0:
-            return
-        r, pos = np.nonzero(np.isfinite(best_s))
-        yield pd.DataFrame({
-            "key_id": side_ids[r],
-            "rank": (pos + 1).astype(np.int32),
-            "match_id": best_i[r, pos],
-            "score": best_s[r, pos],
-        })
+            _, q_ids, q_mat, q_lengths = _longest_first(pdf[sid].to_numpy(dtype=np.int64), _matrix(pdf[svec].tolist(), side_mat.shape[1]), metric)
+            for lo in range(0, len(q_ids), KEYS_TOGETHER):
+                part = slice(lo, lo + KEYS_TOGETHER)
+                asked = best.reachable(side_lengths * q_lengths[lo])
+                for those in np.split(asked, range(rows, len(asked), rows)) if len(asked) else []:
+                    scores = _score_block(side_mat[those], q_mat[part], metric)
+                    if exclude_same_id:
+                        scores[side_ids[those, None] == q_ids[part]] = -np.inf
+                    best.add(those, scores, q_ids[part])
+        yield best.listed(side_ids)
     return run
 
 
@@ -234,6 +253,8 @@ def blocked_top_k(stream: DataFrame, stream_id: str, stream_vec: str,
         T.StructField("score", score_type, False),
     ])
     stream_in = stream.select(F.col(stream_id).cast("long").alias(stream_id), F.col(stream_vec), *([skip] if skip else []))
+    # A saved model is a few files; the work on its rows is not small.
+    stream_in = stream_in.repartition(spark.sparkContext.defaultParallelism, stream_id)
     kernel = partial(_by_stream_kernel, skip=skip) if by == "stream" else _by_side_kernel
     parts = []
     for chunk in _chunks(side, side_id, max_side_rows):

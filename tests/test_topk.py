@@ -216,3 +216,19 @@ def test_neighbours_of_one_file_are_found_by_many_tasks(spark, tmp_path):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and plan.index("Exchange hashpartitioning(id") > plan.index("MapInArrow")  # dealt out before users are placed
     assert found.groupBy("user_id").agg(F.count("*").alias("n")).where("n = 3").count() == 1000
+
+
+@pytest.mark.parametrize("by", ["stream", "side"])
+def test_short_vectors_are_not_scored_once_the_best_are_known(monkeypatch, by):
+    import pandas as pd
+    from types import SimpleNamespace
+    scored, plain = [], topk._score_block
+    monkeypatch.setattr(topk, "_score_block", lambda a, b, metric: scored.append(len(a) * len(b)) or plain(a, b, metric))
+    rng = np.random.default_rng(2)
+    users, movies = (np.abs(rng.standard_normal((n, 4))) / np.arange(1, n + 1)[:, None] for n in (2000, 9000))
+    kernel = topk._by_stream_kernel if by == "stream" else topk._by_side_kernel
+    batch = pd.DataFrame({"id": np.arange(2000), "v": list(users)})
+    found = pd.concat(kernel(SimpleNamespace(value=(np.arange(9000), movies)), 3, "exact dot", False, "id", "v")(iter([batch])))
+    scores = plain(users, movies, "exact dot") if by == "stream" else plain(movies, users, "exact dot")
+    assert (found.sort_values(["key_id", "rank"])["match_id"].to_numpy().reshape(-1, 3) == np.argsort(-scores, axis=1, kind="stable")[:, :3]).all()
+    assert sum(scored) < 2000 * 9000 / 2
