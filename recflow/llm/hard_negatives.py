@@ -27,8 +27,8 @@ from recflow.operators.interactions import top_per_key
 CANDIDATES, ANCHORS = 1 << 14, 1 << 11
 #: Anchors whose tables are in use at once, and candidates that look them up: both fit a core's cache.
 _TOGETHER, _SLICE = 64, 1024
-#: Scores stay below this, so a score and a place in a block fit one number.
-_LARGEST = 1 << 46
+#: Scores are longs.
+_LARGEST = (1 << 63) - 1
 
 
 def pack_planes(values: np.ndarray, planes: int) -> np.ndarray:
@@ -82,9 +82,9 @@ class _Block:
         self.rows = rows
 
 
-def _best(order: np.ndarray, of: np.ndarray, count: int) -> np.ndarray:
-    """Places of the ``count`` greatest numbers of each group ``of``."""
-    at = np.lexsort((-order, of))
+def _best(score: np.ndarray, of: np.ndarray, count: int) -> np.ndarray:
+    """Places of the ``count`` greatest scores of each group ``of``; of equal ones, the first."""
+    at = np.lexsort((-score, of))
     start = np.searchsorted(of[at], of[at])
     return at[np.arange(len(at)) - start < count]
 
@@ -106,12 +106,12 @@ def _match(count: int, planes: int, dtype: type):
                 at, those = np.flatnonzero(rows.label == label), np.flatnonzero(asked.label == label)
                 for of in np.split(those, range(_TOGETHER, len(those), _TOGETHER)):
                     found = scores(rows.packed[at], subset_sums(values[of])).astype(np.int64)
-                    order = (found << 16) - at[:, None]
-                    order[rows.row[at][:, None] == asked.row[of]] = np.iinfo(np.int64).min
-                    top = np.argpartition(order, max(0, len(at) - count), axis=0)[-count:]
-                    anchor = np.tile(np.arange(len(of)), len(top))
-                    others = rows.row[at[top.ravel()]] != asked.row[of[anchor]]
-                    top, anchor = top.ravel()[others], anchor[others]
+                    itself = rows.row[at][:, None] == asked.row[of]
+                    found[itself] = -_LARGEST
+                    place = max(0, len(at) - count)
+                    top, anchor = np.nonzero((found >= np.partition(found, place, axis=0)[place]) & ~itself)
+                    best = _best(found[top, anchor], anchor, count)
+                    top, anchor = top[best], anchor[best]
                     out.append([asked.row[of[anchor]], rows.vec_id[at[top]], rows.row[at[top]], found[top, anchor]])
         return _table(out, ["anchor", "vec_id", "row", "score"])
 
@@ -127,21 +127,20 @@ def _contrast(count: int, least: int, most: int, planes: int, dtype: type):
             rows, asked = _Block(candidates, planes), _Block(anchors, planes)
             values, positives = unpack_planes(asked.packed).astype(dtype), asked.rows.column("positives").to_pylist()
             most_positives = max(map(len, positives))
-            ids, limits = np.zeros((2, most_positives, len(positives)), np.int64)
+            ids, limits, low, high = np.zeros((4, most_positives, len(positives)), np.int64)
             there = np.zeros(ids.shape, bool)
             for i, found in enumerate(positives):
                 for place, p in enumerate(found):
                     ids[place, i], limits[place, i], there[place, i] = p["vec_id"], p["score"], True
-            lowest, highest = np.where(there, limits, _LARGEST).min(axis=0), np.where(there, limits, -_LARGEST).max(axis=0)
+                    low[place, i], high[place, i] = (max(-_LARGEST, min(x, _LARGEST)) for x in (-(-least * p["score"] // 100), most * p["score"] // 100))
+            lowest, highest = np.where(there, low, _LARGEST).min(axis=0), np.where(there, high, -_LARGEST).max(axis=0)
             for of in np.split(np.arange(len(positives)), range(_TOGETHER, len(positives), _TOGETHER)):
-                found = 100 * scores(rows.packed, subset_sums(values[of])).astype(np.int64)
-                at, anchor = np.nonzero((least * lowest[of] <= found) & (found <= most * highest[of]) & (rows.label[:, None] != asked.label[of]))
-                score, anchor = found[at, anchor] // 100, of[anchor]
-                order = (score << 16) - at
+                found = scores(rows.packed, subset_sums(values[of])).astype(np.int64)
+                at, anchor = np.nonzero((lowest[of] <= found) & (found <= highest[of]) & (rows.label[:, None] != asked.label[of]))
+                score, anchor = found[at, anchor], of[anchor]
                 for place in range(most_positives):
-                    limit = limits[place, anchor]
-                    fits = np.flatnonzero(there[place, anchor] & (least * limit <= 100 * score) & (100 * score <= most * limit))
-                    fits = fits[_best(order[fits], anchor[fits], count)]
+                    fits = np.flatnonzero(there[place, anchor] & (low[place, anchor] <= score) & (score <= high[place, anchor]))
+                    fits = fits[_best(score[fits], anchor[fits], count)]
                     of_fit, at_fit = anchor[fits], at[fits]
                     out.append([asked.row[of_fit], asked.vec_id[of_fit], np.full(len(fits), place), ids[place, of_fit], limits[place, of_fit],
                                 rows.vec_id[at_fit], rows.row[at_fit], score[fits]])
@@ -159,10 +158,12 @@ def _packed(vectors: DataFrame, anchors: Column, scale: int) -> tuple[DataFrame,
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
     rows = vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & _usable(F.col("embedding")))
     rows = rows.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), F.coalesce(anchors, F.lit(False)).alias("asks"), whole.alias("v"))
-    span = rows.agg(F.min(F.array_min("v")).alias("low"), F.max(F.array_max("v")).alias("high"), F.max(F.size("v")).alias("width")).first()
+    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
+    span = rows.agg(F.min(F.array_min("v")).alias("low"), F.max(F.array_max("v")).alias("high"), F.max(F.size("v")).alias("width"),
+                    F.max(length).alias("longest"), F.max(F.when(F.col("asks"), length)).alias("asked")).first()
     low, high, width = int(span["low"] or 0), int(span["high"] or 0), max(1, span["width"] or 0)
     planes = max(high.bit_length(), (~low if low < 0 else low).bit_length()) + 1
-    bound = width * 4 ** (planes - 1)
+    bound = 1.001 * (span["longest"] or 0) * (span["asked"] or 0)  # no inner product is larger; sums on the way to it may wrap around
     if bound >= _LARGEST:
         raise ValueError(f"components from {low} to {high} are too large for exact scores; use a smaller scale")
 
@@ -176,7 +177,7 @@ def _packed(vectors: DataFrame, anchors: Column, scale: int) -> tuple[DataFrame,
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], packed], ["vec_id", "label", "asks", "planes"])
 
     numbered = rows.mapInArrow(pack, "vec_id long, label long, asks boolean, planes binary").withColumn("row", F.monotonically_increasing_id())
-    return stored(numbered, "bit-planes"), planes, np.int32 if 2 * bound < 1 << 31 else np.int64
+    return stored(numbered, "bit-planes"), planes, np.int32 if bound < 1 << 31 else np.int64
 
 
 def mine_negatives(vectors: DataFrame, anchors: Column, positives: int = 5, negatives: int = 5, least: int = 80, most: int = 100, scale: int = 256) -> DataFrame:
@@ -191,7 +192,7 @@ def mine_negatives(vectors: DataFrame, anchors: Column, positives: int = 5, nega
     Rows with a null id or label, or a vector that is null or has a component that is null or not
     finite, take no part. Shorter vectors count as if zeros followed. Rows that repeat an
     id are rows of their own. Other columns do not matter; an empty table gives no rows.
-    Vectors too large for exact scores are an error.
+    Scores that may not fit a long are an error.
     """
     rows, planes, dtype = _packed(vectors.select("vec_id", "label", "embedding", anchors.alias("asks")), F.col("asks"), scale)
     size = rows.agg(F.count("*").alias("all"), F.count_if("asks").alias("asks")).first()

@@ -52,6 +52,14 @@ def test_repeated_rows_and_few_rows(spark):
         find([(0, [1e9], 1)])
 
 
+@pytest.mark.parametrize("largest", [30.0, 5_000.0, 900_000.0])
+def test_large_components_are_scored_exactly(spark, largest):
+    rows = [(i, [x * largest for x in v], l) for i, v, l in rows_of(3, 300, 16, 4, 0.4)]
+    rows += [(300 + i, v, (l + 1) % 4) for i, v, l in rows[:50]]  # equal vectors, so that scores tie
+    got = hn.mine_negatives(spark.createDataFrame([(*r, "", "") for r in rows], SCHEMA), F.col("vec_id") % 10 == 0)
+    assert sorted(map(tuple, got.collect())) == brute_force(rows, 10)
+
+
 @pytest.mark.parametrize("low,high", [(-1, 0), (0, 1), (-200, 130), (-(1 << 18), 1 << 18)])
 def test_scores_are_exact_products(low, high):
     random = np.random.default_rng(high)
