@@ -8,24 +8,42 @@ are encoded whole. Ids are little-endian unsigned 32-bit integers.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Words whose ids a worker keeps, about 150 MB.
 WORDS_KEPT = 600_000
-_TOGETHER = 2000
+#: Letters of western Europe, and words of them with marks behind. The usual pattern of byte-level vocabularies
+#: splits these words in no other places than between letters and marks, and after a line end.
+_LETTERS = "".join(chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha())
+_PLAIN = re.compile(rf"(\n?)([A-Za-z{_LETTERS}]+)([!-/:-@\[-`{{-~]*)")
 
 
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class _Words(dict[str, bytes]):
+    """The ids of words that follow a blank, or begin with a line end. A new word is encoded when it is asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes], earlier: dict[str, bytes]) -> None:
+        self.encode, self.earlier = encode, earlier
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.earlier.get(word)
+        self[word] = ids = self.encode(word) if ids is None else ids
+        return ids
+
+
 class Encoder:
     """Encodes texts, and remembers the words that came up lately.
 
@@ -37,46 +55,43 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain_marks
-        vocabulary = self.tokenizer.get_vocab()
-        self.size = max(vocabulary.values()) + 1
-        self.n_bytes = np.zeros(self.size, np.int64)  # a token is written with one character for each byte
-        self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self.words: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}
+        self.size = max(self.tokenizer.get_vocab().values()) + 1
+        splits = self.tokenizer.pre_tokenizer and json.loads(self.tokenizer.pre_tokenizer.__getstate__())
+        self.usual = not self.tokenizer.normalizer and splits == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+        written = lambda c: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0]
+        self.letters, self.blank, self.line_end = {ord(c): written(c) for c in _LETTERS}, written(" "), written("\n")
+        self.model, self.token = self.tokenizer.model, [i.to_bytes(4, "little") for i in range(self.size)]
+        self.words = _Words(self._word, {})
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        for group in (words[i:i + _TOGETHER] for i in range(0, len(words), _TOGETHER)):
-            written = [word if word[0] == "\n" else " " + word for word in group]
-            ids = self._whole(["".join(written)])[0]
-            ends = np.cumsum(self.n_bytes[np.frombuffer(ids, "<u4")])
-            cuts = 4 * (np.searchsorted(ends, np.cumsum([len(w.encode()) for w in written])) + 1)
-            first = 0
-            for word, last in zip(group, cuts.tolist()):
-                self.words[word] = ids[first:last]
-                first = last
+    def _part(self, written: str) -> bytes:
+        """The ids of what no pattern splits, written with one character for each byte."""
+        return b"".join([self.token[t.id] for t in self.model.tokenize(written)])
+
+    def _word(self, word: str) -> bytes:
+        plain = self.usual and _PLAIN.fullmatch(word)
+        if plain:  # the search for places to split takes longest, and here they are known
+            line_end, letters, marks = plain.groups()
+            if marks and not line_end:
+                return self.words[letters] + self._part(marks)
+            letters = letters if letters.isascii() else letters.translate(self.letters)
+            return self._part(self.line_end) + self._part(letters) + self._part(marks) if line_end else self._part(self.blank + letters)
+        if not word or word[-1].isspace() or (word[0] != "\n" and word[0].isspace()):
+            raise KeyError(word)  # next to other white space a blank may join another token
+        return self._whole([word if word[0] == "\n" else " " + word])[0]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.words) > WORDS_KEPT // 2:  # words that do not come up again until the next time go
-            self.words, self.earlier = {}, self.words
+            self.words.earlier = {}
+            self.words = _Words(self._word, self.words)
         split = [text.replace("\n", " \n").replace("\n \n", "\n\n").split(" ") for text in texts]
-        seen: set[str] = set()
-        for parts in split:
-            seen.update(parts[1:])
-        new = []
-        for word in seen.difference(self.words):
-            if word in self.earlier:
-                self.words[word] = self.earlier[word]
-            elif word and not word[-1].isspace() and (word[0] == "\n" or not word[0].isspace()):
-                new.append(word)
-        self._learn(new)
         out = []
         for text, parts, head in zip(texts, split, self._whole([parts[0] for parts in split])):
             try:
                 out.append(self._whole([text])[0] if parts[0][-1:].isspace() else head + b"".join(map(self.words.__getitem__, parts[1:])))
-            except KeyError:  # next to other white space a blank may join another token
+            except KeyError:
                 out.append(self._whole([text])[0])
         return out
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from recflow.llm.common import WorkTables, with_ids_of
 from recflow.llm.suffix_tree import Terms
-from recflow.llm.tokens import slices
+from recflow.llm.tokens import Encoder, default_vocabulary, slices
 
 
 def test_slices_keep_every_row_and_their_bounds():
@@ -45,3 +45,14 @@ def test_terms_are_found_by_the_first_bits_of_their_keys():
         wanted = np.concatenate([keys[::2], random.integers(0, 1 << 64, 1000, np.uint64) & ~np.uint64(1)])
         known, found = Terms(keys, np.arange(len(keys), dtype=float)).find(wanted)
         assert known.tolist() == [k in terms for k in wanted.tolist()] and found.tolist() == [terms[k] for k in wanted[known].tolist()]
+
+
+def test_words_have_the_library_s_ids_and_plain_ones_need_no_search(monkeypatch):
+    coder, searched, whole = Encoder(default_vocabulary()), [], Encoder._whole
+    monkeypatch.setattr(Encoder, "_whole", lambda self, texts: searched.extend(texts) or whole(self, texts))
+    want = lambda texts: [np.array(coder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    plain = ["Zwei Wörter, ein Été!\nNeue Zeile. (übrig) zwei Wörter,"]
+    assert coder.encode(plain) == want(plain) and searched == ["Zwei", " (übrig)"]
+    random = np.random.default_rng(2)  # made-up texts of letters, marks, digits and all kinds of white space
+    odd = ["".join(random.choice(list("aZéßÿ×ñ'!,._<|>[]\\^0 9\n  sStdÀ\t日º"), n)) for n in random.integers(0, 60, 3000)] + ["it's we'll 's a' <|endoftext|> a<|endoftext|>", "a\n!b\n\nc"]
+    assert coder.encode(odd) == want(odd)
