@@ -36,6 +36,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,7 +46,7 @@ from pyspark import cloudpickle
 from recflow.operators.interactions import top_per_key
 
 # The scoring kernels run in Python workers; ship them by value so executors
-# need only numpy and pandas, not this package.
+# need only numpy, pandas and Arrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Score matrix cells computed at once per task (bounds task memory).
@@ -128,6 +129,10 @@ class _Best:
         return np.flatnonzero(~(most < self.scores[:, -1])) if self.scores.shape[1] == self.k else np.arange(len(most))
 
     def add(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Let the ``scores`` of some ``rows`` with the matches ``ids`` enter."""
+        if self.k and self.scores.shape[1] == self.k and (self.scores[rows, -1] != -np.inf).all():
+            self._enter(rows, scores, ids)
+            return
         more = min(self.k - self.scores.shape[1], scores.shape[1])
         if more > 0:
             self.scores = np.pad(self.scores, ((0, 0), (0, more)), constant_values=-np.inf)
@@ -138,6 +143,23 @@ class _Best:
         self.scores[rows] = -np.inf
         self.scores[rows[r], rank - 1], self.ids[rows[r], rank - 1] = scores[r, c], ids[r, c]
 
+    def _enter(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """``add`` for full lists: few scores enter them, so only those are put in order."""
+        least, last = self.scores[rows, -1], self.ids[rows, -1]
+        r, c = np.divmod(np.flatnonzero(scores >= least[:, None]), scores.shape[1])
+        score, match = scores[r, c], ids[c]
+        better = (score > least[r]) | (match < last[r])
+        r, score, match = r[better], score[better], match[better]
+        changed = np.unique(r)
+        if not len(changed):
+            return
+        r = np.concatenate([np.repeat(changed, self.k), r])
+        score = np.concatenate([self.scores[rows[changed]].ravel(), score])
+        match = np.concatenate([self.ids[rows[changed]].ravel(), match])
+        order = np.lexsort((match, -score, r))
+        order = order[np.searchsorted(r[order], changed)[:, None] + np.arange(self.k)]
+        self.scores[rows[changed]], self.ids[rows[changed]] = score[order], match[order]
+
     def listed(self, key_ids: np.ndarray) -> pd.DataFrame:
         r, at = np.nonzero(self.scores != -np.inf)
         return pd.DataFrame({"key_id": key_ids[r], "rank": (at + 1).astype(np.int32), "match_id": self.ids[r, at], "score": self.scores[r, at]})
@@ -270,22 +292,31 @@ def blocked_top_k(stream: DataFrame, stream_id: str, stream_vec: str,
 
 
 # Rows of either side that one task of ``paired_top_k`` scores, at most about.
-KEY_BLOCK, MATCH_BLOCK = 4_096, 65_536
+KEY_BLOCK, MATCH_BLOCK = 16_384, 262_144
 
 
 def _pair_kernel(k: int):
-    def run(keys: pd.DataFrame, matches: pd.DataFrame) -> pd.DataFrame:
-        parts = [pd.DataFrame({"key_id": [], "match_id": [], "score": []})]
-        if len(keys) and len(matches):
-            key_ids, match_ids = (side["id"].to_numpy(dtype=np.int64) for side in (keys, matches))
-            key_rows, match_rows = (_unit_rows(_matrix(side["features"].tolist())) for side in (keys, matches))
-            rows = max(1, BLOCK_CELLS // len(match_ids))
-            for lo in range(0, len(key_ids), rows):
-                scores = key_rows[lo:lo + rows] @ match_rows.T
-                scores[key_ids[lo:lo + rows, None] == match_ids] = -np.inf
-                r, c, _ = _top_k_general(scores, np.broadcast_to(match_ids, scores.shape), k)
-                parts.append(pd.DataFrame({"key_id": key_ids[lo + r], "match_id": match_ids[c], "score": scores[r, c]}))
-        return pd.concat(parts).astype({"key_id": np.int64, "match_id": np.int64, "score": np.float64})
+    def side(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        rows = rows.combine_chunks().sort_by("id")  # of equal scores the first then stay, and later ones need no sorting
+        vectors = rows.column("features").combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+        return rows.column("id").to_numpy(), _unit_rows(vectors.reshape(len(rows), -1))
+
+    def run(keys: pa.Table, matches: pa.Table) -> pa.Table:
+        parts = [pd.DataFrame({"key_id": np.zeros(0, np.int64), "match_id": np.zeros(0, np.int64), "score": np.zeros(0)})]
+        if len(keys) and len(matches) and k > 0:
+            (key_ids, key_rows), (match_ids, match_rows) = side(keys), side(matches)
+            for lo in range(0, len(key_ids), KEYS_TOGETHER):
+                own, rows = key_ids[lo:lo + KEYS_TOGETHER], key_rows[lo:lo + KEYS_TOGETHER]
+                best, every = _Best(len(own), k, "cosine"), np.arange(len(own))
+                for first in range(0, len(match_ids), MATCHES_TOGETHER):
+                    ids = match_ids[first:first + MATCHES_TOGETHER]
+                    scores = rows @ match_rows[first:first + MATCHES_TOGETHER].T
+                    left, right = np.searchsorted(ids, own), np.searchsorted(ids, own, "right")
+                    for i in np.flatnonzero(left < right):
+                        scores[i, left[i]:right[i]] = -np.inf
+                    best.add(every, scores, ids)
+                parts.append(best.listed(own).drop(columns="rank"))
+        return pa.Table.from_pandas(pd.concat(parts), preserve_index=False)
     return run
 
 
@@ -305,5 +336,5 @@ def paired_top_k(keys: DataFrame, matches: DataFrame, k: int) -> DataFrame:
 
     found = (dealt(keys, "key_block", n_keys, "match_block", n_matches)
              .cogroup(dealt(matches, "match_block", n_matches, "key_block", n_keys))
-             .applyInPandas(_pair_kernel(k), "key_id long, match_id long, score double"))
+             .applyInArrow(_pair_kernel(k), "key_id long, match_id long, score double"))
     return top_per_key(found, "key_id", [F.desc("score"), F.asc("match_id")], k).select("key_id", "rank", "match_id", "score")

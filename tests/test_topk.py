@@ -232,3 +232,16 @@ def test_short_vectors_are_not_scored_once_the_best_are_known(monkeypatch, by):
     scores = plain(users, movies, "exact dot") if by == "stream" else plain(movies, users, "exact dot")
     assert (found.sort_values(["key_id", "rank"])["match_id"].to_numpy().reshape(-1, 3) == np.argsort(-scores, axis=1, kind="stable")[:, :3]).all()
     assert sum(scored) < 2000 * 9000 / 2
+
+
+def test_full_lists_sort_only_what_enters(monkeypatch):
+    random, sorted_cells, general = np.random.default_rng(5), [], topk._top_k_general
+    monkeypatch.setattr(topk, "_top_k_general", lambda scores, *rest: sorted_cells.append(scores.size) or general(scores, *rest))
+    scores, ids = random.integers(0, 300, (40, 6000)).astype(np.float32), random.permutation(6000)
+    scores[:, 17::40] = -np.inf
+    best = topk._Best(40, 7, "dot")
+    for first in range(0, 6000, 500):
+        best.add(np.arange(40), scores[:, first:first + 500], ids[first:first + 500])
+    r, c, _ = general(scores, np.broadcast_to(ids, scores.shape), 7)
+    assert (best.ids == ids[c].reshape(40, 7)).all() and (best.scores == scores[r, c].reshape(40, 7)).all()
+    assert len(sorted_cells) == 1
