@@ -197,7 +197,7 @@ def mine_negatives(vectors: DataFrame, anchors: Column, positives: int = 5, nega
     rows, planes, dtype = _packed(vectors.select("vec_id", "label", "embedding", anchors.alias("asks")), F.col("asks"), scale)
     size = rows.agg(F.count("*").alias("all"), F.count_if("asks").alias("asks")).first()
     blocks, sides = max(1, math.ceil(size["all"] / CANDIDATES)), max(1, math.ceil(size["asks"] / ANCHORS))
-    dealt = lambda of, own, n, other, others: of.withColumn(own, F.pmod(F.xxhash64("row"), F.lit(n))).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+    dealt = lambda of, own, n, other, others: of.withColumn(own, F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
     candidates = dealt(rows, "block", blocks, "side", sides).groupBy("side", "block")
     against = lambda asked, kernel, schema: candidates.cogroup(dealt(asked, "side", sides, "block", blocks).groupBy("side", "block")).applyInArrow(kernel, schema)
     order = [F.desc("score"), F.asc("vec_id"), F.asc("row")]

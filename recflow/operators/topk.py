@@ -331,7 +331,7 @@ def paired_top_k(keys: DataFrame, matches: DataFrame, k: int) -> DataFrame:
     n_keys, n_matches = count(keys, KEY_BLOCK), count(matches, MATCH_BLOCK)
 
     def dealt(side: DataFrame, own: str, n: int, other: str, others: int):
-        rows = side.select(F.col("id").cast("long").alias("id"), F.col("features").alias("features"), F.pmod(F.xxhash64(F.col("id").cast("long")), F.lit(n)).alias(own))
+        rows = side.select(F.col("id").cast("long").alias("id"), F.col("features").alias("features"), F.pmod(F.xxhash64(F.col("id").cast("long")), F.lit(n)).cast("int").alias(own))
         return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).groupBy("key_block", "match_block")
 
     found = (dealt(keys, "key_block", n_keys, "match_block", n_matches)

@@ -52,6 +52,17 @@ def test_repeated_rows_and_few_rows(spark):
         find([(0, [1e9], 1)])
 
 
+def test_blocks_meet_when_partitions_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(hn, "CANDIDATES", 100)
+    rows, joined = rows_of(4, 300, 8, 4, 0.4), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(joined, "false")
+    try:
+        got = hn.mine_negatives(spark.createDataFrame([(*r, "", "") for r in rows], SCHEMA), F.col("vec_id") % 10 == 0).collect()
+    finally:
+        spark.conf.unset(joined)
+    assert sorted(map(tuple, got)) == brute_force(rows, 10) and got
+
+
 @pytest.mark.parametrize("largest", [30.0, 5_000.0, 900_000.0])
 def test_large_components_are_scored_exactly(spark, largest):
     rows = [(i, [x * largest for x in v], l) for i, v, l in rows_of(3, 300, 16, 4, 0.4)]
