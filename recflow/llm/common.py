@@ -52,6 +52,14 @@ class WorkTables:
             folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Lets Spark remove the shuffle files of finished steps now.
+
+    Spark keeps them until its driver collects the plans that made them, which may be long after.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 #: Ids fall on so many bits of ``with_ids_of``: a table of 4 MB, whatever the data.
 ID_BITS = 1 << 25
 

@@ -13,7 +13,9 @@ however many texts there are; so the tree grows with them. It is a stored table.
 score is a sum with one term for each word, context and sequence that the table has:
 what it adds to the shorter state's. Tasks hold the terms of the most frequent ones, a
 bounded number, and ask for all others: a task sends the keys in lists, one for each
-bucket of the table, and gets back what they add to each of its texts.
+bucket of the table, and gets back what they add to each of its texts. A word or a pair
+of words is the context of what follows it wherever it stands, so what it adds as a context
+is a part of its own term.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recflow.llm.common import raw, stored
+from recflow.llm.common import WorkTables, raw, release_shuffles, stored
 from recflow.llm.shingles import hashed_words, mixed
 from recflow.llm.tokens import slices
 
@@ -37,12 +39,14 @@ END, _END_BYTE = np.uint64(3), 10
 _ALONE, _CHARACTER, _WORD = (np.uint64(i) for i in range(3))
 #: Rows that a worker adds up before it hands them on; Spark goes on adding them in the same task.
 _ROWS_HELD, _ROWS_SENT = 400_000, 50_000
-#: Codes of sequences that a worker holds, and about as many that a bucket of them has.
-_CODES_HELD = 4_000_000
+#: Words that a worker holds; codes of sequences that it holds, and about as many that a bucket of them has.
+_WORDS_HELD, _CODES_HELD = 1_000_000, 2_000_000
 #: Keys set three of so many bits each, a Bloom filter of 16 MB whatever the data. A bit's place is a part of the key.
 _BITS, _PARTS = 1 << 27, (1, 19, 37)
-#: Sequences whose terms a task asks for at once, and about as many that a bucket of the tree answers.
-_ASKED, _BYTES_A_TOKEN = 2_000_000, 6
+#: Sequences whose terms a task asks for at once, and bytes of text for each bucket of the words and the tree.
+_ASKED, _BYTES_A_BUCKET = 700_000, 12_000_000
+#: Texts and bytes that a worker splits into words at once.
+_SLICE = 128, 1 << 19
 #: A text's sums while its terms are added up.
 _TEXT = np.dtype([("no_id", bool), ("doc_id", np.int64), ("text_key", np.int64), ("n_tokens", np.int64), ("n_known", np.int64), ("base_score", float), ("score", float)])
 #: How much the shorter state counts in a kept word's probability, in occurrences.
@@ -59,29 +63,33 @@ def _key_after(context: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def _key(second: np.ndarray, last: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One even number for a sequence; a context has 0 as its word."""
+    """One even number for a sequence."""
     return _key_after(_context(second, last), word)
 
 
 class Terms:
-    """Terms by key. Keys are evenly spread, so their first bits tell almost exactly where one stands."""
+    """Terms by key, and the ``root`` terms of single words. Terms of one key are added up.
 
-    def __init__(self, keys: np.ndarray, terms: np.ndarray) -> None:
-        order = np.argsort(keys)
-        self.keys, self.terms = np.append(keys[order], ~np.uint64(0)), np.append(terms[order], 0.0)
+    Keys are evenly spread, so their first bits tell almost exactly where one stands.
+    """
+
+    def __init__(self, tree: pa.Table) -> None:
+        keys, first, which = np.unique(tree.column("key").to_numpy().view(np.uint64), return_index=True, return_inverse=True)
+        self.keys, self.terms = np.append(keys, ~np.uint64(0)), np.bincount(which, tree.column("term").to_numpy(), len(keys) + 1)
+        self.root = np.log10(np.append(tree.column("n").to_numpy()[first], 0) + 1.0)
         bits = len(keys).bit_length() + 1
         self.shift = np.uint64(64 - bits)
         self.first = np.searchsorted(self.keys, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which keys there are, and the terms of those."""
+        """Which keys there are, and the places of those."""
         at = self.first[keys >> self.shift]
         behind = np.flatnonzero(self.keys[at] < keys)
         while len(behind):
             at[behind] += 1
             behind = behind[self.keys[at[behind]] < keys[behind]]
         known = self.keys[at] == keys
-        return known, self.terms[at[known]]
+        return known, at[known]
 
 
 class Tokens:
@@ -107,7 +115,7 @@ def _merged(parts: Iterable[list[np.ndarray]], names: list[str]) -> Iterator[pa.
 
     def merge() -> list[np.ndarray]:
         *columns, n = (np.concatenate(c) for c in zip(*held))
-        _, at, which = np.unique(_key(*([np.zeros_like(columns[0])] * (3 - len(columns)) + columns)), return_index=True, return_inverse=True)
+        _, at, which = np.unique(_key(*columns), return_index=True, return_inverse=True)
         return [*(c[at] for c in columns), np.bincount(which, n, len(at)).astype(np.int64)]
 
     def batches(rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -124,14 +132,50 @@ def _merged(parts: Iterable[list[np.ndarray]], names: list[str]) -> Iterator[pa.
         yield from batches(merge())
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``word``, a hash, its last ``byte`` and ``n``."""
+def count_words(texts: DataFrame, buckets: int, least: int) -> DataFrame:
+    """``word``, a hash, its last ``byte`` and ``n``; ``before`` is -1 there.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = (Tokens(raw(part.column(0))) for whole in batches for part in slices(whole))
-        yield from _merged(([t.character, t.word, np.ones(len(t.word), np.int64)] for t in tokens), ["byte", "word", "n"])
+    More rows have the ``n`` of those that follow a word whose last byte is ``before``, if they are ``least`` or more,
+    beside ``n_word``, the number of all. A task sends each word once, with what stands before it, packed by bucket.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def packed() -> pa.RecordBatch:
+            word, byte, before = (np.concatenate(part) for part in zip(*held))
+            held.clear()
+            word, first, which = np.unique(word, return_index=True, return_inverse=True)
+            after, n = np.unique(which << 8 | before, return_counts=True)
+            ends = np.searchsorted((word >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+            cuts = np.searchsorted(after, ends << 8)
+            sizes, byte = np.bincount(after >> 8).astype(np.uint16), byte[first]
+            parts = [(ends[i], ends[i + 1], cuts[i], cuts[i + 1]) for i in range(buckets)]
+            columns = [[word[i:j].tobytes() for i, j, _, _ in parts], [byte[i:j].tobytes() for i, j, _, _ in parts], [sizes[i:j].tobytes() for i, j, _, _ in parts],
+                       [after[k:m].astype(np.uint8).tobytes() for _, _, k, m in parts], [n[k:m].astype(np.uint32).tobytes() for _, _, k, m in parts]]
+            return pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int64()), *(pa.array(c, pa.binary()) for c in columns)], ["bucket", "words", "bytes", "sizes", "before", "n"])
+
+        for part in (part for whole in batches for part in slices(whole, *_SLICE)):
+            t = Tokens(raw(part.column(0)))
+            held.append((t.word, t.character.astype(np.uint8), t.before.astype(np.uint8)))
+            if sum(len(h[0]) for h in held) > _WORDS_HELD:
+                yield packed()
+        if held:
+            yield packed()
 
-    return texts.select("text").mapInArrow(count, "byte long, word long, n long").groupBy("word").agg(F.first("byte").alias("byte"), F.sum("n").alias("n"))
+    def count(table: pa.Table) -> pa.Table:
+        whole = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        word, first, which = np.unique(whole("words", np.uint64), return_index=True, return_inverse=True)
+        after, at = np.unique(np.repeat(which, whole("sizes", np.uint16)) << 8 | whole("before", np.uint8), return_inverse=True)
+        n, byte = np.bincount(at, whole("n", np.uint32), len(after)).astype(np.int64), whole("bytes", np.uint8)[first].astype(np.int64)
+        n_word = np.bincount(after >> 8, n, len(word)).astype(np.int64)
+        often = n >= least
+        of = after[often] >> 8
+        columns = [(word.view(np.int64), word[of].view(np.int64)), (byte, byte[of]), (np.full(len(word), -1), after[often] & 255), (n_word, n[often]), (n_word, n_word[of])]
+        return pa.table([np.concatenate(c) for c in columns], ["word", "byte", "before", "n", "n_word"])
+
+    packed = texts.select("text").mapInArrow(pack, "bucket long, words binary, bytes binary, sizes binary, before binary, n binary")
+    return packed.groupBy("bucket").applyInArrow(count, "word long, byte long, before long, n long, n_word long")
 
 
 def _keyed(sequences: DataFrame) -> DataFrame:
@@ -168,15 +212,27 @@ def _in(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _codes(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """A bucket and 32 more bits of each key, in one number."""
-    return (keys >> np.uint64(33)) % np.uint64(buckets) << np.uint64(32) | keys >> np.uint64(1) & np.uint64(0xFFFFFFFF)
+    """A bucket and 24 more bits of each key, in one number."""
+    return (keys >> np.uint64(33)) % np.uint64(buckets) << np.uint64(24) | keys >> np.uint64(1) & np.uint64(0xFFFFFF)
+
+
+def _shortened(codes: np.ndarray) -> tuple[bytes, bytes]:
+    """Sorted codes of one bucket in some 18 bits each: two bytes, and steps from one value of the third byte to the next."""
+    steps = np.zeros(len(codes) + 256, bool)
+    steps[(codes >> np.uint64(16) & np.uint64(255)).astype(np.int64) + np.arange(len(codes))] = True
+    return codes.astype("<u2").tobytes(), np.packbits(steps).tobytes()
+
+
+def _restored(low: bytes, steps: bytes) -> np.ndarray:
+    low = np.frombuffer(low, "<u2").astype(np.uint32)
+    return low | (np.flatnonzero(np.unpackbits(np.frombuffer(steps, np.uint8))) - np.arange(len(low))).astype(np.uint32) << np.uint32(16)
 
 
 def _often(texts: DataFrame, found: Callable[[Tokens], list[np.ndarray]], least: int, buckets: int) -> np.ndarray:
     """A bitmap of the codes of all sequences that occur ``least`` times, and of a few others.
 
     Most sequences are rare. So before any is counted by name, all are counted by code: a
-    task sends four bytes for each, packed by bucket, and a bucket fits in a task.
+    task sends some 18 bits for each, packed by bucket, and a bucket fits in a task.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,13 +242,11 @@ def _often(texts: DataFrame, found: Callable[[Tokens], list[np.ndarray]], least:
             codes = np.sort(np.concatenate(held))
             held.clear()
             codes = codes[np.append(np.ones(min(least, len(codes)), bool), codes[least:] != codes[:-least])]  # no more than ``least`` of each
-            bucket, low = (codes >> np.uint64(32)).astype(np.int64), codes.astype(np.uint32)
-            ends = np.searchsorted(bucket, np.arange(buckets), "right")
-            lists = [low[i:j].tobytes() for i, j in zip(np.append(0, ends[:-1]), ends)]
-            used = [i for i, part in enumerate(lists) if part]
-            return pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array([lists[i] for i in used], pa.binary())], ["bucket", "codes"])
+            ends = np.searchsorted(codes, np.arange(1, buckets + 1, dtype=np.uint64) << np.uint64(24))
+            used = [(i, *_shortened(codes[start:end])) for i, (start, end) in enumerate(zip(np.append(0, ends[:-1]), ends)) if start < end]
+            return pa.RecordBatch.from_pylist([dict(zip(["bucket", "codes", "steps"], row)) for row in used], pa.schema([("bucket", pa.int64()), ("codes", pa.binary()), ("steps", pa.binary())]))
 
-        for part in (part for whole in batches for part in slices(whole)):
+        for part in (part for whole in batches for part in slices(whole, *_SLICE)):
             held.append(_codes(_key(*found(Tokens(raw(part.column(0))))), buckets))
             if sum(map(len, held)) > _CODES_HELD:
                 yield packed()
@@ -200,15 +254,16 @@ def _often(texts: DataFrame, found: Callable[[Tokens], list[np.ndarray]], least:
             yield packed()
 
     def count(table: pa.Table) -> pa.Table:
-        codes, n = np.unique(np.frombuffer(b"".join(table.column("codes").to_pylist()), np.uint32), return_counts=True)
-        codes = np.uint64(table.column("bucket")[0].as_py()) << np.uint64(32) | codes[n >= least].astype(np.uint64)
+        codes = [_restored(*row) for row in zip(table.column("codes").to_pylist(), table.column("steps").to_pylist())]
+        codes, n = np.unique(np.concatenate(codes), return_counts=True)
+        codes = np.uint64(table.column("bucket")[0].as_py()) << np.uint64(24) | codes[n >= least].astype(np.uint64)
         return pa.table({"key": mixed(codes, 4).view(np.int64)})
 
-    return _bitmap(texts.select("text").mapInArrow(pack, "bucket long, codes binary").groupBy("bucket").applyInArrow(count, "key long"))
+    return _bitmap(texts.select("text").mapInArrow(pack, "bucket long, codes binary, steps binary").groupBy("bucket").applyInArrow(count, "key long"))
 
 
 def _count_sequences(texts: DataFrame, least: int, parts: np.ndarray, longest: bool, tokens: int) -> DataFrame:
-    """Sequences that occur ``least`` times: a character or word and the next word, or three words.
+    """Sequences of two words, or of three if ``longest``, that occur ``least`` times.
 
     ``parts`` is a bitmap of the shorter sequences that do; no other can be part of one.
     ``tokens`` is the number of tokens in ``texts``.
@@ -220,10 +275,10 @@ def _count_sequences(texts: DataFrame, least: int, parts: np.ndarray, longest: b
             at = np.flatnonzero(often & np.roll(often, 1) & (t.place > 1))
             return [t.second[at], t.last[at], t.word[at]]
         often = _in(parts, _key(np.full_like(t.word, _ALONE), np.zeros_like(t.word), t.word))
-        at, pairs = np.flatnonzero(often), np.flatnonzero(often & np.roll(often, 1) & (t.place > 0))
-        return [np.repeat([_CHARACTER, _WORD], [len(at), len(pairs)]), np.concatenate([t.before[at], t.last[pairs]]), np.concatenate([t.word[at], t.word[pairs]])]
+        at = np.flatnonzero(often & np.roll(often, 1) & (t.place > 0))
+        return [np.full(len(at), _WORD), t.last[at], t.word[at]]
 
-    buckets = 1 + 2 * tokens // _CODES_HELD
+    buckets = 1 + tokens // _CODES_HELD
     frequent = _often(texts, found, least, buckets)
 
     def named(t: Tokens) -> list[np.ndarray]:
@@ -232,13 +287,13 @@ def _count_sequences(texts: DataFrame, least: int, parts: np.ndarray, longest: b
         return [*(c[left] for c in rows), np.ones(np.count_nonzero(left), np.int64)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _merged((named(Tokens(raw(part.column(0)))) for whole in batches for part in slices(whole)), [*_SEQUENCE, "n"])
+        yield from _merged((named(Tokens(raw(part.column(0)))) for whole in batches for part in slices(whole, *_SLICE)), [*_SEQUENCE, "n"])
 
     counts = texts.select("text").mapInArrow(count, "second long, last long, word long, n long")
     return counts.groupBy(*_SEQUENCE).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-def _level(sequences: DataFrame, gain: float, name: str) -> DataFrame:
+def _level(sequences: DataFrame, gain: float, name: str, tables: WorkTables, few_contexts: bool = False) -> DataFrame:
     """Adds ``rest``, the context's term, ``term``, the sequence's own, and the ``score`` of its last word.
 
     ``size`` is how often the context occurs, ``shorter`` the score by the shorter state.
@@ -246,42 +301,58 @@ def _level(sequences: DataFrame, gain: float, name: str) -> DataFrame:
     """
     before = F.pow(F.lit(10.0), "shorter")
     rows = sequences.withColumn("before", before).withColumn("p", (F.col("n") + _WEIGHT * F.col("before")) / (F.col("size") + _WEIGHT))
-    rows = stored(rows.withColumn("kept", (F.col("p") > F.col("before")) & (F.col("n") * F.log(F.col("p") / F.col("before")) > gain)), f"{name}-counts")
+    rows = rows.withColumn("kept", (F.col("p") > F.col("before")) & (F.col("n") * F.log(F.col("p") / F.col("before")) > gain))
     left = lambda c: F.greatest(1 - F.sum(c), F.lit(1e-9))
-    states = rows.where("kept").groupBy("second", "last").agg(F.log10(left("p") / left("before")).alias("rest"))
-    rows = rows.join(states, ["second", "last"], "left")
-    term = F.when(F.col("kept"), F.log10("p") - F.col("shorter") - F.col("rest")).otherwise(0.0)
-    rows = rows.select(*_SEQUENCE, "n", "size", "kept", "rest", term.alias("term"), (F.col("shorter") + F.coalesce("rest", F.lit(0.0)) + term).alias("score"))
-    return stored(rows, name)
-
-
-def learn_tree(texts: DataFrame, words: DataFrame, tokens: int, base: float, least: int = 5, gain: float = 20.0) -> DataFrame:
-    """``key``, ``term`` and ``n`` of every learned word, context and sequence of the tree."""
-    alone = words.select(F.lit(0).cast("long").alias("second"), F.lit(0).cast("long").alias("last"), "word", F.log10(F.col("n") + 1.0).alias("term"), "n")
-    root = words.select("word", (F.log10(F.col("n") + 1.0) - base).alias("root"))
-    pairs = stored(_count_sequences(texts, least, _bitmap(_keyed(alone.where(F.col("n") >= least))), False, tokens), "pairs")
-    endings = words.groupBy(F.col("byte").alias("last")).agg(F.sum("n").alias("size"))
-    by_character = pairs.where(F.col("second") == int(_CHARACTER)).join(F.broadcast(endings), "last").join(root, "word").withColumnRenamed("root", "shorter")
-    by_character = _level(by_character, gain, "after-characters")
-
-    of_last = words.select(F.col("word").alias("last"), "byte", F.col("n").alias("size"))
-    term = by_character.where("kept").select(F.col("last").alias("byte"), "word", "term")
-    rest = by_character.where("kept").groupBy(F.col("last").alias("byte")).agg(F.first("rest").alias("rest"))
-    by_word = pairs.where(F.col("second") == int(_WORD)).join(of_last, "last").join(root, "word").join(term, ["byte", "word"], "left").join(F.broadcast(rest), "byte", "left")
-    by_word = _level(by_word.select(*_SEQUENCE, "n", "size", (F.col("root") + F.coalesce("rest", F.lit(0.0)) + F.coalesce("term", F.lit(0.0))).alias("shorter")), gain, "after-words")
-
-    triples = _count_sequences(texts, least, _bitmap(_keyed(by_word.select(*_SEQUENCE))), True, tokens)
-    triples = triples.join(by_word.select("last", "word", F.col("score").alias("shorter")), ["last", "word"])
-    triples = triples.join(by_word.select(F.col("last").alias("second"), F.col("word").alias("last"), F.col("n").alias("size")), ["second", "last"])
-    tree = alone
-    for level in (by_character, by_word, _level(triples, gain, "after-pairs")):
-        kept = level.where("kept")
-        tree = tree.unionByName(kept.select(*_SEQUENCE, "term", "n"))
-        tree = tree.unionByName(kept.groupBy("second", "last").agg(F.first("rest").alias("term"), F.first("size").alias("n")).withColumn("word", F.lit(0).cast("long")))
-    return stored(_keyed(tree), "tree")
-
-
-def _ask(texts: DataFrame, held: Terms, learned: np.ndarray, buckets: int) -> DataFrame:
+    with WorkTables() as counted:
+        rows = counted.stored(rows, f"{name}-counts")
+        states = rows.where("kept").groupBy("second", "last").agg(F.log10(left("p") / left("before")).alias("rest"))
+        rows = rows.join(F.broadcast(states) if few_contexts else states, ["second", "last"], "left")
+        term = F.when(F.col("kept"), F.log10("p") - F.col("shorter") - F.col("rest")).otherwise(0.0)
+        rows = rows.select(*_SEQUENCE, "n", "size", "kept", "rest", term.alias("term"), (F.col("shorter") + F.coalesce("rest", F.lit(0.0)) + term).alias("score"))
+        rows = tables.stored(rows, name)
+    release_shuffles(rows.sparkSession)
+    return rows
+
+
+def learn_tree(texts: DataFrame, counts: DataFrame, tokens: int, base: float, least: int = 5, gain: float = 20.0) -> tuple[DataFrame, np.ndarray]:
+    """``key``, ``term`` and ``n`` of every learned word and sequence of the tree, and the terms of last characters.
+
+    A key may have two rows, one of them for what it adds as a context. ``counts`` are those of ``count_words``.
+    """
+    number = lambda n: F.lit(int(n)).cast("long")
+    words = counts.where("before = -1")
+    frequent = words.where(F.col("n") >= least)  # no other word is part of a sequence that counts
+    alone = lambda words: words.select(number(_ALONE).alias("second"), number(0).alias("last"), "word", F.log10(F.col("n") + 1.0).alias("term"), "n")
+    root = F.log10(F.col("n_word") + 1.0) - base
+    with WorkTables() as tables:
+        endings = words.groupBy(F.col("byte").alias("last")).agg(F.sum("n").alias("size"))
+        by_character = counts.where("before >= 0").select(number(_CHARACTER).alias("second"), F.col("before").alias("last"), "word", "n", root.alias("shorter"))
+        by_character = _level(by_character.join(F.broadcast(endings), "last"), gain, "after-characters", tables, few_contexts=True).where("kept")
+        rest = by_character.groupBy(F.col("last").alias("byte")).agg(F.first("rest").alias("rest"))
+        rests = np.zeros(256)
+        for byte, term in rest.collect():
+            rests[byte] = term
+
+        pairs = _count_sequences(texts, least, _bitmap(_keyed(alone(frequent))), False, tokens)
+        of_last = frequent.select(F.col("word").alias("last"), "byte", F.col("n").alias("size"))
+        term = by_character.select(F.col("last").alias("byte"), "word", "term")
+        by_word = pairs.join(of_last, "last").join(frequent.select("word", root.alias("root")), "word").join(term, ["byte", "word"], "left").join(F.broadcast(rest), "byte", "left")
+        by_word = _level(by_word.select(*_SEQUENCE, "n", "size", (F.col("root") + F.coalesce("rest", F.lit(0.0)) + F.coalesce("term", F.lit(0.0))).alias("shorter")), gain, "after-words", tables)
+
+        triples = _count_sequences(texts, least, _bitmap(_keyed(by_word.select(*_SEQUENCE))), True, tokens)
+        triples = triples.join(by_word.select("last", "word", F.col("score").alias("shorter")), ["last", "word"])
+        triples = triples.join(by_word.select(F.col("last").alias("second"), F.col("word").alias("last"), F.col("n").alias("size")), ["second", "last"])
+        by_pair = _level(triples, gain, "after-pairs", tables).where("kept")
+
+        tree = alone(words).unionByName(by_character.select(*_SEQUENCE, "term", "n"))
+        for kept, second, last in ((by_word.where("kept"), number(_ALONE), number(0)), (by_pair, number(_WORD), F.col("second"))):
+            contexts = kept.groupBy("second", "last").agg(F.first("rest").alias("term"), F.first("size").alias("n"))
+            tree = tree.unionByName(kept.select(*_SEQUENCE, "term", "n"))
+            tree = tree.unionByName(contexts.select(second.alias("second"), last.alias("last"), F.col("last").alias("word"), "term", "n"))
+        return stored(_keyed(tree), "tree"), rests
+
+
+def _ask(texts: DataFrame, held: Terms, rests: np.ndarray, learned: np.ndarray, buckets: int) -> DataFrame:
     """Sums of the terms that tasks hold, and the sequences whose terms they have to ask for.
 
     A task gathers texts in chunks. A chunk gives one row with all its texts (``own``), and
@@ -298,9 +369,10 @@ def _ask(texts: DataFrame, held: Terms, learned: np.ndarray, buckets: int) -> Da
             key, of = (np.concatenate(part) for part in zip(*asked))
             own.clear()
             asked.clear()
-            order = np.argsort((key >> np.uint64(33)) % np.uint64(buckets) << np.uint64(16) | of)
-            key, of = key[order], of[order].astype(np.uint16)
-            ends = np.searchsorted((key >> np.uint64(33)) % np.uint64(buckets), np.arange(buckets, dtype=np.uint64), "right")
+            place = (key >> np.uint64(33)) % np.uint64(buckets) << np.uint64(16) | of
+            order = np.argsort(place)
+            ends = np.searchsorted(place, np.arange(1, buckets + 1, dtype=np.uint64) << np.uint64(16), sorter=order)
+            key, of = key[order], of[order]
             cuts = [(bucket, i, j) for bucket, (i, j) in enumerate(zip(np.append(0, ends[:-1]).tolist(), ends.tolist())) if i < j]
             name = next(names)
             return pa.RecordBatch.from_arrays([
@@ -308,26 +380,31 @@ def _ask(texts: DataFrame, held: Terms, learned: np.ndarray, buckets: int) -> Da
                 pa.array([b"", *(key[i:j].tobytes() for _, i, j in cuts)], pa.binary()), pa.array([b"", *(of[i:j].tobytes() for _, i, j in cuts)], pa.binary()),
                 pa.array([texts_of.tobytes(), *[None] * len(cuts)], pa.binary())], ["chunk", "bucket", "keys", "texts", "own"])
 
-        for batch in (part for whole in batches for part in slices(whole)):
+        def add(rows: np.ndarray, key: np.ndarray, of: np.ndarray, first: int, single: bool) -> None:
+            known, at = held.find(key)
+            rows["score"] += np.bincount(of[known], held.terms[at], len(rows))
+            if single:
+                rows["n_known"], rows["base_score"] = np.bincount(of[known], minlength=len(rows)), np.bincount(of[known], held.root[at], len(rows))
+            asked.append((key[~known] | np.uint64(single), (of[~known] + first).astype(np.uint16)))  # keys are even; odd stands for a word alone
+
+        for batch in (part for whole in batches for part in slices(whole, *_SLICE)):
             if own and (sum(len(key) for key, _ in asked) > _ASKED or sum(map(len, own)) + batch.num_rows > 1 << 16):
                 yield chunk()
             t = Tokens(raw(batch.column(3)))
-            none, first = np.zeros(1, np.uint64), np.uint64(sum(map(len, own)))
+            none, first = np.zeros(1, np.uint64), sum(map(len, own))
             rows = np.zeros(batch.num_rows, _TEXT)
             for i, name in enumerate(("no_id", "doc_id", "text_key")):
                 rows[name] = batch.column(i).to_numpy(zero_copy_only=False)
             rows["n_tokens"] = t.sizes
-            for depth, (second, last) in enumerate(((none, none), (none + _CHARACTER, t.before), (none + _WORD, t.last), (t.second, t.last))):
-                context = _context(second, last)
-                for word in (t.word, none) if depth else (t.word,):
-                    key = _key_after(context, word)
-                    left = np.flatnonzero(_in(learned, key) & (t.place >= depth - 1))
-                    key, of = key[left], t.owner[left]
-                    known, terms = held.find(key)
-                    rows["score"] += np.bincount(of[known], terms, len(rows))
-                    if not depth:
-                        rows["n_known"], rows["base_score"] = np.bincount(of[known], minlength=len(rows)), rows["score"]
-                    asked.append((key[~known] | np.uint64(not depth), of[~known].astype(np.uint64) + first))  # keys are even; odd stands for a word alone
+            rows["score"] = np.bincount(t.owner, rests[t.before], len(rows))
+            for depth, (second, last) in enumerate(((none, none), (none + _CHARACTER, t.before), (none + _WORD, t.last))):
+                key = _key(second, last, t.word)
+                left = np.flatnonzero(_in(learned, key) & (t.place >= depth - 1))
+                add(rows, key[left], t.owner[left], first, not depth)
+            left = left[t.place[left] < t.sizes[t.owner[left]] - 1] + 1  # three words are learned only if the tree has the first two
+            key = _key(t.second[left], t.last[left], t.word[left])
+            found = _in(learned, key)
+            add(rows, key[found], t.owner[left[found]], first, False)
             own.append(rows)
         if own:
             yield chunk()
@@ -337,15 +414,15 @@ def _ask(texts: DataFrame, held: Terms, learned: np.ndarray, buckets: int) -> Da
 
 def _answer(asked: pa.Table, tree: pa.Table) -> pa.Table:
     """What the terms of one bucket add to each text of each chunk."""
-    terms, sums = Terms(tree.column("key").to_numpy().view(np.uint64), tree.column("term").to_numpy()), []
+    terms, sums = Terms(tree), []
     for wanted, texts in zip(asked.column("keys"), asked.column("texts")):
         key, of = np.frombuffer(wanted.as_buffer(), np.uint64), np.frombuffer(texts.as_buffer(), np.uint16)
         single, key = (key & np.uint64(1)).astype(bool), key & ~np.uint64(1)
-        known, term = terms.find(key)
+        known, at = terms.find(key)
         single, of = single[known], of[known]
         first = np.flatnonzero(np.append(True, of[1:] != of[:-1])[:len(of)])
         add = lambda values: np.add.reduceat(values, first) if len(first) else values
-        sums.append([of[first].tobytes(), add(single.astype(np.int32)).astype(np.int32).tobytes(), add(np.where(single, term, 0.0)).tobytes(), add(term).tobytes()])
+        sums.append([of[first].tobytes(), add(single.astype(np.int32)).astype(np.int32).tobytes(), add(np.where(single, terms.root[at], 0.0)).tobytes(), add(terms.terms[at]).tobytes()])
     columns = [pa.array(c, pa.binary()) for c in zip(*sums)] if sums else [pa.array([], pa.binary())] * 4
     return pa.table([asked.column("chunk"), *columns, asked.column("own")], ["chunk", "texts", "n_known", "base_score", "score", "own"])
 
@@ -374,19 +451,18 @@ def score_texts(texts: DataFrame, least: int = 5, held_part: float = 1e-6) -> Da
     the same order whenever a lost task reads them again, as a stored table does.
     """
     texts = texts.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("learn", F.lit(False)).alias("learn"))
-    words = stored(count_words(texts.where("learn")), "words")
-    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    base = float(np.log10(size["n"] + size["v"] + 1))
-    tree = learn_tree(texts.where("learn"), words, size["n"], base, least)
+    buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_A_BUCKET
+    with WorkTables() as tables:
+        counts = tables.stored(count_words(texts.where("learn"), buckets, least), "words")
+        size = counts.where("before = -1").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
+        base = float(np.log10(size["n"] + size["v"] + 1))
+        tree, rests = learn_tree(texts.where("learn"), counts, size["n"], base, least)
+    release_shuffles(texts.sparkSession)
     often = F.col("n") >= held_part * size["n"]
-    held = tree.where(often).select("key", "term").toArrow()  # a few times 1 / held_part rows at most
-    held = Terms(held.column("key").to_numpy().view(np.uint64), held.column("term").to_numpy())
-
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + n_bytes // (_BYTES_A_TOKEN * _ASKED)
+    held = Terms(tree.where(often).select("key", "term", "n").toArrow())  # a few times 1 / held_part rows at most
     named = texts.select(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    asked = _ask(named, held, _bitmap(tree), buckets)
-    others = tree.where(~often).select(F.pmod(F.shiftrightunsigned("key", 33), F.lit(buckets)).alias("bucket"), "key", "term")
+    asked = _ask(named, held, rests, _bitmap(tree), buckets)
+    others = tree.where(~often).select(F.pmod(F.shiftrightunsigned("key", 33), F.lit(buckets)).alias("bucket"), "key", "term", "n")
     answers = asked.groupBy("bucket").cogroup(others.groupBy("bucket")).applyInArrow(
         _answer, "chunk long, texts binary, n_known binary, base_score binary, score binary, own binary")
     scores = answers.groupBy("chunk").applyInArrow(_add_up, "no_id boolean, doc_id long, text_key long, n_tokens long, n_known long, base_score double, score double")
