@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -52,6 +53,22 @@ class WorkTables:
             folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 2000) -> Iterator[None]:
+    """Python workers get at most so many rows at once in the jobs of this block.
+
+    Spark holds a batch several times on its way to a worker, which counts for long texts.
+    The session's own number of rows is back after the block.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(int(before) if 0 < int(before) < rows else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Lets Spark remove the shuffle files of finished steps now.
 

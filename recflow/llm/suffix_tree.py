@@ -25,11 +25,11 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recflow.llm.common import WorkTables, raw, release_shuffles, stored
+from recflow.llm.common import WorkTables, raw, release_shuffles, small_batches, stored
 from recflow.llm.shingles import hashed_words, mixed
 from recflow.llm.tokens import slices
 
@@ -191,23 +191,23 @@ def _keyed(sequences: DataFrame) -> DataFrame:
     return sequences.select(*_SEQUENCE, *(f.name for f in rest)).mapInArrow(add, "key long" + types)
 
 
-def _bitmap(keyed: DataFrame) -> np.ndarray:
+def _bitmap(keyed: DataFrame) -> Broadcast:
     place = F.col("place") + 1
     keyed = keyed.select(F.explode(F.array(*(F.shiftright("key", part).bitwiseAND(F.lit(_BITS - 1)) for part in _PARTS))).alias("place"))
     bits = keyed.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("at")).groupBy("bucket").agg(F.bitmap_construct_agg("at").alias("bits")).toArrow()
     out = np.zeros((_BITS >> 15, 4096), np.uint8)
     for bucket, part in zip(bits.column("bucket").to_pylist(), bits.column("bits").to_pylist()):
         out[bucket - 1] = np.frombuffer(part, np.uint8)
-    return out.ravel()
+    return keyed.sparkSession.sparkContext.broadcast(out.ravel())
 
 
-def _in(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def _in(bitmap: Broadcast, keys: np.ndarray) -> np.ndarray:
     """True for all keys of the bitmap, and for a few others."""
     found = np.ones(len(keys), bool)
     for part in _PARTS:
         left = np.flatnonzero(found)
         place = keys[left] >> np.uint64(part) & np.uint64(_BITS - 1)
-        found[left] = bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
+        found[left] = bitmap.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
     return found
 
 
@@ -228,7 +228,7 @@ def _restored(low: bytes, steps: bytes) -> np.ndarray:
     return low | (np.flatnonzero(np.unpackbits(np.frombuffer(steps, np.uint8))) - np.arange(len(low))).astype(np.uint32) << np.uint32(16)
 
 
-def _often(texts: DataFrame, found: Callable[[Tokens], list[np.ndarray]], least: int, buckets: int) -> np.ndarray:
+def _often(texts: DataFrame, found: Callable[[Tokens], list[np.ndarray]], least: int, buckets: int) -> Broadcast:
     """A bitmap of the codes of all sequences that occur ``least`` times, and of a few others.
 
     Most sequences are rare. So before any is counted by name, all are counted by code: a
@@ -262,7 +262,7 @@ def _often(texts: DataFrame, found: Callable[[Tokens], list[np.ndarray]], least:
     return _bitmap(texts.select("text").mapInArrow(pack, "bucket long, codes binary, steps binary").groupBy("bucket").applyInArrow(count, "key long"))
 
 
-def _count_sequences(texts: DataFrame, least: int, parts: np.ndarray, longest: bool, tokens: int) -> DataFrame:
+def _count_sequences(texts: DataFrame, least: int, parts: Broadcast, longest: bool, tokens: int) -> DataFrame:
     """Sequences of two words, or of three if ``longest``, that occur ``least`` times.
 
     ``parts`` is a bitmap of the shorter sequences that do; no other can be part of one.
@@ -352,7 +352,7 @@ def learn_tree(texts: DataFrame, counts: DataFrame, tokens: int, base: float, le
         return stored(_keyed(tree), "tree"), rests
 
 
-def _ask(texts: DataFrame, held: Terms, rests: np.ndarray, learned: np.ndarray, buckets: int) -> DataFrame:
+def _ask(texts: DataFrame, held: Terms, rests: np.ndarray, learned: Broadcast, buckets: int) -> DataFrame:
     """Sums of the terms that tasks hold, and the sequences whose terms they have to ask for.
 
     A task gathers texts in chunks. A chunk gives one row with all its texts (``own``), and
@@ -452,7 +452,7 @@ def score_texts(texts: DataFrame, least: int = 5, held_part: float = 1e-6) -> Da
     """
     texts = texts.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("learn", F.lit(False)).alias("learn"))
     buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_A_BUCKET
-    with WorkTables() as tables:
+    with WorkTables() as tables, small_batches(texts.sparkSession):
         counts = tables.stored(count_words(texts.where("learn"), buckets, least), "words")
         size = counts.where("before = -1").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
         base = float(np.log10(size["n"] + size["v"] + 1))
