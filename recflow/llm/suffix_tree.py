@@ -73,16 +73,25 @@ class Terms:
     Keys are evenly spread, so their first bits tell almost exactly where one stands.
     """
 
-    def __init__(self, tree: pa.Table) -> None:
-        keys, first, which = np.unique(tree.column("key").to_numpy().view(np.uint64), return_index=True, return_inverse=True)
-        self.keys, self.terms = np.append(keys, ~np.uint64(0)), np.bincount(which, tree.column("term").to_numpy(), len(keys) + 1)
-        self.root = np.log10(np.append(tree.column("n").to_numpy()[first], 0) + 1.0)
+    def __init__(self, keys: np.ndarray, terms: np.ndarray, n: np.ndarray | None = None) -> None:
+        keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        self.keys, self.terms = np.append(keys, ~np.uint64(0)), np.bincount(which, terms, len(keys) + 1)
+        self.root = None if n is None else np.log10(np.append(n[first], 0) + 1.0)
         bits = len(keys).bit_length() + 1
         self.shift = np.uint64(64 - bits)
         self.first = np.searchsorted(self.keys, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
 
+    @classmethod
+    def of(cls, tree: pa.Table) -> Terms:
+        return cls(tree.column("key").to_numpy().view(np.uint64), tree.column("term").to_numpy(), tree.column("n").to_numpy())
+
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which keys there are, and the places of those."""
+        """Which keys there are, and the terms of those."""
+        known, at = self.places(keys)
+        return known, self.terms[at]
+
+    def places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys there are, and where those stand."""
         at = self.first[keys >> self.shift]
         behind = np.flatnonzero(self.keys[at] < keys)
         while len(behind):
@@ -381,7 +390,7 @@ def _ask(texts: DataFrame, held: Terms, rests: np.ndarray, learned: Broadcast, b
                 pa.array([texts_of.tobytes(), *[None] * len(cuts)], pa.binary())], ["chunk", "bucket", "keys", "texts", "own"])
 
         def add(rows: np.ndarray, key: np.ndarray, of: np.ndarray, first: int, single: bool) -> None:
-            known, at = held.find(key)
+            known, at = held.places(key)
             rows["score"] += np.bincount(of[known], held.terms[at], len(rows))
             if single:
                 rows["n_known"], rows["base_score"] = np.bincount(of[known], minlength=len(rows)), np.bincount(of[known], held.root[at], len(rows))
@@ -414,11 +423,11 @@ def _ask(texts: DataFrame, held: Terms, rests: np.ndarray, learned: Broadcast, b
 
 def _answer(asked: pa.Table, tree: pa.Table) -> pa.Table:
     """What the terms of one bucket add to each text of each chunk."""
-    terms, sums = Terms(tree), []
+    terms, sums = Terms.of(tree), []
     for wanted, texts in zip(asked.column("keys"), asked.column("texts")):
         key, of = np.frombuffer(wanted.as_buffer(), np.uint64), np.frombuffer(texts.as_buffer(), np.uint16)
         single, key = (key & np.uint64(1)).astype(bool), key & ~np.uint64(1)
-        known, at = terms.find(key)
+        known, at = terms.places(key)
         single, of = single[known], of[known]
         first = np.flatnonzero(np.append(True, of[1:] != of[:-1])[:len(of)])
         add = lambda values: np.add.reduceat(values, first) if len(first) else values
@@ -459,7 +468,7 @@ def score_texts(texts: DataFrame, least: int = 5, held_part: float = 1e-6) -> Da
         tree, rests = learn_tree(texts.where("learn"), counts, size["n"], base, least)
     release_shuffles(texts.sparkSession)
     often = F.col("n") >= held_part * size["n"]
-    held = Terms(tree.where(often).select("key", "term", "n").toArrow())  # a few times 1 / held_part rows at most
+    held = Terms.of(tree.where(often).select("key", "term", "n").toArrow())  # a few times 1 / held_part rows at most
     named = texts.select(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     asked = _ask(named, held, rests, _bitmap(tree), buckets)
     others = tree.where(~often).select(F.pmod(F.shiftrightunsigned("key", 33), F.lit(buckets)).alias("bucket"), "key", "term", "n")
